@@ -102,3 +102,108 @@ def ingest_address_uploads(spark: SparkSession, data_dir: str, out_dir: str | No
         tables.is_late(F.col("received_at"), F.col("submitted_at")).alias("is_late"))
     clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
     return spark.read.parquet(f"{out_dir}/clean")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements over the input tables registered as views under their own names.
+
+_WS = r"'[\t\n\x0B\f\r ]+'"
+
+
+def _norm_sql(c: str) -> str:
+    return f"nullif(upper(trim(regexp_replace({c}, {_WS}, ' ', 'g'))), '')"
+
+
+def _blank_sql(c: str) -> str:
+    return f"({c} IS NULL OR regexp_replace({c}, {_WS}, '', 'g') = '')"
+
+
+CLEAN_ADDRESSES_SQL = f"""
+SELECT request_id,
+       nullif(trim(regexp_replace(regexp_replace(upper(street), '[,#/@]', ' ', 'g'), {_WS}, ' ', 'g')), '')
+         AS street_clean,
+       upper(trim(regexp_replace(city, {_WS}, ' ', 'g'))) AS city_clean,
+       upper(trim(regexp_replace(state, {_WS}, ' ', 'g'))) AS state_clean
+FROM geocode_requests
+"""
+
+NORMALIZED_ZIP_STATE_SQL = """
+WITH s AS (SELECT request_id, trim(zip) AS z,
+                  CASE WHEN upper(trim(state)) IN ('CALIFORNIA', 'CALIF', 'CALIF.') THEN 'CA'
+                       ELSE upper(trim(state)) END AS st
+           FROM geocode_requests)
+SELECT request_id,
+       CASE WHEN regexp_full_match(z, '[0-9]{5}(-[0-9]{4})?') THEN substr(z, 1, 5) END AS zip5,
+       CASE WHEN regexp_full_match(st, '[A-Z]{2}') THEN st END AS state2
+FROM s
+"""
+
+INCOMPLETE_ADDRESSES_SQL = f"""
+WITH m AS (
+  SELECT request_id,
+         {_blank_sql('street')} OR NOT coalesce(regexp_matches(street, '[0-9]'), false) AS no_street,
+         {_blank_sql('city')} AS no_city, {_blank_sql('state')} AS no_state, {_blank_sql('zip')} AS no_zip
+  FROM geocode_requests)
+SELECT request_id,
+       list_filter(['street', 'city', 'state', 'zip'],
+                   lambda x, i: [no_street, no_city, no_state, no_zip][i]) AS missing,
+       NOT no_street AND ((NOT no_city AND NOT no_state) OR NOT no_zip) AS enough
+FROM m
+"""
+
+COMPOSED_ADDRESSES_SQL = """
+WITH p AS (SELECT request_id, street, city, state, zip,
+                  CASE WHEN state IS NULL AND zip IS NULL THEN NULL ELSE concat_ws(' ', state, zip) END AS sz
+           FROM geocode_requests)
+SELECT request_id,
+       CASE WHEN coalesce(street, city, sz) IS NOT NULL THEN concat_ws(', ', street, city, sz) END AS comma_style,
+       CASE WHEN coalesce(street, city, state, zip) IS NOT NULL THEN concat_ws(' ', street, city, state, zip) END
+         AS space_style,
+       CASE WHEN coalesce(street, city, state, zip) IS NOT NULL THEN concat_ws(',', street, city, state, zip) END
+         AS all_commas
+FROM p
+"""
+
+DEDUPED_ADDRESSES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM geocode_requests),
+k AS (SELECT request_id, {_norm_sql('street')} AS street_key, {_norm_sql('city')} AS city_key,
+             substr({_norm_sql('zip')}, 1, 5) AS zip_key FROM r)
+SELECT street_key, city_key, zip_key, min(request_id) AS first_request_id, count(*) AS requests
+FROM k WHERE street_key IS NOT NULL GROUP BY ALL
+"""
+
+ACCOUNT_SUMMARY_SQL = f"""
+SELECT account, count(*) AS rows, count(DISTINCT request_id) AS requests,
+       count(*) - count(DISTINCT request_id) AS repeats,
+       count(DISTINCT CASE WHEN received_at > submitted_at + INTERVAL 24 HOUR THEN request_id END) AS late,
+       count(DISTINCT CASE WHEN NOT (NOT ({_blank_sql('street')} OR NOT coalesce(regexp_matches(street, '[0-9]'), false))
+                                     AND ((NOT {_blank_sql('city')} AND NOT {_blank_sql('state')})
+                                          OR NOT {_blank_sql('zip')}))
+                           THEN request_id END) AS incomplete,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM geocode_requests GROUP BY account
+"""
+
+CORRECTED_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM geocode_requests),
+c AS (SELECT * FROM address_corrections
+      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY corrected_at DESC, correction_id DESC) = 1)
+SELECT r.request_id, coalesce(c.street, r.street) AS street, coalesce(c.city, r.city) AS city,
+       coalesce(c.state, r.state) AS state, coalesce(c.zip, r.zip) AS zip, c.request_id IS NOT NULL AS corrected
+FROM r LEFT JOIN c USING (request_id)
+"""
+
+ID_PROBLEMS_SQL = """
+SELECT request_id, count(*) AS rows, count(DISTINCT geocode_requests) = 1 AS identical,
+       CASE WHEN request_id IS NULL THEN 'null_id' ELSE 'repeated_id' END AS problem
+FROM geocode_requests GROUP BY request_id
+HAVING request_id IS NULL OR count(*) > 1
+"""
+
+CLEAN_REQUEST_TABLE_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM geocode_requests)
+SELECT request_id, account, name, {_norm_sql('street')} AS street, {_norm_sql('city')} AS city,
+       {_norm_sql('state')} AS state, {_norm_sql('zip')} AS zip, submitted_at, received_at,
+       received_at > submitted_at + INTERVAL 24 HOUR AS is_late
+FROM r WHERE NOT ({_blank_sql('street')} AND {_blank_sql('city')} AND {_blank_sql('zip')})
+"""
