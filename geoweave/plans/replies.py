@@ -136,3 +136,193 @@ def build_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
                    pkey.alias("encoded"))
     return addr.unionByName(pts)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements over the input tables registered as views under their own names.
+
+ESRI_LOCATIONS_SQL = """
+WITH r AS (SELECT response_id, request_id, body FROM provider_responses
+           WHERE provider = 'esri' AND json_valid(body) AND json_type(body, '$.locations') = 'ARRAY'),
+e AS (SELECT response_id, request_id, body,
+             unnest(range(json_array_length(body, '$.locations')::BIGINT)) AS position FROM r),
+l AS (SELECT response_id, request_id, position, json_extract(body, '$.locations[' || position || ']') AS loc FROM e)
+SELECT response_id, request_id, position::INT AS position,
+       try_cast(json_extract_string(loc, '$.attributes.ResultID') AS BIGINT) AS result_id,
+       try_cast(json_extract_string(loc, '$.location.x') AS DOUBLE) AS lon,
+       try_cast(json_extract_string(loc, '$.location.y') AS DOUBLE) AS lat,
+       try_cast(json_extract_string(loc, '$.score') AS DOUBLE) AS score,
+       json_extract_string(loc, '$.attributes.Loc_name') AS loc_name,
+       json_extract_string(loc, '$.attributes.Status') AS status,
+       json_extract_string(loc, '$.attributes.Match_addr') AS match_addr,
+       json_extract_string(loc, '$.attributes.Side') AS side,
+       json_extract_string(loc, '$.attributes.Addr_type') AS addr_type
+FROM l
+"""
+
+GOOGLE_FIRST_RESULTS_SQL = """
+WITH r AS (SELECT response_id, request_id,
+                  CASE WHEN json_valid(body) THEN body END AS b FROM provider_responses WHERE provider = 'google'),
+f AS (SELECT response_id, request_id, json_extract_string(b, '$.status') AS status,
+             CASE WHEN json_extract_string(b, '$.status') = 'OK' THEN json_extract(b, '$.results[0]') END AS first
+      FROM r)
+SELECT response_id, request_id, status,
+       try_cast(json_extract_string(first, '$.geometry.location.lat') AS DOUBLE) AS lat,
+       try_cast(json_extract_string(first, '$.geometry.location.lng') AS DOUBLE) AS lng,
+       json_extract_string(first, '$.formatted_address') AS formatted_address,
+       json_extract_string(first, '$.types[0]') AS accuracy,
+       array_to_string(json_extract_string(first, '$.types[*]'), ',') AS address_type
+FROM f
+"""
+
+CENSUS_FIRST_MATCHES_SQL = """
+WITH r AS (SELECT response_id, request_id, CASE WHEN json_valid(body) THEN body END AS b
+           FROM provider_responses WHERE provider = 'census'),
+m AS (SELECT response_id, request_id, json_extract(b, '$.result.addressMatches[0]') AS m,
+             coalesce(json_array_length(b, '$.result.addressMatches'), 0)::INT AS matches FROM r)
+SELECT response_id, request_id, matches,
+       json_extract_string(m, '$.matchedAddress') AS matched_address,
+       try_cast(json_extract_string(m, '$.coordinates.x') AS DOUBLE) AS lon,
+       try_cast(json_extract_string(m, '$.coordinates.y') AS DOUBLE) AS lat,
+       json_extract_string(m, '$.geographies."Census Tracts"[0].GEOID') AS tract_geoid,
+       json_extract_string(m, '$.geographies."Census Blocks"[0].GEOID') AS block_geoid,
+       try_cast(json_extract_string(m, '$.tigerLine.tigerLineId') AS BIGINT) AS tlid,
+       json_extract_string(m, '$.tigerLine.side') AS side
+FROM m
+"""
+
+BLOCK_LOOKUPS_SQL = """
+WITH r AS (SELECT response_id, request_id, CASE WHEN json_valid(body) THEN body END AS b
+           FROM provider_responses WHERE provider = 'fcc')
+SELECT response_id, request_id, json_extract_string(b, '$.status') AS status,
+       CASE WHEN json_extract_string(b, '$.status') = 'OK' THEN json_extract_string(b, '$.Block.FIPS') END
+         AS block_fips
+FROM r
+"""
+
+STANDARD_GEOCODES_SQL = """
+WITH r AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS b FROM provider_responses),
+f AS (
+  SELECT response_id, request_id, provider, fetched_at, http_status, body, b,
+         CASE provider
+           WHEN 'esri' THEN try_cast(json_extract_string(b, '$.locations[0].location.x') AS DOUBLE)
+           WHEN 'google' THEN CASE WHEN json_extract_string(b, '$.status') = 'OK'
+                              THEN try_cast(json_extract_string(b, '$.results[0].geometry.location.lng') AS DOUBLE) END
+           WHEN 'census' THEN try_cast(json_extract_string(b, '$.result.addressMatches[0].coordinates.x') AS DOUBLE)
+         END AS lon,
+         CASE provider
+           WHEN 'esri' THEN try_cast(json_extract_string(b, '$.locations[0].location.y') AS DOUBLE)
+           WHEN 'google' THEN CASE WHEN json_extract_string(b, '$.status') = 'OK'
+                              THEN try_cast(json_extract_string(b, '$.results[0].geometry.location.lat') AS DOUBLE) END
+           WHEN 'census' THEN try_cast(json_extract_string(b, '$.result.addressMatches[0].coordinates.y') AS DOUBLE)
+         END AS lat,
+         CASE provider
+           WHEN 'esri' THEN json_extract_string(b, '$.locations[0].attributes.Match_addr')
+           WHEN 'google' THEN CASE WHEN json_extract_string(b, '$.status') = 'OK'
+                              THEN json_extract_string(b, '$.results[0].formatted_address') END
+           WHEN 'census' THEN json_extract_string(b, '$.result.addressMatches[0].matchedAddress')
+         END AS matched_address,
+         CASE provider
+           WHEN 'census' THEN json_extract_string(b, '$.result.addressMatches[0].geographies."Census Tracts"[0].GEOID')
+           WHEN 'fcc' THEN CASE WHEN json_extract_string(b, '$.status') = 'OK'
+                           THEN json_extract_string(b, '$.Block.FIPS') END
+         END AS geoid
+  FROM r),
+o AS (SELECT *, CASE WHEN http_status <> 200 OR body IS NULL THEN 'failed'
+                     WHEN b IS NULL THEN 'unreadable'
+                     WHEN (lon IS NOT NULL AND lat IS NOT NULL) OR geoid IS NOT NULL THEN 'matched'
+                     ELSE 'no_match' END AS outcome FROM f)
+SELECT response_id, request_id, provider, fetched_at, outcome,
+       CASE WHEN outcome IN ('matched', 'no_match') THEN lon END AS lon,
+       CASE WHEN outcome IN ('matched', 'no_match') THEN lat END AS lat,
+       CASE WHEN outcome IN ('matched', 'no_match') THEN matched_address END AS matched_address,
+       CASE WHEN outcome IN ('matched', 'no_match') THEN geoid END AS geoid
+FROM o
+"""
+
+LATEST_SUCCESS_SQL = """
+WITH a AS (SELECT request_id, provider, count(*) AS attempts FROM provider_responses GROUP BY ALL),
+s AS (SELECT request_id, provider, response_id, fetched_at FROM provider_responses
+      WHERE http_status = 200 AND json_valid(body)
+      QUALIFY row_number() OVER (PARTITION BY request_id, provider ORDER BY fetched_at DESC, response_id DESC) = 1)
+SELECT s.request_id, s.provider, s.response_id, s.fetched_at, a.attempts FROM s JOIN a USING (request_id, provider)
+"""
+
+BEST_ESRI_CANDIDATES_SQL = f"""
+WITH l AS ({ESRI_LOCATIONS_SQL}),
+k AS (SELECT *, CASE addr_type WHEN 'PointAddress' THEN 1 WHEN 'StreetAddress' THEN 2
+                               WHEN 'StreetName' THEN 3 ELSE 4 END AS rk FROM l),
+o AS (SELECT *, row_number() OVER w AS rn, lead(rk) OVER w AS nrk, lead(score) OVER w AS nscore,
+             lead(position) OVER w AS npos
+      FROM k WINDOW w AS (PARTITION BY response_id ORDER BY rk, score DESC NULLS LAST, position))
+SELECT response_id, position, lon, lat, score, addr_type,
+       coalesce(npos IS NOT NULL AND nrk = rk AND (nscore IS NOT DISTINCT FROM score), false) AS tie
+FROM o WHERE rn = 1
+"""
+
+CONFORMED_ESRI_SQL = f"""
+SELECT request_id AS id, response_id, lon, lat, score, status, addr_type AS match_level,
+       match_addr AS matched_address, side, loc_name AS locator
+FROM ({ESRI_LOCATIONS_SQL})
+"""
+
+PROVIDER_DISTANCES_SQL = f"""
+WITH s AS (SELECT * FROM ({STANDARD_GEOCODES_SQL}) JOIN (SELECT response_id, http_status FROM provider_responses)
+           USING (response_id)
+           WHERE http_status = 200 AND provider IN ('esri', 'google')
+           QUALIFY row_number() OVER (PARTITION BY request_id, provider
+                                      ORDER BY fetched_at DESC, response_id DESC) = 1),
+a AS (SELECT request_id, lon AS esri_lon, lat AS esri_lat FROM s
+      WHERE provider = 'esri' AND lon IS NOT NULL AND lat IS NOT NULL),
+b AS (SELECT request_id, lon AS google_lon, lat AS google_lat FROM s
+      WHERE provider = 'google' AND lon IS NOT NULL AND lat IS NOT NULL)
+SELECT request_id, esri_lon, esri_lat, google_lon, google_lat,
+       2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(google_lat - esri_lat) / 2), 2)
+           + cos(radians(esri_lat)) * cos(radians(google_lat))
+             * pow(sin(radians(google_lon - esri_lon) / 2), 2)))) AS distance_m
+FROM a JOIN b USING (request_id)
+"""
+
+MATCH_QUALITY_SQL = f"""
+WITH s AS ({STANDARD_GEOCODES_SQL})
+SELECT provider, outcome, count(*) AS responses,
+       count(*) / sum(count(*)) OVER (PARTITION BY provider) AS share,
+       count(DISTINCT request_id) AS requests
+FROM s GROUP BY provider, outcome
+"""
+
+RECONCILED_COUNTS_SQL = """
+WITH i AS (SELECT DISTINCT request_id FROM geocode_requests),
+o AS (SELECT request_id, count(*) AS n FROM provider_responses WHERE provider = 'esri' GROUP BY 1)
+SELECT (SELECT count(*) FROM i) AS input_ids,
+       (SELECT coalesce(sum(n), 0) FROM o)::BIGINT AS output_rows,
+       (SELECT count(*) FROM i WHERE request_id NOT IN (SELECT request_id FROM o)) AS lost,
+       (SELECT count(*) FROM o WHERE n > 1) AS repeated,
+       (SELECT count(*) FROM o WHERE request_id NOT IN (SELECT request_id FROM i)) AS unknown,
+       (SELECT count(*) FROM i WHERE request_id NOT IN (SELECT request_id FROM o)) = 0
+         AND (SELECT count(*) FROM o WHERE n > 1) = 0
+         AND (SELECT count(*) FROM o WHERE request_id NOT IN (SELECT request_id FROM i)) = 0 AS balanced
+"""
+
+ATTACHED_GEOCODES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, street, zip FROM geocode_requests),
+c AS (SELECT * FROM ({CENSUS_FIRST_MATCHES_SQL}) JOIN
+        (SELECT response_id, fetched_at, http_status FROM provider_responses) USING (response_id)
+      WHERE http_status = 200
+      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, response_id DESC) = 1)
+SELECT r.request_id, r.street, r.zip, c.lon AS g_lon, c.lat AS g_lat, c.matched_address AS g_matched_address,
+       c.tract_geoid AS g_tract_geoid
+FROM r LEFT JOIN c USING (request_id)
+"""
+
+LABELLED_CENSUS_RESULTS_SQL = f"""
+SELECT response_id, tract_geoid, coalesce(tract_geoid, 'unknown') AS tract_label,
+       matched_address, coalesce(matched_address, 'not found') AS address_label
+FROM ({CENSUS_FIRST_MATCHES_SQL})
+"""
+
+MATCHED_GOOGLE_ROWS_SQL = f"""
+SELECT response_id, request_id, lat, lng,
+       lat IS NOT NULL AND lng IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng) AS matched
+FROM ({GOOGLE_FIRST_RESULTS_SQL})
+"""
