@@ -102,3 +102,121 @@ def range_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points no street range covers; ranges with wrong parity or descending order."""
     t = Tables(spark, data_dir)
     return tables.range_coverage_check(t.address_points, t.street_segments)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements over the input tables registered as views under their own names.
+# Containment is brute force over every polygon edge that spans the point's
+# latitude, independent of the grid join the jobs use.
+
+def _containing_sql(polygon_filter: str) -> str:
+    return f"""
+WITH r AS (SELECT feature_id, layer, vintage, geoid, name, unnest(rings) AS ring
+           FROM area_polygons WHERE {polygon_filter}),
+i AS (SELECT *, unnest(range(1, len(ring))) AS k FROM r),
+e AS (SELECT feature_id, layer, vintage, geoid, name, ring[k].x AS x1, ring[k].y AS y1,
+             ring[k + 1].x AS x2, ring[k + 1].y AS y2 FROM i),
+p AS (SELECT ref_id, lon AS px, lat AS py FROM address_points
+      WHERE lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)),
+pe AS (SELECT p.ref_id, e.feature_id, e.layer, e.vintage, e.geoid, e.name,
+              ((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) = 0
+               AND px BETWEEN least(x1, x2) AND greatest(x1, x2)) AS on_edge,
+              CASE WHEN (y1 > py) <> (y2 > py) AND px < x1 + (x2 - x1) * (py - y1) / (y2 - y1)
+                   THEN 1 ELSE 0 END AS crosses
+       FROM p JOIN e ON p.py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))
+SELECT ref_id, feature_id, layer, vintage, geoid, name FROM pe
+GROUP BY ALL HAVING bool_or(on_edge) OR sum(crosses) % 2 = 1
+"""
+
+
+DISTRICT_OF_POINTS_SQL = f"""
+WITH c AS ({_containing_sql("layer = 'district'")}),
+b AS (SELECT ref_id, min(feature_id) AS feature_id FROM c GROUP BY ref_id)
+SELECT p.ref_id, b.feature_id, a.name
+FROM address_points p LEFT JOIN b USING (ref_id) LEFT JOIN area_polygons a ON a.feature_id = b.feature_id
+"""
+
+TRACT_AND_BLOCK_OF_POINTS_SQL = f"""
+WITH c AS ({_containing_sql("vintage = 2010 AND layer IN ('tract', 'block')")}),
+b AS (SELECT ref_id, layer, min(feature_id) AS feature_id FROM c GROUP BY ALL)
+SELECT p.ref_id, t.geoid AS tract_geoid, k.geoid AS block_geoid
+FROM address_points p
+LEFT JOIN (SELECT b.ref_id, a.geoid FROM b JOIN area_polygons a USING (feature_id) WHERE b.layer = 'tract') t
+  USING (ref_id)
+LEFT JOIN (SELECT b.ref_id, a.geoid FROM b JOIN area_polygons a USING (feature_id) WHERE b.layer = 'block') k
+  USING (ref_id)
+"""
+
+TRACTS_OF_BOTH_VINTAGES_SQL = f"""
+WITH c AS ({_containing_sql("layer = 'tract' AND vintage IN (2000, 2010)")}),
+b AS (SELECT ref_id, vintage, min(feature_id) AS feature_id FROM c GROUP BY ALL),
+g AS (SELECT b.ref_id, b.vintage, a.geoid FROM b JOIN area_polygons a USING (feature_id)),
+w AS (SELECT p.ref_id, (SELECT geoid FROM g WHERE g.ref_id = p.ref_id AND vintage = 2000) AS tract_2000,
+             (SELECT geoid FROM g WHERE g.ref_id = p.ref_id AND vintage = 2010) AS tract_2010
+      FROM address_points p)
+SELECT ref_id, tract_2000, tract_2010,
+       CASE WHEN tract_2000 IS NULL AND tract_2010 IS NULL THEN NULL
+            ELSE tract_2000 IS DISTINCT FROM tract_2010 END AS changed
+FROM w
+"""
+
+POINTS_PER_DISTRICT_SQL = f"""
+WITH d AS ({DISTRICT_OF_POINTS_SQL})
+SELECT n.name, count(d.ref_id) AS address_count
+FROM (SELECT DISTINCT name FROM area_polygons WHERE layer = 'district') n
+LEFT JOIN d ON d.name = n.name GROUP BY n.name
+"""
+
+POINT_LAYER_EXTENT_SQL = """
+SELECT count(*) AS points, avg(lon) AS mean_lon, avg(lat) AS mean_lat, min(lon) AS min_lon,
+       max(lon) AS max_lon, min(lat) AS min_lat, max(lat) AS max_lat
+FROM address_points WHERE lon IS NOT NULL AND lat IS NOT NULL
+"""
+
+SCHOOL_FLAGS_SQL = """
+SELECT site_id, lon, lat,
+       CASE WHEN lon IS NULL OR lat IS NULL OR isnan(lon) OR isnan(lat) THEN 'missing'
+            WHEN lon < -180 OR lon > 180 OR lat < -90 OR lat > 90 THEN 'invalid'
+            WHEN lon < -124 OR lon > -114 OR lat < 32 OR lat > 42 THEN 'outside_box'
+            ELSE 'ok' END AS flag
+FROM schools
+"""
+
+POLYGON_VERTICES_SQL = """
+WITH r AS (SELECT feature_id, geoid, name, unnest(rings) AS ring, generate_subscripts(rings, 1) - 1 AS ring_no
+           FROM area_polygons)
+SELECT feature_id, geoid, name, ring_no::INT AS ring, (generate_subscripts(ring, 1) - 1)::INT AS vertex,
+       unnest(ring).x AS x, unnest(ring).y AS y
+FROM r
+"""
+
+RANGE_COVERAGE_SQL = """
+WITH s AS (
+  SELECT tlid, street_name, zip, 'L' AS side, l_from AS f, l_to AS t FROM street_segments
+  UNION ALL SELECT tlid, street_name, zip, 'R', r_from, r_to FROM street_segments),
+s2 AS (SELECT * FROM s WHERE f IS NOT NULL AND t IS NOT NULL)
+SELECT 'uncovered_point' AS kind, p.ref_id AS id, NULL::VARCHAR AS side FROM address_points p
+WHERE NOT EXISTS (SELECT 1 FROM s2 WHERE s2.street_name = p.street_name AND s2.zip = p.zip
+                  AND p.house BETWEEN least(f, t) AND greatest(f, t) AND (p.house - f) % 2 = 0)
+UNION ALL SELECT 'parity', tlid, side FROM s2 WHERE (f - t) % 2 <> 0
+UNION ALL SELECT 'descending', tlid, side FROM s2 WHERE f > t
+"""
+
+NEAREST_ADDRESS_TO_SCHOOLS_SQL = """
+WITH s AS (SELECT site_id, lon, lat FROM schools
+           WHERE lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)),
+d AS (SELECT s.site_id, p.ref_id, p.house, p.street_name, p.zip,
+             2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(p.lat - s.lat) / 2), 2)
+                 + cos(radians(s.lat)) * cos(radians(p.lat)) * pow(sin(radians(p.lon - s.lon) / 2), 2))))
+               AS distance_m
+      FROM s JOIN address_points p ON abs(p.lat - s.lat) < 0.01),
+b AS (SELECT * FROM d WHERE distance_m <= 200
+      QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY distance_m, ref_id) = 1)
+SELECT sc.site_id, b.ref_id, b.house, b.street_name, b.zip, b.distance_m
+FROM schools sc LEFT JOIN b USING (site_id)
+"""
+
+POINT_LAYER_SQL = """
+SELECT site_id, CASE WHEN NOT isnan(lon) THEN lon END AS x, CASE WHEN NOT isnan(lat) THEN lat END AS y,
+       4326 AS crs FROM schools
+"""
