@@ -10,7 +10,9 @@ Matchers are equi-joins whose keys include the street name and the ZIP (or city
 and state), plus a house-number bucket for ranges, so no join pairs a request
 with every segment of a long street. Candidates of all levels are unioned and
 ranked once per key; the winner is joined back to the requests (adaptive
-execution splits a hot key on that last join).
+execution splits a hot key on that last join). The keyed requests and the
+distinct keys are each written once to the shared checkpoint folder, because
+every matcher reads them and the standardization rules are the costliest part.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from geoweave.functions import address as A
 from geoweave.functions import geometry as G
 from geoweave.operators.prepare import distinct_requests, with_geocode_keys
+from geoweave.session import materialize
 
 # Match levels in order of preference, with their rank.
 LEVELS = ["PointAddress", "StreetAddress", "Intersection", "StreetName", "Place", "Postal"]
@@ -409,8 +412,8 @@ def geocode_table(requests: DataFrame, points: DataFrame, segments: DataFrame, p
 
     A request with nothing usable gets status 'U' and nulls; no row can fail the job.
     """
-    keyed = keyed_requests(requests)
-    keys = distinct_keys(keyed)
+    keyed = materialize(keyed_requests(requests).select("request_id", "gkey", *KEY_FIELDS))
+    keys = materialize(distinct_keys(keyed))
     best = best_per_key(geocode_candidates(keys, points, segments, places, postal=postal,
                                            side_offset=side_offset))
     j = keyed.select("request_id", "gkey").join(best, "gkey", "left")
@@ -424,6 +427,6 @@ def geocode_table(requests: DataFrame, points: DataFrame, segments: DataFrame, p
 def all_candidates(requests: DataFrame, points: DataFrame, segments: DataFrame, places: DataFrame,
                    postal: bool = True) -> DataFrame:
     """Every candidate of every request, joined back from the distinct keys."""
-    keyed = keyed_requests(requests)
-    cands = geocode_candidates(distinct_keys(keyed), points, segments, places, postal=postal)
+    keyed = materialize(keyed_requests(requests).select("request_id", "gkey", *KEY_FIELDS))
+    cands = geocode_candidates(materialize(distinct_keys(keyed)), points, segments, places, postal=postal)
     return keyed.select("request_id", "gkey").join(cands, "gkey").drop("gkey")

@@ -57,3 +57,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write a DataFrame to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds many branches of a plan (so it is computed
+    once) and to cut long lineage; recovery after a lost executor then restarts
+    from the written copy."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
