@@ -143,9 +143,9 @@ def classify_natural_breaks(df: DataFrame, value: str, classes: int = 9) -> Data
         cur = cur.join(levels[j].select("i", "opt"), "i").select(
             (F.col("opt") + 1).alias("i"), F.concat("ends", F.array("opt")).alias("ends"))
     breaks = cur.select("ends").scalar()
-    idx = pre.filter(F.col("idx") >= 1).select("idx", "value")
-    idx = idx.withColumn("class", (F.size(F.filter(breaks, lambda b: b < F.col("idx"))) + 1).cast("int"))
-    idx = idx.withColumn("_upper_idx", F.coalesce(F.get(breaks, F.col("class") - 1), F.lit(n)))
+    idx = pre.filter(F.col("idx") >= 1).select("idx", "value").withColumn("_b", breaks)
+    idx = idx.withColumn("class", (F.size(F.filter("_b", lambda b: b < F.col("idx"))) + 1).cast("int"))
+    idx = idx.withColumn("_upper_idx", F.coalesce(F.get("_b", F.col("class") - 1), F.lit(n)))
     uppers = pre.select(F.col("idx").alias("_upper_idx"), F.col("value").alias("upper"))
     cls = idx.join(uppers, "_upper_idx").select(F.col("value").alias(value), "class", "upper")
     return rows.join(cls, value)
