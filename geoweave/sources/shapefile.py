@@ -1,0 +1,272 @@
+"""Shapefile exchange for point and polygon layers (.shp, .shx, .dbf, .prj file sets).
+
+Export is a Spark Python data source (``format("geoweave-shapefile")``): every
+write task streams its own partition into one file set, so files are written
+in parallel and nothing is gathered. Import scans the files with ``binaryFile``,
+pairs the members of each file set by name, and decodes each set in a grouped
+pandas step; a file set is one written shard, so its size is bounded by the
+writer.
+
+Layout follows the published ESRI shapefile and dBase III formats: a 100-byte
+header, records of type 1 (point) or 5 (polygon, parts = rings), an index of
+record offsets, attributes as fixed-width text, and the CRS as WKT.
+"""
+
+from __future__ import annotations
+
+import os
+import struct
+import uuid
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+
+# Shape type codes of the shapefile format.
+NULL_SHAPE, POINT, POLYGON = 0, 1, 5
+
+# CRS text written beside each file set, by EPSG code.
+PRJ_WKT = {
+    4326: 'GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984",SPHEROID["WGS_1984",6378137.0,298.257223563]],'
+          'PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433]]',
+    4269: 'GEOGCS["GCS_North_American_1983",DATUM["D_North_American_1983",'
+          'SPHEROID["GRS_1980",6378137.0,298.257222101]],PRIMEM["Greenwich",0.0],'
+          'UNIT["Degree",0.0174532925199433]]',
+}
+
+STRING_WIDTH = 254
+NUMBER_WIDTH = 24
+
+
+def _header(shape_type: int, length_words: int, box) -> bytes:
+    xmin, ymin, xmax, ymax = box
+    return (struct.pack(">7i", 9994, 0, 0, 0, 0, 0, length_words)
+            + struct.pack("<2i", 1000, shape_type)
+            + struct.pack("<8d", xmin, ymin, xmax, ymax, 0.0, 0.0, 0.0, 0.0))
+
+
+def encode_shape(shape_type: int, geom) -> bytes:
+    """Record content for a point (x, y) or a polygon (list of rings of (x, y))."""
+    if geom is None:
+        return struct.pack("<i", NULL_SHAPE)
+    if shape_type == POINT:
+        x, y = geom
+        if x is None or y is None:
+            return struct.pack("<i", NULL_SHAPE)
+        return struct.pack("<i2d", POINT, x, y)
+    rings = [r for r in geom if r]
+    pts = [p for r in rings for p in r]
+    if not pts:
+        return struct.pack("<i", NULL_SHAPE)
+    xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+    parts, start = [], 0
+    for r in rings:
+        parts.append(start)
+        start += len(r)
+    out = struct.pack("<i4d2i", POLYGON, min(xs), min(ys), max(xs), max(ys), len(parts), len(pts))
+    out += struct.pack(f"<{len(parts)}i", *parts)
+    out += struct.pack(f"<{2 * len(pts)}d", *[c for p in pts for c in p])
+    return out
+
+
+def decode_shapes(data: bytes) -> list:
+    """Geometries of a .shp file: (x, y), a list of rings, or None."""
+    out, pos = [], 100
+    while pos + 8 <= len(data):
+        _, words = struct.unpack(">2i", data[pos:pos + 8])
+        body = data[pos + 8:pos + 8 + 2 * words]
+        pos += 8 + 2 * words
+        kind = struct.unpack("<i", body[:4])[0]
+        if kind == POINT:
+            out.append(struct.unpack("<2d", body[4:20]))
+        elif kind == POLYGON:
+            nparts, npts = struct.unpack("<2i", body[36:44])
+            parts = list(struct.unpack(f"<{nparts}i", body[44:44 + 4 * nparts]))
+            coords = struct.unpack(f"<{2 * npts}d", body[44 + 4 * nparts:44 + 4 * nparts + 16 * npts])
+            pts = list(zip(coords[0::2], coords[1::2]))
+            bounds = parts + [npts]
+            out.append([pts[a:b] for a, b in zip(bounds, bounds[1:])])
+        else:
+            out.append(None)
+    return out
+
+
+def _dbf_fields(schema: T.StructType) -> list[tuple[str, str, int, int]]:
+    fields = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            fields.append((f.name, "C", STRING_WIDTH, 0))
+        elif isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType)):
+            fields.append((f.name, "N", 20, 0))
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            fields.append((f.name, "N", NUMBER_WIDTH, 15))
+    return fields
+
+
+def _dbf_header(fields, n_records: int) -> bytes:
+    record_len = 1 + sum(w for _, _, w, _ in fields)
+    head = struct.pack("<B3BIHH20x", 3, 126, 1, 1, n_records, 32 + 32 * len(fields) + 1, record_len)
+    for name, kind, width, dec in fields:
+        head += struct.pack("<11sc4xBB14x", name[:10].encode("ascii"), kind.encode("ascii"), width, dec)
+    return head + b"\r"
+
+
+def _dbf_value(v, kind: str, width: int) -> bytes:
+    if v is None or (isinstance(v, float) and v != v):
+        return b" " * width
+    text = (repr(float(v)) if isinstance(v, float) else str(v))
+    raw = text.encode("utf-8")[:width]
+    return raw.ljust(width) if kind == "C" else raw.rjust(width)
+
+
+def decode_dbf(data: bytes) -> tuple[list[str], list[list]]:
+    n, header_len, record_len = struct.unpack("<IHH", data[4:12])
+    fields, pos = [], 32
+    while data[pos] != 0x0D:
+        name = data[pos:pos + 11].split(b"\x00")[0].decode("ascii")
+        kind = chr(data[pos + 11])
+        fields.append((name, kind, data[pos + 16]))
+        pos += 32
+    rows = []
+    for i in range(n):
+        rec = data[header_len + i * record_len:header_len + (i + 1) * record_len]
+        off, vals = 1, []
+        for name, kind, width in fields:
+            raw = rec[off:off + width].decode("utf-8", errors="replace").strip()
+            off += width
+            if raw == "":
+                vals.append(None)
+            elif kind == "N":
+                vals.append(float(raw) if ("." in raw or "e" in raw.lower()) else int(raw))
+            else:
+                vals.append(raw)
+        rows.append(vals)
+    return [f[0] for f in fields], rows
+
+
+def local_path(path: str) -> str:
+    """File-system path of a ``file:`` URI. Write tasks use Python file I/O, so the
+    target must be a local or mounted shared folder."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"shapefile export needs a mounted file-system path, not {path}")
+    return path
+
+
+class _FileSetWriter(DataSourceWriter):
+    def __init__(self, options: dict, schema: T.StructType):
+        self.path = local_path(options["path"])
+        self.geometry = options.get("geometry", "rings")
+        self.crs = int(options.get("crs", "4326"))
+        self.schema = schema
+
+    def write(self, iterator):
+        from pyspark import TaskContext
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx else 0
+        os.makedirs(self.path, exist_ok=True)
+        stem = os.path.join(self.path, f"part-{part:05d}-{uuid.uuid4().hex[:8]}")
+        attrs = T.StructType([f for f in self.schema.fields if f.name not in (self.geometry, "x", "y")])
+        fields = _dbf_fields(attrs)
+        shape_type = POLYGON if self.geometry == "rings" else POINT
+        box = [float("inf"), float("inf"), float("-inf"), float("-inf")]
+        n = 0
+        with open(stem + ".shp", "wb") as shp, open(stem + ".shx", "wb") as shx, open(stem + ".dbf", "wb") as dbf:
+            shp.write(b"\x00" * 100)
+            shx.write(b"\x00" * 100)
+            dbf.write(_dbf_header(fields, 0))
+            offset = 50
+            for row in iterator:
+                if shape_type == POLYGON:
+                    rings = row[self.geometry]
+                    geom = None if rings is None else [[(p["x"], p["y"]) for p in r] for r in rings]
+                    pts = [p for r in geom or [] for p in r]
+                else:
+                    geom = (row["x"], row["y"])
+                    pts = [geom] if None not in geom else []
+                for x, y in pts:
+                    box = [min(box[0], x), min(box[1], y), max(box[2], x), max(box[3], y)]
+                content = encode_shape(shape_type, geom)
+                n += 1
+                shp.write(struct.pack(">2i", n, len(content) // 2) + content)
+                shx.write(struct.pack(">2i", offset, len(content) // 2))
+                offset += 4 + len(content) // 2
+                dbf.write(b" " + b"".join(_dbf_value(row[name], kind, width) for name, kind, width, _ in fields))
+            dbf.write(b"\x1a")
+            if n == 0 or box[0] == float("inf"):
+                box = [0.0, 0.0, 0.0, 0.0]
+            shp.seek(0)
+            shp.write(_header(shape_type, offset, box))
+            shx.seek(0)
+            shx.write(_header(shape_type, 50 + 4 * n, box))
+            dbf.seek(0)
+            dbf.write(_dbf_header(fields, n))
+        with open(stem + ".prj", "w") as prj:
+            prj.write(PRJ_WKT.get(self.crs, ""))
+        return WriterCommitMessage()
+
+
+class ShapefileDataSource(DataSource):
+    """Spark data source that writes one shapefile set per task."""
+
+    @classmethod
+    def name(cls):
+        return "geoweave-shapefile"
+
+    def writer(self, schema, overwrite):
+        return _FileSetWriter(self.options, schema)
+
+
+def export_shapefiles(df: DataFrame, path: str, geometry: str = "rings", crs: int = 4326) -> None:
+    """Write a polygon layer (``rings`` column) or a point layer (``x``, ``y``) as file sets.
+
+    One file set per partition; repartition first to choose the shard count."""
+    df.sparkSession.dataSource.register(ShapefileDataSource)
+    (df.write.format("geoweave-shapefile").mode("append").option("path", path)
+       .option("geometry", geometry).option("crs", str(crs)).save())
+
+
+POLYGON_ROW = "array<array<struct<x:double,y:double>>>"
+
+
+def ingest_shapefiles(spark: SparkSession, path: str, attributes: T.StructType,
+                      geometry: str = "rings") -> DataFrame:
+    """Read shapefile sets below ``path`` into rows of ``attributes`` plus geometry and CRS.
+
+    Polygon sets give a ``rings`` column, point sets ``x`` and ``y``; ``crs`` is the
+    EPSG code recognised from the .prj text (null when unknown)."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{shp,dbf,prj}")
+             .option("recursiveFileLookup", "true").load(path)
+             .select(F.regexp_extract("path", r"^(.*)\.(shp|dbf|prj)$", 1).alias("stem"),
+                     F.regexp_extract("path", r"\.(shp|dbf|prj)$", 1).alias("ext"), "content"))
+    geom_fields = ([T.StructField("rings", T.ArrayType(T.ArrayType(T.StructType([
+        T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))))]
+        if geometry == "rings" else [T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+    out_schema = T.StructType(list(attributes.fields) + geom_fields + [T.StructField("crs", T.IntegerType())])
+    wkt_to_epsg = {v: k for k, v in PRJ_WKT.items()}
+
+    def decode(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = {r.ext: bytes(r.content) for r in pdf.itertuples()}
+        shapes = decode_shapes(parts.get("shp", b""))
+        names, rows = decode_dbf(parts["dbf"]) if "dbf" in parts else ([], [[] for _ in shapes])
+        crs = wkt_to_epsg.get(parts.get("prj", b"").decode("utf-8", errors="replace").strip())
+        records = []
+        for geom, vals in zip(shapes, rows):
+            rec = dict(zip(names, vals))
+            row = {f.name: rec.get(f.name[:10]) for f in attributes.fields}
+            if geometry == "rings":
+                row["rings"] = None if geom is None else [[{"x": x, "y": y} for x, y in r] for r in geom]
+            else:
+                row["x"], row["y"] = (None, None) if geom is None else geom
+            row["crs"] = crs
+            records.append(row)
+        return pd.DataFrame(records, columns=[f.name for f in out_schema.fields])
+
+    decoded = files.groupBy("stem").applyInPandas(decode, out_schema)
+    casts = [F.col(f.name).cast(f.dataType).alias(f.name) for f in out_schema.fields]
+    return decoded.select(*casts)
