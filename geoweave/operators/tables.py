@@ -106,17 +106,26 @@ def is_late(received: Column, submitted: Column, hours: int = 24) -> Column:
 
 
 def account_upload_summary(requests: DataFrame) -> DataFrame:
-    """Per account: rows, distinct requests, repeats, late and incomplete requests, time span."""
+    """Per account: rows, distinct requests, repeats, late and incomplete requests, time span.
+
+    Rows are first reduced to one row per (account, request) with its flags, so
+    the per-account counts are plain sums (one map-side-combined aggregation
+    each) rather than several distinct counts that would multiply the shuffle."""
     cols = [F.col(c) for c in ("street", "city", "state", "zip")]
     late = is_late(F.col("received_at"), F.col("submitted_at"))
     enough = A.enough_to_geocode(*cols)
-    g = requests.groupBy("account").agg(
-        F.count("*").alias("rows"),
-        F.count_distinct("request_id").alias("requests"),
-        F.count_distinct(F.when(late, F.col("request_id"))).alias("late"),
-        F.count_distinct(F.when(~enough, F.col("request_id"))).alias("incomplete"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"))
+    per_request = requests.groupBy("account", "request_id").agg(
+        F.count("*").alias("_rows"),
+        F.max(late.cast("int")).alias("_late"),
+        F.max((~enough).cast("int")).alias("_incomplete"),
+        F.min("received_at").alias("_first"), F.max("received_at").alias("_last"))
+    g = per_request.groupBy("account").agg(
+        F.sum("_rows").alias("rows"),
+        F.count("request_id").alias("requests"),
+        F.coalesce(F.sum("_late"), F.lit(0)).cast("long").alias("late"),
+        F.coalesce(F.sum("_incomplete"), F.lit(0)).cast("long").alias("incomplete"),
+        F.min("_first").alias("first_received"),
+        F.max("_last").alias("last_received"))
     return g.select("account", "rows", "requests", (F.col("rows") - F.col("requests")).alias("repeats"),
                     "late", "incomplete", "first_received", "last_received")
 
