@@ -47,8 +47,17 @@ def collapse(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(col(c), WS, " "))
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Referencing an intermediate Column several times copies its expression tree,
+    and Spark does not share such copies inside lambdas or conditional branches;
+    binding it through a one-element ``transform`` keeps it a single evaluation."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def empty_to_null(c: Column) -> Column:
-    return F.when(c != "", c)
+    return let(c, lambda v: F.when(v != "", v))
 
 
 def norm_text(c: Column | str) -> Column:
@@ -89,11 +98,12 @@ def zip5(c: Column | str) -> Column:
 
 def split_unit(c: Column | str) -> tuple[Column, Column]:
     """Return (street_base, unit): a trailing apartment or suite part split off."""
-    t = F.trim(col(c))
-    has_unit = t.rlike(UNIT_PATTERN)
-    base = F.when(has_unit, F.trim(F.regexp_extract(t, UNIT_PATTERN, 1))).otherwise(t)
-    unit = F.when(has_unit, F.trim(F.regexp_extract(t, UNIT_PATTERN, 2)))
-    return base, unit
+    def parts(t):
+        has_unit = t.rlike(UNIT_PATTERN)
+        return F.struct(F.when(has_unit, F.trim(F.regexp_extract(t, UNIT_PATTERN, 1))).otherwise(t).alias("base"),
+                        F.when(has_unit, F.trim(F.regexp_extract(t, UNIT_PATTERN, 2))).alias("unit"))
+    both = let(F.trim(col(c)), parts)
+    return both["base"], both["unit"]
 
 
 def clean_street(c: Column | str) -> Column:
@@ -102,12 +112,8 @@ def clean_street(c: Column | str) -> Column:
     return empty_to_null(collapse(s))
 
 
-def _ordinal_words(s: Column) -> Column:
-    """Give every number with an ordinal ending its correct ending (23TH -> 23RD)."""
-    return F.array_join(F.transform(F.split(s, " "), _fix_ordinal), " ")
-
-
 def _fix_ordinal(w: Column) -> Column:
+    """A number with an ordinal ending gets its correct ending (23TH -> 23RD)."""
     digits = F.regexp_extract(w, "^([0-9]+)", 1)
     last2 = F.right(digits, F.lit(2)).cast("int")
     last1 = last2 % 10
@@ -117,23 +123,48 @@ def _fix_ordinal(w: Column) -> Column:
     return F.when(w.rlike("^[0-9]+(ST|ND|RD|TH)$"), F.concat(digits, suffix)).otherwise(w)
 
 
+def _ordinal_words(s: Column) -> Column:
+    return F.array_join(F.transform(F.split(s, " "), _fix_ordinal), " ")
+
+
+# A trailing unit part with the white space before it, for removal in one pass.
+UNIT_TAIL = (r"(?i)[\t\n\x0B\f\r ]*(?:#[\t\n\x0B\f\r ]*|\b(?:APT|APARTMENT|UNIT|SUITE|STE)\.?"
+             r"[\t\n\x0B\f\r ]+)[A-Za-z0-9-]+$")
+
+
+def _word_map(pairs: list[tuple[str, str]]) -> Column:
+    return F.create_map(*[F.lit(v) for pair in pairs for v in pair])
+
+
 def standardize_street(c: Column | str) -> Column:
     """Standard street form used as the join key of every geocoder.
 
     Unit removed; upper-cased; ',', '.', '/', '@', '#' turned into spaces; white
     space collapsed; a spelled-out last-word suffix abbreviated; a direction word
     after the house number abbreviated; ordinal endings corrected; PO boxes unified.
+    The word rules run in one pass over the split words (map lookups), so the
+    whole form costs two regular-expression replacements and one split per row.
     """
-    base, _ = split_unit(c)
-    s = F.regexp_replace(F.upper(base), "[,./@#]", " ")
-    s = collapse(s)
-    for word, abbr in SUFFIX_ABBREVIATIONS:
-        s = F.regexp_replace(s, f"(^| ){word}$", f"$1{abbr}")
-    for word, abbr in DIRECTION_ABBREVIATIONS:
-        s = F.regexp_replace(s, f"^([0-9]+) {word} ", f"$1 {abbr} ")
-    s = _ordinal_words(s)
-    s = F.regexp_replace(s, "(^| )(P O|POST OFFICE) BOX( |$)", "$1PO BOX$3")
-    return empty_to_null(s)
+    base = F.regexp_replace(F.trim(col(c)), UNIT_TAIL, "")
+    cleaned = collapse(F.regexp_replace(F.upper(base), "[,./@#]", " "))
+    suffixes = _word_map(SUFFIX_ABBREVIATIONS)
+    directions = _word_map(DIRECTION_ABBREVIATIONS)
+
+    def word_rules(words):
+        n = F.size(words)
+        numbered = F.get(words, 0).rlike("^[0-9]+$")
+
+        def rules(w, i):
+            w = F.when(i == n - 1, F.coalesce(F.element_at(suffixes, w), w)).otherwise(w)
+            w = F.when((i == 1) & (n > 2) & numbered, F.coalesce(F.element_at(directions, w), w)).otherwise(w)
+            return _fix_ordinal(w)
+        return F.array_join(F.transform(words, rules), " ")
+
+    def po_box(s):
+        return F.when(s.contains("BOX"), F.regexp_replace(s, "(^| )(P O|POST OFFICE) BOX( |$)", "$1PO BOX$3")) \
+                .otherwise(s)
+    joined = let(F.split(cleaned, " "), word_rules)
+    return empty_to_null(let(joined, po_box))
 
 
 def house_number(std: Column) -> Column:
@@ -150,8 +181,7 @@ def street_name(std: Column) -> Column:
 def base_name(c: Column | str) -> Column:
     """Street name without a last-word suffix (kept when it is the only word)."""
     pattern = "^(.+) (" + "|".join(BASE_NAME_SUFFIXES) + ")$"
-    s = col(c)
-    return F.when(s.rlike(pattern), F.regexp_extract(s, pattern, 1)).otherwise(s)
+    return let(col(c), lambda s: F.when(s.rlike(pattern), F.regexp_extract(s, pattern, 1)).otherwise(s))
 
 
 def crossing_parts(c: Column | str) -> tuple[Column, Column, Column]:
@@ -161,16 +191,20 @@ def crossing_parts(c: Column | str) -> tuple[Column, Column, Column]:
     a crossing when it holds exactly one ' & ' or ' AND ' and neither part starts
     with a digit-only house number.
     """
-    s = F.upper(collapse(c))
-    s = F.regexp_replace(s, "^CORNER OF ", "")
-    seps = F.regexp_count(s, F.lit(" & ")) + F.regexp_count(s, F.lit(" AND "))
-    parts = F.split(s, " & | AND ", 2)
-    a = F.trim(F.get(parts, 0))
-    b = F.trim(F.get(parts, 1))
+    def parse(s):
+        seps = F.regexp_count(s, F.lit(" & ")) + F.regexp_count(s, F.lit(" AND "))
+        parts = F.split(s, " & | AND ", 2)
+        return let(F.struct(F.trim(F.get(parts, 0)).alias("a"), F.trim(F.get(parts, 1)).alias("b"),
+                            seps.alias("seps")), _crossing_of)
+    r = let(F.regexp_replace(F.upper(collapse(c)), "^CORNER OF ", ""), parse)
+    return r["ok"], r["a"], r["b"]
+
+
+def _crossing_of(p):
+    a, b = p["a"], p["b"]
     numbered = a.rlike("^[0-9]+( |$)") | b.rlike("^[0-9]+( |$)")
-    ok = (seps == 1) & ~numbered & (a != "") & (b != "")
-    ok = F.coalesce(ok, F.lit(False))
-    return ok, F.when(ok, base_name(a)), F.when(ok, base_name(b))
+    ok = F.coalesce((p["seps"] == 1) & ~numbered & (a != "") & (b != ""), F.lit(False))
+    return F.struct(ok.alias("ok"), F.when(ok, base_name(a)).alias("a"), F.when(ok, base_name(b)).alias("b"))
 
 
 def compose(parts: list[Column], sep: str) -> Column:
