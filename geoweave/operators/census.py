@@ -38,10 +38,15 @@ def scan_estimates(estimates: DataFrame, year: int = 2016, survey: str = "acs5",
 
 
 def pivot_estimates(estimates: DataFrame, codes: list[str] | None = None, year: int = 2016,
-                    survey: str = "acs5") -> DataFrame:
-    """One row per geoid, one column per code (largest estimate when values differ)."""
+                    survey: str | None = "acs5") -> DataFrame:
+    """One row per geoid, one column per code (largest estimate when values differ).
+
+    ``survey=None`` keeps rows of every survey of that year."""
     codes = codes or WIDE_CODES
-    rows = estimates.filter((F.col("year") == year) & (F.col("survey") == survey))
+    cond = F.col("year") == year
+    if survey is not None:
+        cond = cond & (F.col("survey") == survey)
+    rows = estimates.filter(cond)
     code = variable_code(F.col("variable"))
     return rows.groupBy("geoid").agg(*[
         F.max(F.when(code == c, F.col("estimate"))).alias(c) for c in codes])

@@ -36,11 +36,12 @@ def make_point_layer(df: DataFrame, x: str, y: str, crs: int, x_out: str = "x",
                      y_out: str = "y") -> DataFrame:
     """Declare coordinate columns and their CRS without moving points.
 
-    The CRS is kept in the columns' metadata; NaN coordinates become null.
+    The CRS is kept in the columns' metadata; values are unchanged (overlays
+    treat null and NaN coordinates as missing).
     """
     meta = {"crs": int(crs)}
-    return (df.withColumn(x_out, G.clean_coord(F.col(x).cast("double")))
-              .withColumn(y_out, G.clean_coord(F.col(y).cast("double")))
+    return (df.withColumn(x_out, F.col(x).cast("double"))
+              .withColumn(y_out, F.col(y).cast("double"))
               .withMetadata(x_out, meta).withMetadata(y_out, meta))
 
 

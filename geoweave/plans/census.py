@@ -43,7 +43,7 @@ def enrich_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_income_share_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of households in the top income bracket per tract with land."""
     t = Tables(spark, data_dir)
-    out = census.top_income_share(_tracts_2010(t), census.pivot_estimates(t.survey_estimates))
+    out = census.top_income_share(_tracts_2010(t), census.pivot_estimates(t.survey_estimates, survey=None))
     return out.select("feature_id", "geoid", "households", "top", "pct_top")
 
 
@@ -192,7 +192,7 @@ WHERE t.layer = 'tract' AND t.vintage = 2010
 TOP_INCOME_SHARE_SQL = f"""
 SELECT t.feature_id, t.geoid, w.B19001_001 AS households, w.B19001_017 AS top,
        CASE WHEN w.B19001_001 <> 0 THEN 100 * w.B19001_017 / w.B19001_001 END AS pct_top
-FROM area_polygons t JOIN ({WIDE_ESTIMATES_SQL}) w ON w.geoid = t.geoid
+FROM area_polygons t JOIN ({WIDE_ESTIMATES_SQL.replace("AND survey = 'acs5'", "")}) w ON w.geoid = t.geoid
 WHERE t.layer = 'tract' AND t.vintage = 2010 AND t.aland > 0
   AND w.B19001_001 IS NOT NULL AND w.B19001_017 IS NOT NULL
 """

@@ -217,6 +217,5 @@ FROM schools sc LEFT JOIN b USING (site_id)
 """
 
 POINT_LAYER_SQL = """
-SELECT site_id, CASE WHEN NOT isnan(lon) THEN lon END AS x, CASE WHEN NOT isnan(lat) THEN lat END AS y,
-       4326 AS crs FROM schools
+SELECT site_id, lon AS x, lat AS y, 4326 AS crs FROM schools
 """
