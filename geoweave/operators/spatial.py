@@ -144,10 +144,13 @@ def attach_containing(points: DataFrame, polygons: DataFrame, attrs: list[str],
     px, py = G.clean_coord(F.col(x)), G.clean_coord(F.col(y))
     pts = points.withColumn("_cx", G.cell_of(px, cell)).withColumn("_cy", G.cell_of(py, cell))
     j = pts.join(index, ["_cx", "_cy"], "left")
+    # Containment is tested once per candidate; each pick then scans the short list of hits.
+    j = j.withColumn("_hits", F.transform(F.filter("_cands", _keeper(None, px, py)),
+                                          lambda c: c.dropFields("minx", "maxx", "miny", "maxy", "edges")))
     for name, pred in picks.items():
-        hit = F.get(F.filter("_cands", _keeper(pred, px, py)), 0)
-        j = j.withColumn(name, hit.dropFields("minx", "maxx", "miny", "maxy", "edges"))
-    return j.drop("_cx", "_cy", "_cands")
+        hit = F.get("_hits", 0) if pred is None else F.get(F.filter("_hits", pred), 0)
+        j = j.withColumn(name, hit)
+    return j.drop("_cx", "_cy", "_cands", "_hits")
 
 
 def overlay_points(points: DataFrame, polygons: DataFrame, attrs: list[str], x: str = "lon",
