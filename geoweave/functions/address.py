@@ -34,6 +34,14 @@ BASE_NAME_SUFFIXES = [
     "STREET", "AVENUE", "ROAD", "DRIVE", "LANE", "BOULEVARD", "COURT", "PLACE",
 ]
 
+# Two-letter postal codes of the US states, DC and territories.
+STATE_CODES = [
+    "AL", "AK", "AZ", "AR", "CA", "CO", "CT", "DE", "FL", "GA", "HI", "ID", "IL", "IN", "IA", "KS", "KY",
+    "LA", "ME", "MD", "MA", "MI", "MN", "MS", "MO", "MT", "NE", "NV", "NH", "NJ", "NM", "NY", "NC", "ND",
+    "OH", "OK", "OR", "PA", "RI", "SC", "SD", "TN", "TX", "UT", "VT", "VA", "WA", "WV", "WI", "WY", "DC",
+    "AS", "GU", "MP", "PR", "VI",
+]
+
 # Spellings of California read as the state code CA.
 STATE_SPELLINGS = {"CALIFORNIA": "CA", "CALIF": "CA", "CALIF.": "CA"}
 

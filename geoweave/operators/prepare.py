@@ -113,14 +113,15 @@ def split_address_lines(lines: DataFrame, places: DataFrame, id_col: str = "id",
                         line_col: str = "line", max_city_words: int = 4) -> DataFrame:
     """Turn one-line addresses into house, street, city, state and ZIP keys.
 
-    A trailing ZIP (five digits, optional +4) and a two-letter state before it
+    A trailing ZIP (five digits, optional +4) and a state postal code before it
     are peeled off first. With commas the remaining parts are street and city.
     Without commas the city is the longest run of final words (up to
     ``max_city_words``) that names a city in the gazetteer; the candidate runs
     are joined to the distinct city names, which Spark broadcasts when small.
     """
     s = F.upper(A.collapse(F.col(line_col)))
-    tail = r"^(.*?)[ ,]*(?:\b([A-Z]{2})\b)?[ ,]*([0-9]{5}(?:-[0-9]{4})?)?$"
+    states = "|".join(A.STATE_CODES)
+    tail = rf"^(.*?)[ ,]*(?:\b({states})\b)?[ ,]*([0-9]{{5}}(?:-[0-9]{{4}})?)?$"
     base = lines.select(
         F.col(id_col).alias("_id"), F.col(line_col).alias("line"),
         F.regexp_extract(s, tail, 1).alias("_rest"),
@@ -135,8 +136,9 @@ def split_address_lines(lines: DataFrame, places: DataFrame, id_col: str = "id",
 
     plain = base.filter(~F.col("_rest").contains(",") | F.col("_rest").isNull())
     words = F.split(F.col("_rest"), " ")
-    cand = plain.select("*", F.explode(F.sequence(F.lit(1), F.least(F.size(words) - 1,
-                                                                     F.lit(max_city_words)))).alias("_k"))
+    longest = F.least(F.size(words) - 1, F.lit(max_city_words))
+    runs = F.when(longest >= 1, F.sequence(F.lit(1), longest)).otherwise(F.array().cast("array<int>"))
+    cand = plain.select("*", F.explode(runs).alias("_k"))
     cand = cand.withColumn("_city", F.array_join(F.slice(words, -F.col("_k"), F.col("_k")), " "))
     cities = (places.filter(F.col("kind") == "city")
                     .select(A.norm_text("name").alias("_city")).distinct())

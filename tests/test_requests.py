@@ -117,3 +117,28 @@ def test_compose_skips_nulls_and_appends_country(spark):
     assert r[2].all_commas == "USA"
     r = {x.request_id: x for x in prepare.compose_address(df).collect()}
     assert r[2].comma_style is None and r[1].all_commas == "1 MAIN ST,CA"
+
+
+def test_split_address_lines_finds_longest_city(spark):
+    # Gazetteer rows and address lines made up for the test.
+    places = spark.createDataFrame(
+        [(1, "city", "NORTH FIELD"), (2, "city", "FIELD"), (3, "city", "White Field"), (4, "zip", "90001")],
+        "ref_id long, kind string, name string")
+    lines = spark.createDataFrame([
+        (1, "12 Main St North Field CA 90001"),
+        (2, "5 ELM AVE, WHITE FIELD, CA 90002-1234"),
+        (3, "7 OAK RD UNKNOWN TOWN CA"),
+        (4, "12 MAIN ST"),
+        (5, "9 PINE LN FIELD 90001"),
+        (6, "FIELD"),
+        (7, None),
+    ], "id long, line string")
+    got = {r.id: (r.house, r.street, r.city, r.state, r.zip)
+           for r in prepare.split_address_lines(lines, places).collect()}
+    assert got[1] == (12, "MAIN ST", "NORTH FIELD", "CA", "90001")
+    assert got[2] == (5, "ELM AVE", "WHITE FIELD", "CA", "90002")
+    assert got[3] == (7, "OAK RD UNKNOWN TOWN", None, "CA", None)
+    assert got[4] == (12, "MAIN ST", None, None, None)
+    assert got[5] == (9, "PINE LN", "FIELD", None, "90001")
+    assert got[6] == (None, "FIELD", None, None, None)
+    assert got[7] == (None, None, None, None, None)
