@@ -48,3 +48,17 @@ def test_pivot_takes_largest_and_accepts_e_suffix(spark):
                                      "estimate double, moe double")
     out = {r.geoid: r.B01001_001 for r in census_ops.pivot_estimates(df).collect()}
     assert out == {"g1": 12.0, "g2": None}
+
+
+def test_map_layer_features_are_geojson(spark, sf001):
+    import json
+    from geoweave.operators.maps import MISSING_COLOUR, SEQUENTIAL_5
+    rows = census.map_layer_table(spark, sf001).collect()
+    layers = {r.layer for r in rows}
+    assert layers == {"tracts", "points"}
+    for r in rows:
+        f = json.loads(r.feature)
+        assert f["type"] == "Feature" and "popup" in f["properties"]
+        assert r.colour in SEQUENTIAL_5 + [MISSING_COLOUR]
+        if f["geometry"] is not None:
+            assert f["geometry"]["type"] == ("Polygon" if r.layer == "tracts" else "Point")

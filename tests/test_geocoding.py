@@ -214,3 +214,49 @@ def test_full_geocoder_one_row_per_request(spark, sf001):
     levels = {r.match_level for r in rows}
     assert {"PointAddress", "StreetAddress", "Intersection"} <= levels
     assert {r.status for r in rows} <= {"M", "T", "U"}
+
+
+def test_retry_unmatched_keeps_one_row_per_request(spark, sf001):
+    out = geocoding.retry_unmatched(spark, sf001).collect()
+    n = spark.read.parquet(f"{sf001}/geocode_requests.parquet").select("request_id").distinct().count()
+    assert len(out) == n == len({r.request_id for r in out})
+    assert {r.attempt for r in out} == {1, 2}
+    assert all(r.status in ("M", "T") for r in out if r.attempt == 1)
+
+
+def test_census_batch_layout(spark, sf001):
+    out = geocoding.census_batch_geocode(spark, sf001)
+    assert out.columns == ["id", "in_address", "match_status", "match_type", "matched_address", "lon_lat", "tlid",
+                           "street_side", "state_fips", "county_fips", "tract_fips", "block_fips", "lon", "lat"]
+    rows = out.collect()
+    assert len(rows) == len({r.id for r in rows})
+    for r in rows:
+        assert r.match_status in ("Match", "Tie", "No_Match")
+        if r.match_status == "No_Match":
+            assert r.lon_lat is None and r.match_type is None
+        else:
+            x, y = (float(v) for v in r.lon_lat.split(","))
+            assert x == pytest.approx(r.lon, abs=1e-6) and y == pytest.approx(r.lat, abs=1e-6)
+            if r.state_fips is not None:
+                assert len(r.state_fips) == 2 and len(r.county_fips) == 3 and len(r.tract_fips) == 6
+    assert any(r.block_fips for r in rows)
+
+
+@pytest.mark.parametrize("preset,cols", [
+    ("latlon", ["request_id", "lon", "lat"]),
+    ("latlona", ["request_id", "lon", "lat", "address"]),
+])
+def test_detail_presets(spark, sf0001, preset, cols):
+    assert geocoding.geocode_detail_levels(spark, sf0001, preset).columns == cols
+
+
+def test_detail_all_candidates_best_first(spark, sf0001):
+    rows = geocoding.geocode_detail_levels(spark, sf0001, "all").collect()
+    best = {r.request_id: r for r in geocoding.geocode_addresses(spark, sf0001).collect()}
+    for r in rows:
+        if r.candidates:
+            ranks = [c.level_rank for c in r.candidates]
+            assert ranks == sorted(ranks)
+            assert r.candidates[0].match_level == best[r.request_id].match_level
+        else:
+            assert best[r.request_id].status == "U"
