@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import codes
 from geoweave.operators import census, classify, providers, spatial
+from geoweave.plans.spatial import TRACT_AND_BLOCK_OF_POINTS_SQL
 from geoweave.sources.tables import Tables
 
 
@@ -177,6 +178,12 @@ SELECT geoid, B01001_001 AS totpop, B09001_001 AS under18,
 FROM ({WIDE_ESTIMATES_SQL})
 """
 
+ENRICHED_POINTS_SQL = f"""
+SELECT f.ref_id, f.tract_geoid, d.totpop, d.under18, d.pct_under18
+FROM ({TRACT_AND_BLOCK_OF_POINTS_SQL}) f
+LEFT JOIN ({PERCENT_OF_TOTAL_SQL}) d ON d.geoid = f.tract_geoid
+"""
+
 TRACT_DEMOGRAPHICS_SQL = f"""
 SELECT w.*, p.pct_under18, p.pct_top_income
 FROM ({WIDE_ESTIMATES_SQL}) w JOIN ({PERCENT_OF_TOTAL_SQL}) p USING (geoid)

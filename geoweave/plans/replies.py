@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoweave.functions.replies import COMPONENT_TYPES
 from geoweave.operators import prepare, providers, tables
 from geoweave.session import run_dir
 from geoweave.sources.tables import Tables
@@ -175,6 +176,37 @@ SELECT response_id, request_id, status,
 FROM f
 """
 
+ADDRESS_COMPONENTS_SQL = """
+WITH r AS (SELECT response_id, CASE WHEN json_valid(body) THEN body END AS b
+           FROM provider_responses WHERE provider = 'google'),
+f AS (SELECT response_id, json_extract(b, '$.results[0].address_components') AS comps FROM r
+      WHERE json_extract_string(b, '$.status') = 'OK' AND json_array_length(b, '$.results') > 0),
+c AS (SELECT response_id, CASE WHEN json_type(comps) = 'ARRAY' THEN from_json(comps, '["JSON"]') END AS cl
+      FROM f)
+SELECT response_id, """ + ",\n       ".join(
+    f"list_filter(cl, lambda x: list_contains(json_extract_string(x, '$.types[*]'), '{t}'))[1]"
+    f" ->> 'long_name' AS {t}" for t in COMPONENT_TYPES) + """
+FROM c
+"""
+
+
+def _form_encoded_sql(column: str) -> str:
+    """UTF-8 form encoding (space as '+', '*' kept, '~' escaped) from DuckDB's RFC 3986 url_encode."""
+    return f"replace(replace(replace(url_encode({column}), '%20', '+'), '%2A', '*'), '~', '%7E')"
+
+
+REQUEST_KEYS_SQL = """
+SELECT 'address' AS kind, request_id AS id,
+       'street=' || coalesce(street, '') || '&city=' || coalesce(city, '') || '&state=' || coalesce(state, '')
+         || '&zip=' || coalesce(zip, '') AS key,
+       """ + " || '&' || ".join(f"'{c}=' || coalesce({_form_encoded_sql(c)}, '')"
+                                for c in ["street", "city", "state", "zip"]) + """ AS encoded
+FROM geocode_requests
+UNION ALL
+SELECT 'point', ref_id, printf('lat=%.6f&lon=%.6f', lat, lon), printf('lat=%.6f&lon=%.6f', lat, lon)
+FROM address_points
+"""
+
 CENSUS_FIRST_MATCHES_SQL = """
 WITH r AS (SELECT response_id, request_id, CASE WHEN json_valid(body) THEN body END AS b
            FROM provider_responses WHERE provider = 'census'),

@@ -12,6 +12,7 @@ from compare import assert_same
 CASES = [
     ("pivot_estimates", census.pivot_estimates, census.WIDE_ESTIMATES_SQL),
     ("percent_of_total", census.percent_of_total, census.PERCENT_OF_TOTAL_SQL),
+    ("enrich_points", census.enrich_points, census.ENRICHED_POINTS_SQL),
     ("enrich_polygons", census.enrich_polygons, census.TRACT_DEMOGRAPHICS_ON_POLYGONS_SQL),
     ("top_income_share_by_tract", census.top_income_share_by_tract, census.TOP_INCOME_SHARE_SQL),
     ("filter_features", census.filter_features, census.TRACTS_WITH_KNOWN_INCOME_SQL),

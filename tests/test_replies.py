@@ -25,6 +25,8 @@ CASES = [
     ("attach_geocodes", replies.attach_geocodes, replies.ATTACHED_GEOCODES_SQL),
     ("fill_defaults", replies.fill_defaults, replies.LABELLED_CENSUS_RESULTS_SQL),
     ("split_matched", replies.split_matched, replies.MATCHED_GOOGLE_ROWS_SQL),
+    ("widen_address_components", replies.widen_address_components, replies.ADDRESS_COMPONENTS_SQL),
+    ("build_request_table", replies.build_request_table, replies.REQUEST_KEYS_SQL),
 ]
 
 
