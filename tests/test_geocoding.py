@@ -260,3 +260,42 @@ def test_detail_all_candidates_best_first(spark, sf0001):
             assert r.candidates[0].match_level == best[r.request_id].match_level
         else:
             assert best[r.request_id].status == "U"
+
+
+def _inside_rings(rings, px, py):
+    """Even-odd rule with the boundary counted as inside, over every ring."""
+    crossings = 0
+    for r in rings:
+        for a, b in zip(r, r[1:]):
+            x1, y1, x2, y2 = a["x"], a["y"], b["x"], b["y"]
+            if ((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) == 0 and min(x1, x2) <= px <= max(x1, x2)
+                    and min(y1, y2) <= py <= max(y1, y2)):
+                return True
+            if (y1 > py) != (y2 > py) and px < x1 + (x2 - x1) * (py - y1) / (y2 - y1):
+                crossings += 1
+    return crossings % 2 == 1
+
+
+def test_flagship_tract_and_share_agree_with_brute_force(spark, sf001):
+    from compare import duck
+    from geoweave.plans import census
+    out = geocoding.sites_by_minor_share(spark, sf001).collect()
+    n = spark.read.parquet(f"{sf001}/geocode_requests.parquet").select("request_id").distinct().count()
+    assert len(out) == n == len({r.request_id for r in out})
+    best = {r.request_id: r for r in geocoding.geocode_addresses(spark, sf001).collect()}
+    tracts = (spark.read.parquet(f"{sf001}/area_polygons.parquet")
+              .filter("layer = 'tract' AND vintage = 2010").orderBy("feature_id").collect())
+    shares = {r.geoid: r for r in duck(census.PERCENT_OF_TOTAL_SQL, sf001).itertuples()}
+    for r in out:
+        assert r.status == best[r.request_id].status and r.match_level == best[r.request_id].match_level
+        if r.lon is None:
+            assert r.tract_geoid is None and r.pct_under18 is None
+            continue
+        want = next((t.geoid for t in tracts if _inside_rings(t.rings, r.lon, r.lat)), None)
+        assert r.tract_geoid == want
+        d = shares.get(r.tract_geoid)
+        if d is None or d.pct_under18 != d.pct_under18:
+            assert r.pct_under18 is None
+        else:
+            assert r.pct_under18 == pytest.approx(d.pct_under18) and r.totpop == pytest.approx(d.totpop)
+    assert any(r.pct_under18 is not None for r in out)
