@@ -24,6 +24,15 @@ WGS84_INV_F = 298.257223563
 # UTM zone 10N (EPSG:32610): central meridian, scale, false easting and northing.
 UTM10N = {"lon0": -123.0, "k0": 0.9996, "false_easting": 500000.0, "false_northing": 0.0}
 
+# GRS80 ellipsoid (NAD83): semi-major axis (m) and inverse flattening.
+GRS80_A = 6378137.0
+GRS80_INV_F = 298.257222101
+
+# EPSG:3310, NAD83 / California Albers: standard parallels 34 and 40.5, origin
+# (-120, 0), false easting 0 and false northing -4,000,000 m, on GRS80.
+CA_ALBERS = {"lat1": 34.0, "lat2": 40.5, "lat0": 0.0, "lon0": -120.0, "false_easting": 0.0,
+             "false_northing": -4000000.0, "a": GRS80_A, "inv_f": GRS80_INV_F}
+
 
 def is_missing(c: Column) -> Column:
     """Null or NaN."""
@@ -165,6 +174,68 @@ def tm_inverse(x: Column, y: Column, lon0: float, k0: float, false_easting: floa
     return F.when(ok, F.degrees(lmb) + lon0), F.when(ok, F.degrees(phi))
 
 
+def _albers_q(sin_phi, e: float):
+    """Snyder's q (authalic function) of the sine of a latitude; works on floats and Columns."""
+    e2 = e * e
+    log = math.log if isinstance(sin_phi, float) else F.log
+    return (1 - e2) * (sin_phi / (1 - e2 * sin_phi * sin_phi)
+                       - (1 / (2 * e)) * log((1 - e * sin_phi) / (1 + e * sin_phi)))
+
+
+def _albers_constants(lat1: float, lat2: float, lat0: float, a: float, inv_f: float) -> dict:
+    e2, _ = _ellipsoid(a, inv_f)
+    e = math.sqrt(e2)
+
+    def m(lat):
+        s = math.sin(math.radians(lat))
+        return math.cos(math.radians(lat)) / math.sqrt(1 - e2 * s * s)
+
+    q1, q2, q0 = (_albers_q(math.sin(math.radians(v)), e) for v in (lat1, lat2, lat0))
+    n = (m(lat1) ** 2 - m(lat2) ** 2) / (q2 - q1)
+    c = m(lat1) ** 2 + n * q1
+    return {"e": e, "e2": e2, "n": n, "c": c, "rho0": a * math.sqrt(c - n * q0) / n,
+            "qp": _albers_q(1.0, e)}
+
+
+def albers_forward(lon: Column, lat: Column, lat1: float, lat2: float, lat0: float, lon0: float,
+                   false_easting: float, false_northing: float, a: float, inv_f: float
+                   ) -> tuple[Column, Column]:
+    """Albers equal-area conic on an ellipsoid (Snyder 1987, eqs. 14-1 to 14-4): (x, y) in metres."""
+    k = _albers_constants(lat1, lat2, lat0, a, inv_f)
+    q = _albers_q(F.sin(F.radians(lat)), k["e"])
+    rho = a * F.sqrt(F.lit(k["c"]) - k["n"] * q) / k["n"]
+    theta = k["n"] * (F.radians(lon) - math.radians(lon0))
+    ok = ~is_missing(lon) & ~is_missing(lat)
+    return (F.when(ok, rho * F.sin(theta) + false_easting),
+            F.when(ok, k["rho0"] - rho * F.cos(theta) + false_northing))
+
+
+def albers_inverse(x: Column, y: Column, lat1: float, lat2: float, lat0: float, lon0: float,
+                   false_easting: float, false_northing: float, a: float, inv_f: float
+                   ) -> tuple[Column, Column]:
+    """Inverse Albers: (lon, lat) in degrees; latitude from the authalic latitude series (Snyder eq. 3-18)
+    refined by one Newton step."""
+    k = _albers_constants(lat1, lat2, lat0, a, inv_f)
+    n, e2 = k["n"], k["e2"]
+    dx, dy = x - false_easting, F.lit(k["rho0"]) - (y - false_northing)
+    rho = F.sqrt(dx * dx + dy * dy)
+    theta = F.atan2(dx, dy)
+    q = (F.lit(k["c"]) - rho * rho * n * n / (a * a)) / n
+    beta = F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), q / k["qp"])))
+    e4, e6 = e2 * e2, e2 * e2 * e2
+    phi = (beta + (e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040) * F.sin(2 * beta)
+           + (23 * e4 / 360 + 251 * e6 / 3780) * F.sin(4 * beta)
+           + (761 * e6 / 45360) * F.sin(6 * beta))
+    # One step of Snyder's iteration (eq. 3-16) takes the series to full double precision.
+    e = k["e"]
+    sp = F.sin(phi)
+    w = 1 - e2 * sp * sp
+    phi = phi + w * w / (2 * F.cos(phi)) * (
+        q / (1 - e2) - sp / w + (1 / (2 * e)) * F.log((1 - e * sp) / (1 + e * sp)))
+    ok = ~is_missing(x) & ~is_missing(y)
+    return F.when(ok, F.degrees(theta / n) + lon0), F.when(ok, F.degrees(phi))
+
+
 def with_path_point(df: DataFrame, path: str, t: str, x_out: str, y_out: str) -> DataFrame:
     """Add the point at fraction ``t`` of a polyline's length (planar, in its own units).
 

@@ -72,29 +72,64 @@ def unproject_utm10n(e: Column, n: Column) -> tuple[Column, Column]:
     return G.tm_inverse(e, n, **G.UTM10N)
 
 
-PROJECTIONS = {
-    (4326, 32610): project_utm10n, (4269, 32610): project_utm10n,
-    (32610, 4326): unproject_utm10n, (32610, 4269): unproject_utm10n,
+def project_ca_albers(lon: Column, lat: Column) -> tuple[Column, Column]:
+    """EPSG:4269 degrees to EPSG:3310 metres (California Albers on GRS80)."""
+    return G.albers_forward(lon, lat, **G.CA_ALBERS)
+
+
+def unproject_ca_albers(x: Column, y: Column) -> tuple[Column, Column]:
+    return G.albers_inverse(x, y, **G.CA_ALBERS)
+
+
+# Geographic frames (degrees), treated as one datum: NAD83 and WGS84 differ by
+# about a metre in California, well below geocoding precision.
+GEOGRAPHIC = {4326, 4269}
+
+# Projected systems: forward from and inverse to geographic degrees.
+PROJECTED = {
+    32610: (project_utm10n, unproject_utm10n),
+    3310: (project_ca_albers, unproject_ca_albers),
 }
 
 
+def projection(from_crs: int, to_crs: int):
+    """A function (x, y) -> (x, y) of Columns between two supported CRSs, via geographic degrees."""
+    known = GEOGRAPHIC | set(PROJECTED)
+    if from_crs not in known or to_crs not in known:
+        raise ValueError(f"no projection from EPSG:{from_crs} to EPSG:{to_crs}")
+    if same_crs(from_crs, to_crs):
+        return lambda x, y: (x, y)
+
+    def run(x: Column, y: Column) -> tuple[Column, Column]:
+        if from_crs in PROJECTED:
+            x, y = PROJECTED[from_crs][1](x, y)
+        if to_crs in PROJECTED:
+            x, y = PROJECTED[to_crs][0](x, y)
+        return x, y
+    return run
+
+
 def reproject_points(df: DataFrame, x: str, y: str, from_crs: int, to_crs: int,
                      x_out: str | None = None, y_out: str | None = None) -> DataFrame:
     """Transform point columns between supported CRSs; a no-op between equal frames."""
     x_out, y_out = x_out or x, y_out or y
-    if same_crs(from_crs, to_crs):
-        fx, fy = F.col(x), F.col(y)
-    else:
-        fn = PROJECTIONS.get((from_crs, to_crs))
-        if fn is None:
-            raise ValueError(f"no projection from EPSG:{from_crs} to EPSG:{to_crs}")
-        fx, fy = fn(F.col(x), F.col(y))
+    fx, fy = projection(from_crs, to_crs)(F.col(x), F.col(y))
     meta = {"crs": int(to_crs)}
     return (df.withColumn("_px", fx).withColumn("_py", fy)
               .withColumn(x_out, F.col("_px")).withColumn(y_out, F.col("_py"))
               .drop("_px", "_py").withMetadata(x_out, meta).withMetadata(y_out, meta))
 
 
+def reproject_rings(df: DataFrame, rings: str, from_crs: int, to_crs: int, out: str | None = None) -> DataFrame:
+    """Transform every vertex of a polygon column (array of rings of (x, y)) in place, row by row."""
+    fn = projection(from_crs, to_crs)
+
+    def vertex(p: Column) -> Column:
+        px, py = fn(p["x"], p["y"])
+        return F.struct(px.alias("x"), py.alias("y"))
+    return df.withColumn(out or rings, F.transform(rings, lambda r: F.transform(r, vertex)))
+
+
 # ---------------------------------------------------------------- containment
 
 def polygon_cell_index(polygons: DataFrame, attrs: list[str], cell: float = DEFAULT_CELL) -> DataFrame:

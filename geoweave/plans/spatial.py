@@ -26,7 +26,8 @@ def overlay_checked(points: DataFrame, polygons: DataFrame, attrs: list[str]) ->
 
 
 def reproject_layer(spark: SparkSession, data_dir: str, to_crs: int = 32610) -> DataFrame:
-    """Address points from EPSG:4326 degrees to a metric projection (UTM zone 10N)."""
+    """Address points from EPSG:4326 degrees to a metric projection: UTM zone 10N
+    (EPSG:32610, the default) or California Albers (EPSG:3310)."""
     p = Tables(spark, data_dir).address_points
     out = spatial.reproject_points(p, "lon", "lat", 4326, to_crs, "easting", "northing")
     return out.select("ref_id", "easting", "northing")

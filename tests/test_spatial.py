@@ -147,3 +147,61 @@ def test_buffer_ring_shape(spark, sf001):
         cy = sum(p.y for p in ring[:-1]) / 20
         for p in ring[:-1]:
             assert math.hypot(p.x - cx, p.y - cy) == pytest.approx(305.0, abs=1e-6)
+
+
+def _albers(spark, pts):
+    df = spark.createDataFrame(pts, "lon double, lat double")
+    x, y = sp.project_ca_albers(F.col("lon"), F.col("lat"))
+    return [(r.x, r.y) for r in df.select(x.alias("x"), y.alias("y")).collect()]
+
+
+def test_albers_origin_round_trip_and_missing(spark):
+    pts = [(-120.0, 0.0), (-122.4194, 37.7749), (-117.1611, 32.7157), (-124.2, 41.9), (None, 35.0),
+           (float("nan"), 35.0)]
+    df = spark.createDataFrame(pts, "lon double, lat double")
+    x, y = sp.project_ca_albers(F.col("lon"), F.col("lat"))
+    out = df.select("lon", "lat", x.alias("x"), y.alias("y"))
+    lo, la = sp.unproject_ca_albers(F.col("x"), F.col("y"))
+    rows = out.select("*", lo.alias("lo"), la.alias("la")).collect()
+    assert rows[0].x == pytest.approx(0.0, abs=1e-6) and rows[0].y == pytest.approx(-4000000.0, abs=1e-6)
+    for r in rows[1:4]:
+        assert r.lo == pytest.approx(r.lon, abs=1e-8) and r.la == pytest.approx(r.lat, abs=1e-8)
+    assert rows[4].x is None and rows[5].y is None
+
+
+def test_albers_is_equal_area_and_true_on_standard_parallels(spark):
+    a, inv_f = 6378137.0, 298.257222101
+    e2 = 2 / inv_f - 1 / inv_f ** 2
+    h = 1e-3
+    for lon, lat in [(-121.0, 36.5), (-118.3, 34.0), (-123.5, 40.5), (-116.0, 32.6)]:
+        (x0, y0), (x1, y1), (x2, y2) = _albers(spark, [(lon, lat), (lon + h, lat), (lon, lat + h)])
+        projected = abs((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0))
+        phi = math.radians(lat + h / 2)
+        s2 = math.sin(phi) ** 2
+        m_radius = a * (1 - e2) / (1 - e2 * s2) ** 1.5
+        n_radius = a / math.sqrt(1 - e2 * s2)
+        ellipsoid = m_radius * n_radius * math.cos(phi) * math.radians(h) ** 2
+        assert projected == pytest.approx(ellipsoid, rel=1e-5)
+    for lat in (34.0, 40.5):
+        (x0, y0), (x1, y1) = _albers(spark, [(-120.0, lat), (-119.99, lat)])
+        phi = math.radians(lat)
+        arc = a * math.cos(phi) / math.sqrt(1 - e2 * math.sin(phi) ** 2) * math.radians(0.01)
+        assert math.hypot(x1 - x0, y1 - y0) == pytest.approx(arc, rel=1e-7)
+
+
+def test_projection_chain_and_rings(spark):
+    df = spark.createDataFrame([(-122.27, 37.80)], "lon double, lat double")
+    direct = sp.reproject_points(df, "lon", "lat", 4326, 3310, "x", "y").first()
+    utm = sp.reproject_points(df, "lon", "lat", 4326, 32610, "e", "n")
+    chained = sp.reproject_points(utm, "e", "n", 32610, 3310, "x", "y").first()
+    assert chained.x == pytest.approx(direct.x, abs=1e-3) and chained.y == pytest.approx(direct.y, abs=1e-3)
+    same = sp.reproject_points(df, "lon", "lat", 4326, 4269, "x", "y").first()
+    assert (same.x, same.y) == (-122.27, 37.80)
+    polys = spark.createDataFrame([(1, _rings([[(-122.3, 37.8), (-122.2, 37.8), (-122.2, 37.9), (-122.3, 37.8)]]))],
+                                  f"feature_id long, rings {G.rings_type()}")
+    there = sp.reproject_rings(polys, "rings", 4326, 3310)
+    back = sp.reproject_rings(there, "rings", 3310, 4269).first().rings[0]
+    for p, (x, y) in zip(back, [(-122.3, 37.8), (-122.2, 37.8), (-122.2, 37.9), (-122.3, 37.8)]):
+        assert p.x == pytest.approx(x, abs=1e-8) and p.y == pytest.approx(y, abs=1e-8)
+    with pytest.raises(ValueError, match="EPSG:2227"):
+        sp.reproject_points(df, "lon", "lat", 4326, 2227)
