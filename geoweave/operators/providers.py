@@ -98,9 +98,15 @@ def successful(responses: DataFrame) -> DataFrame:
 
 
 def latest_per(responses: DataFrame, keys: list[str]) -> DataFrame:
-    """The reply with the greatest fetched_at (then response_id) per key."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("fetched_at"), F.desc("response_id"))
-    return responses.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    """The reply with the greatest fetched_at (then response_id) per key.
+
+    An aggregate rather than a ranking window: each task keeps only its latest
+    reply per key before the shuffle, so a request retried many times never
+    gathers all its replies in one task."""
+    rest = [c for c in responses.columns if c not in keys]
+    latest = (responses.groupBy(*keys)
+                       .agg(F.max_by(F.struct(*rest), F.struct("fetched_at", "response_id")).alias("_b")))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_b.{c}") for c in responses.columns])
 
 
 def latest_response_per_request(responses: DataFrame) -> DataFrame:
