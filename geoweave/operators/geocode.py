@@ -4,15 +4,17 @@ Levels, best first: PointAddress (rooftop or parcel point), StreetAddress
 (house number interpolated along a street range), Intersection (crossing of two
 streets), StreetName (street centre), Place (city) and Postal (ZIP centre).
 
-Plan shape: requests are reduced to distinct address keys first, so every
-matcher works on each distinct address once however often it is requested.
+Plan shape: requests are reduced to distinct raw addresses first, so the
+standard form is computed, and every matcher works, once per distinct address
+however often it is requested.
 Matchers are equi-joins whose keys include the street name and the ZIP (or city
 and state), plus a house-number bucket for ranges, so no join pairs a request
 with every segment of a long street. Candidates of all levels are unioned and
 ranked once per key; the winner is joined back to the requests (adaptive
-execution splits a hot key on that last join). The keyed requests and the
-distinct keys are each written once to the shared checkpoint folder, because
-every matcher reads them and the standardization rules are the costliest part.
+execution splits a hot key on that last join). The distinct keys are written
+once to the shared folder, because every matcher reads them and the
+standardization rules are the costliest part; the request table itself is
+never copied.
 """
 
 from __future__ import annotations
@@ -40,13 +42,23 @@ def address_key(*cols: str) -> F.Column:
     return F.concat_ws("\u001f", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols])
 
 
+# Raw address fields of a request; requests with equal fields share one geocode.
+RAW_FIELDS = ["street", "city", "state", "zip"]
+
+
 def keyed_requests(requests: DataFrame) -> DataFrame:
-    """Distinct requests with geocode keys and the address key ``gkey``."""
-    return with_geocode_keys(distinct_requests(requests)).withColumn("gkey", address_key(*KEY_FIELDS))
+    """Distinct requests with ``gkey``, the key of their raw address fields."""
+    return distinct_requests(requests).withColumn("gkey", address_key(*RAW_FIELDS))
 
 
-def distinct_keys(keyed: DataFrame) -> DataFrame:
-    return keyed.select("gkey", *KEY_FIELDS).dropDuplicates(["gkey"])
+def distinct_keys(requests: DataFrame) -> DataFrame:
+    """One row per distinct raw address with the geocode keys, computed once for it.
+
+    The standard form is the costliest rule, so it runs once per distinct
+    address, not once per request; repeated deliveries and a hot address
+    collapse in the map-side part of the de-duplication."""
+    raw = requests.select(address_key(*RAW_FIELDS).alias("gkey"), *RAW_FIELDS).dropDuplicates(["gkey"])
+    return with_geocode_keys(raw).select("gkey", *KEY_FIELDS)
 
 
 def _status(count_col: F.Column) -> F.Column:
@@ -90,7 +102,7 @@ def rooftop_by_key(keys: DataFrame, points: DataFrame) -> DataFrame:
 def geocode_rooftop(requests: DataFrame, points: DataFrame) -> DataFrame:
     """Rooftop match per distinct request: smallest matching ref_id, candidate count, status."""
     keyed = keyed_requests(requests)
-    by_key = rooftop_by_key(distinct_keys(keyed), points)
+    by_key = rooftop_by_key(distinct_keys(requests), points)
     j = keyed.select("request_id", "gkey").join(by_key, "gkey", "left")
     cand = F.coalesce(F.col("candidates"), F.lit(0))
     return j.select("request_id", F.col("best.ref_id").alias("ref_id"),
@@ -159,7 +171,7 @@ def range_by_key(keys: DataFrame, segments: DataFrame, side_offset: float = 0.0)
 def geocode_range(requests: DataFrame, segments: DataFrame, side_offset: float = 0.0) -> DataFrame:
     """Street-range interpolation per distinct request: tlid, side, point and status."""
     keyed = keyed_requests(requests)
-    by_key = range_by_key(distinct_keys(keyed), segments, side_offset)
+    by_key = range_by_key(distinct_keys(requests), segments, side_offset)
     j = keyed.select("request_id", "gkey").join(by_key, "gkey", "left")
     n = F.coalesce(F.col("sides"), F.lit(0))
     return j.select("request_id", F.col("best.tlid").alias("tlid"), F.col("best.side").alias("side"),
@@ -203,11 +215,12 @@ def fuzzy_street_names(keys: DataFrame, segments: DataFrame, max_edits: int = 2,
 
 
 def geocode_fuzzy(requests: DataFrame, segments: DataFrame) -> DataFrame:
-    keyed = keyed_requests(requests)
-    fixes = fuzzy_street_names(distinct_keys(keyed), segments)
-    return (keyed.join(fixes, ["street_name", "zip5"], "inner")
-                 .filter(F.col("house").isNotNull())
-                 .select("request_id", "street_name", "matched_name", "score"))
+    keys = materialize(distinct_keys(requests), "geocode_keys")
+    fixes = fuzzy_street_names(keys, segments)
+    fixed = (keys.filter(F.col("house").isNotNull())
+                 .join(fixes, ["street_name", "zip5"], "inner"))
+    return (keyed_requests(requests).select("request_id", "gkey").join(fixed, "gkey")
+                                    .select("request_id", "street_name", "matched_name", "score"))
 
 
 # ---------------------------------------------------------------- crossings
@@ -412,8 +425,8 @@ def geocode_table(requests: DataFrame, points: DataFrame, segments: DataFrame, p
 
     A request with nothing usable gets status 'U' and nulls; no row can fail the job.
     """
-    keyed = materialize(keyed_requests(requests).select("request_id", "gkey", *KEY_FIELDS))
-    keys = materialize(distinct_keys(keyed))
+    keyed = keyed_requests(requests).select("request_id", "gkey")
+    keys = materialize(distinct_keys(requests), "geocode_keys")
     best = best_per_key(geocode_candidates(keys, points, segments, places, postal=postal,
                                            side_offset=side_offset))
     j = keyed.select("request_id", "gkey").join(best, "gkey", "left")
@@ -427,6 +440,7 @@ def geocode_table(requests: DataFrame, points: DataFrame, segments: DataFrame, p
 def all_candidates(requests: DataFrame, points: DataFrame, segments: DataFrame, places: DataFrame,
                    postal: bool = True) -> DataFrame:
     """Every candidate of every request, joined back from the distinct keys."""
-    keyed = materialize(keyed_requests(requests).select("request_id", "gkey", *KEY_FIELDS))
-    cands = geocode_candidates(materialize(distinct_keys(keyed)), points, segments, places, postal=postal)
+    keyed = keyed_requests(requests).select("request_id", "gkey")
+    cands = geocode_candidates(materialize(distinct_keys(requests), "geocode_keys"), points, segments, places,
+                               postal=postal)
     return keyed.select("request_id", "gkey").join(cands, "gkey").drop("gkey")

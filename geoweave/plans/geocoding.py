@@ -76,8 +76,9 @@ def geocode_detail_levels(spark: SparkSession, data_dir: str, preset: str = "mor
         return best.select(*cols, "address")
     if preset != "more":
         raise ValueError("preset must be one of latlon, latlona, more, all")
-    keyed = geocode.keyed_requests(reqs).select("request_id", "house", "street_name", "city_u", "state_u",
-                                                "zip5")
+    keyed = (geocode.keyed_requests(reqs).select("request_id", "gkey")
+                    .join(geocode.distinct_keys(reqs), "gkey")
+                    .select("request_id", "house", "street_name", "city_u", "state_u", "zip5"))
     return (best.join(keyed, "request_id", "left")
                 .select(*cols, "address", F.col("match_level").alias("type"), F.col("locator").alias("loctype"),
                         "score", "status", F.col("house").alias("street_number"), F.col("street_name").alias("route"),
