@@ -11,9 +11,8 @@ from geoweave.plans import geocoding
 import reference_rules as R
 
 
-@pytest.fixture(scope="module")
-def requests_pdf(sf001):
-    r = pd.read_parquet(f"{sf001}/geocode_requests.parquet").drop_duplicates("request_id")
+def _requests(folder):
+    r = pd.read_parquet(f"{folder}/geocode_requests.parquet").drop_duplicates("request_id")
     r["std"] = r.street.map(R.standard_street)
     hs = r["std"].map(R.split_house)
     r["house"] = pd.Series([h for h, _ in hs], index=r.index, dtype=object)
@@ -24,6 +23,11 @@ def requests_pdf(sf001):
     return r
 
 
+@pytest.fixture(scope="module")
+def requests_pdf(sf001):
+    return _requests(sf001)
+
+
 def _rooftop_expected(req, pts):
     out = {}
     by_key = pts.groupby(["house", "street_name"])
@@ -50,6 +54,15 @@ def test_rooftop_brute_force(spark, sf001, requests_pdf):
     assert sum(1 for v in want.values() if v[2] == "M") > 100
 
 
+def test_rooftop_brute_force_on_odd_rows(spark, data_root):
+    folder = f"{data_root}/odd"
+    pts = pd.read_parquet(f"{folder}/address_points.parquet")
+    want = _rooftop_expected(_requests(folder), pts)
+    got = {r.request_id: (r.ref_id, r.candidates, r.status)
+           for r in geocoding.geocode_rooftop(spark, folder).collect()}
+    assert got == want
+
+
 def _point_on_path(path, t):
     lens = [((b["x"] - a["x"]) ** 2 + (b["y"] - a["y"]) ** 2) ** 0.5 for a, b in zip(path, path[1:])]
     target = t * sum(lens)
@@ -276,9 +289,11 @@ def _inside_rings(rings, px, py):
     return crossings % 2 == 1
 
 
-def test_flagship_tract_and_share_agree_with_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flagship_tract_and_share_agree_with_brute_force(spark, data_root, folder):
     from compare import duck
     from geoweave.plans import census
+    sf001 = f"{data_root}/{folder}"
     out = geocoding.sites_by_minor_share(spark, sf001).collect()
     n = spark.read.parquet(f"{sf001}/geocode_requests.parquet").select("request_id").distinct().count()
     assert len(out) == n == len({r.request_id for r in out})
@@ -298,4 +313,4 @@ def test_flagship_tract_and_share_agree_with_brute_force(spark, sf001):
             assert r.pct_under18 is None
         else:
             assert r.pct_under18 == pytest.approx(d.pct_under18) and r.totpop == pytest.approx(d.totpop)
-    assert any(r.pct_under18 is not None for r in out)
+    assert folder == "odd" or any(r.pct_under18 is not None for r in out)
