@@ -75,7 +75,10 @@ def _point_on_path(path, t):
         acc += seg
 
 
-def test_range_brute_force(spark, sf001, requests_pdf):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_range_brute_force(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
+    requests_pdf = _requests(sf001)
     segs = pd.read_parquet(f"{sf001}/street_segments.parquet")
     sides = []
     for s in segs.itertuples():
