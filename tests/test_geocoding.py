@@ -115,7 +115,9 @@ def test_range_brute_force(spark, data_root, folder):
             assert g[2] == pytest.approx(w[2], abs=1e-9) and g[3] == pytest.approx(w[3], abs=1e-9)
 
 
-def test_place_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_place_brute_force(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     r = pd.read_parquet(f"{sf001}/geocode_requests.parquet").drop_duplicates("request_id")
     r = r[r.street.isna() | (r.street.fillna("").str.replace(R.WS, "", regex=True) == "")]
     pl = pd.read_parquet(f"{sf001}/places.parquet")
@@ -137,7 +139,9 @@ def test_place_brute_force(spark, sf001):
     assert got == want and len(want) > 0
 
 
-def test_intersection_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_intersection_brute_force(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     r = pd.read_parquet(f"{sf001}/geocode_requests.parquet").drop_duplicates("request_id")
     segs = pd.read_parquet(f"{sf001}/street_segments.parquet")
     ends = {}
@@ -168,7 +172,10 @@ def test_intersection_brute_force(spark, sf001):
     assert got == want and sum(1 for v in want.values() if v[2] != "U") > 0
 
 
-def test_fuzzy_brute_force(spark, sf001, requests_pdf):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fuzzy_brute_force(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
+    requests_pdf = _requests(sf001)
     segs = pd.read_parquet(f"{sf001}/street_segments.parquet")
     known = set(zip(segs.street_name, segs.zip))
     names = segs.groupby("zip").street_name.apply(lambda s: sorted(set(s))).to_dict()
