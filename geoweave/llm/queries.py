@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm import bpe, decontaminate, secrets, toxicity
+from geoweave.llm import bpe, decontaminate, edit_fingerprint, language, near_duplicates, quality, secrets, toxicity
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -71,3 +71,35 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                                   toxicity_model(spark, data_dir))
     return scored.select("doc_id", F.coalesce(bucket("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near duplicates of each document, and how many different texts it is linked to."""
+    return near_duplicates.link_near_duplicates(read(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "class_id", "n_links", "first")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from the documents outside part 2 of 4."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.coalesce(bucket("doc_id", 4) == 2, F.lit(False))
+    found = language.identify_languages(docs.select("doc_id", "text"), language.learn_languages(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of each document and whether it is selected.
+
+    Grades: 0 poor, 1 good but toxic, 2 good. Selected are documents that are
+    more likely good than poor."""
+    docs = read(spark, data_dir, "documents")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
+    ratings = read(spark, data_dir, "labels").filter("quality is not null").select("doc_id", grade.alias("grade"))
+    graded = quality.grade_texts(docs.select("doc_id", "text"), quality.fit_quality(docs, ratings, "grade"))
+    p_good = F.coalesce(F.get("p_above", F.lit(0)), F.lit(1.0))
+    return graded.select("doc_id", "expected_grade", p_good.alias("p_good"), (p_good >= 0.5).alias("selected"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edit-aware fingerprints of each document and of a half-replaced form of it, with their likeness."""
+    return edit_fingerprint.fingerprint_with_edit(read(spark, data_dir, "documents"))
