@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,6 +74,15 @@ def scan(text: str, automaton) -> tuple[int, int, set, list[dict]]:
     return len(words), hit, items, spans
 
 
+def shared_items(benchmark: DataFrame, item_id: str, item_text: str, max_chars: int) -> Broadcast:
+    """The distinct items with a text, sent to all tasks once their size is known to be small enough."""
+    items = benchmark.select(F.col(item_id).cast("long"), item_text).filter(F.col(item_text).isNotNull()).distinct()
+    size = items.agg(F.sum(F.length(item_text))).first()[0] or 0
+    if size > max_chars:
+        raise ValueError(f"benchmark of {size} characters; scan it in parts of {max_chars} at most")
+    return benchmark.sparkSession.sparkContext.broadcast(tuple(sorted(map(tuple, items.collect()), key=repr)))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                             item_text: str = "text", window: int = 10,
                             max_benchmark_chars: int = 64_000_000) -> DataFrame:
@@ -90,11 +100,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
 
     A benchmark is a published test set, so its texts go to every task; one of
     more than ``max_benchmark_chars`` is refused instead of being cut."""
-    items = benchmark.select(F.col(item_id).cast("long"), item_text).filter(F.col(item_text).isNotNull())
-    size = items.agg(F.sum(F.length(item_text))).first()[0] or 0
-    if size > max_benchmark_chars:
-        raise ValueError(f"benchmark of {size} characters; scan it in parts of {max_benchmark_chars} at most")
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted({tuple(r) for r in items.collect()}, key=repr)))
+    shared = shared_items(benchmark, item_id, item_text, max_benchmark_chars)
     added = [T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
              T.StructField("items", T.ArrayType(T.LongType())), T.StructField("spans", T.ArrayType(SPAN))]
     kept = [f for f in docs.schema.fields if f.name not in {text, *(a.name for a in added)}]
@@ -112,3 +118,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
                                              [*names, *(a.name for a in added)])
 
     return docs.select(*names, text).mapInArrow(run, T.StructType([*kept, *added]))
+
+
+def drop_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
+                            item_text: str = "text", window: int = 10,
+                            max_benchmark_chars: int = 64_000_000) -> DataFrame:
+    """Keep the documents in which no item window occurs, with all their columns; null texts stay."""
+    shared = shared_items(benchmark, item_id, item_text, max_benchmark_chars)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = window_automaton(shared.value, window)
+        for batch in batches:
+            yield batch.filter(pa.array([not scan(t.as_py() or "", automaton)[1] for t in batch.column(text)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

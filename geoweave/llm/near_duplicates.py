@@ -219,3 +219,23 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     return signed.select("id", "copy").join(members, "copy").select(
         "id", "copy", "class_id", "n_links",
         (F.col("leads") & F.col("id").eqNullSafe(F.col("class_id"))).alias("first"))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """Keep the first document of each class of near duplicates, with all its columns.
+
+    Only the list of rows to drop is joined with the documents. Of rows that repeat
+    both id and text one stays. ``options`` go to ``link_near_duplicates``."""
+    def row_key(id_: Column, copy: Column) -> Column:
+        return F.concat(F.hex(copy), F.lit(":"), F.coalesce(id_.cast("string"), F.lit("")))
+
+    found = link_near_duplicates(docs, key, text, **options)
+    found = materialize(found.select(row_key(F.col("id"), F.col("copy")).alias("row_key"), "first"), "classes")
+    this_row = row_key(docs[key].cast("long"), text_digest(text))
+    later = found.filter(~F.col("first"))
+    kept = docs.join(later, this_row == later.row_key, "left_anti")
+    repeated = found.filter("first").groupBy("row_key").count().filter("count > 1").select("row_key")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, this_row == repeated.row_key, "left_anti")
+    return once.unionByName(kept.join(repeated, this_row == repeated.row_key, "left_semi").dropDuplicates([key, text]))

@@ -9,8 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm import bpe, decontaminate, edit_fingerprint, language, near_duplicates, quality, secrets, toxicity
-
+from geoweave.llm import (bpe, decontaminate, edit_fingerprint, language, near_duplicates, quality, secrets, toxicity,
+                          url_filter, warc)
+from geoweave.session import run_dir
+
+#: Rules for hosts and their subdomains: host, beginning of the path, verdict.
+SITE_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block"))
+#: Parts of site names that put a site on the block list.
+FLAGGED_NAMES = ("adult", "ads", "bets", "casino", "pills", "spam")
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -103,3 +110,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit-aware fingerprints of each document and of a half-replaced form of it, with their likeness."""
     return edit_fingerprint.fingerprint_with_edit(read(spark, data_dir, "documents"))
+
+
+def flagged_sites(pages: DataFrame) -> DataFrame:
+    """Canonical URLs of all sites whose name has a flagged part, without ``www``, ``m`` or ``blog`` in front."""
+    site = F.regexp_replace(url_filter.url_host(F.col("url")), r"^(www|m|blog)\.", "")
+    return (pages.select(site.alias("host")).filter(F.col("host").rlike(rf"(^|[.-])({'|'.join(FLAGGED_NAMES)})[.-]"))
+            .distinct().select("host", F.lit("/").alias("path"), F.lit("block").alias("verdict"), F.lit(0).alias("priority")))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on each page's URL: that of the longest site rule that fits, else of the list of flagged sites."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    rules = spark.sql("SELECT * FROM VALUES " + ", ".join(f"('{h}', '{p}', '{v}', 1)" for h, p, v in SITE_RULES)
+                      + " AS t(host, path, verdict, priority)")
+    judged = url_filter.judge_urls(pages, rules.unionByName(flagged_sites(pages)))
+    return judged.select("page_id", "host", "path", F.when(F.col("priority") == 1, F.col("rule")).alias("rule"),
+                         F.coalesce("verdict", F.lit("allow")).alias("verdict"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, then list the records that the archives hold."""
+    folder = run_dir(spark, "archives")
+    warc.write_archives(read(spark, data_dir, "pages"), folder, key="page_id", url="url", payload="html")
+    records = warc.read_archives(spark, folder, payload=False)
+    page = r"^urn:page:(-?[0-9]+)$"
+    return records.select(F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"), "payload_bytes",
+                          F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"), "record_type",
+                          F.regexp_extract("refers_to", page, 1).try_cast("long").alias("refers_to"))
