@@ -227,8 +227,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     shared = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer))
     outputs = [ids] + [decoded] * (decoded is not None)
     kept = [f for f in docs.schema.fields if f.name != text and f.name not in outputs]
-    schema = T.StructType([*kept, T.StructField(ids, T.BinaryType())]
-                          + [T.StructField(decoded, T.StringType())] * (decoded is not None))
+    kinds = [T.BinaryType(), T.StringType()]
+    schema = T.StructType(kept + [T.StructField(n, kind) for n, kind in zip(outputs, kinds)])
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
