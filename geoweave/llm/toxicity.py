@@ -83,30 +83,36 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, min_docs: int = 8, factors: int = 4, epochs: int = 7,
-        rate: float = 0.1, decay: float = 5e-3, weight: float = 2, batch: int = 128, seed: int = 0) -> FactorizationMachine:
+def fit(terms: list[np.ndarray], labels: np.ndarray, min_docs: int = 8, evidence: float = 3, factors: int = 4,
+        epochs: int = 7, least_steps: int = 550, rate: float = 0.1, decay: float = 1e-3, weight: float = 3,
+        batch: int = 128, seed: int = 0) -> FactorizationMachine:
     """Fit by adaptive gradient steps on the log loss. ``terms``: the distinct term hashes of each row.
 
-    Rows of label 1, the rarer ones, count ``weight`` times. Terms in fewer than ``min_docs`` rows are left out. Without rows of both
-    labels the machine gives the share of label 1 to every text (0.5 without rows)."""
+    Rows of label 1, the rarer ones, count ``weight`` times. Left out are terms in fewer
+    than ``min_docs`` rows, and those whose share of label 1 is within ``evidence`` standard
+    errors of that of all rows, as most are by chance. Few rows are gone through more
+    often, for ``least_steps`` steps at least. Without rows of both labels the machine
+    gives the share of label 1 to every text (0.5 without rows)."""
     rng = np.random.default_rng(seed)
     sizes = np.array([len(t) for t in terms], np.int64)
     hashes, term, docs = np.unique(np.concatenate([*terms, np.zeros(0, np.uint32)]), return_inverse=True,
                                    return_counts=True)
+    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    surprise = np.abs(np.bincount(term, np.repeat(labels, sizes), len(hashes)) - share * docs) / np.sqrt(
+        share * (1 - share) * docs)
     order = np.argsort(-docs, kind="stable")
-    order = order[docs[order] >= min_docs]
+    order = order[(docs[order] >= min_docs) & (surprise[order] >= evidence)]
     place = np.full(len(hashes), -1)
     place[order] = np.arange(len(order))
     term, row = place[term], np.repeat(np.arange(len(terms)), sizes)
     row, term = row[term >= 0], term[term >= 0]
     bounds = np.searchsorted(row, np.arange(len(terms) + 1))
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
     model = FactorizationMachine(float(np.log(share / (1 - share))), hashes[order], np.zeros(len(order)),
                                  rng.normal(0, 0.01, (len(order), factors)))
     if len(set(labels.tolist())) < 2:
         return model
     seen_w, seen_v = np.full(len(order), 1e-6), np.full((len(order), factors), 1e-6)
-    for epoch in range(epochs):
+    for _ in range(max(epochs, -(-least_steps * batch // len(terms)))):
         shuffled = rng.permutation(len(terms))
         for k in range(0, len(terms), batch):
             part = shuffled[k:k + batch]
