@@ -126,8 +126,8 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, min_docs: int = 8, evidence
             seen_w[used] += grad * grad
             v = model.vectors[t]
             pull = error[r, None] * (sums[r] - v)
-            grad_v = np.stack([np.bincount(at, pull[:, f], len(used)) for f in range(factors)], 1)
-            grad_v += decay * model.vectors[used]
+            grad_v = decay * model.vectors[used] + np.stack(
+                [np.bincount(at, pull[:, f], len(used)) for f in range(factors)], 1)
             seen_v[used] += grad_v * grad_v
             model.weights[used] -= rate * grad / np.sqrt(seen_w[used])
             model.vectors[used] -= rate * 0.2 * grad_v / np.sqrt(seen_v[used])
