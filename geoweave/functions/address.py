@@ -164,7 +164,7 @@ def standardize_street(c: Column | str) -> Column:
 
         def rules(w, i):
             w = F.when(i == n - 1, F.coalesce(F.element_at(suffixes, w), w)).otherwise(w)
-            w = F.when((i == 1) & (n > 2) & numbered, F.coalesce(F.element_at(directions, w), w)).otherwise(w)
+            w = F.when((i == 1) & numbered, F.coalesce(F.element_at(directions, w), w)).otherwise(w)
             return _fix_ordinal(w)
         return F.array_join(F.transform(words, rules), " ")
 

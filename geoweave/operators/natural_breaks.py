@@ -27,13 +27,13 @@ from geoweave.operators.tables import global_rank
 from geoweave.session import run_dir
 
 PIVOTS = 32
+BLOCK = 50_000      # consecutive values summed in one task
 
 
 def _prefix_table(hist: DataFrame) -> DataFrame:
     """idx 0..n with cumulative count, sum and sum of squares of (centred) values."""
     ranked = global_rank(hist, ["value"]).withColumnRenamed("rank", "idx")
-    n_parts = ranked.sparkSession.sparkContext.defaultParallelism
-    parts = ranked.repartitionByRange(n_parts, "idx").withColumn("_pid", F.spark_partition_id())
+    parts = ranked.withColumn("_pid", F.floor(F.col("idx") / BLOCK))
     w = Window.partitionBy("_pid").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
     local = parts.select("idx", "value", "_pid",
                          F.sum("w").over(w).alias("_w"), F.sum(F.col("w") * F.col("v")).over(w).alias("_s1"),

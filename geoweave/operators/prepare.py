@@ -110,22 +110,21 @@ def request_address_keys(requests: DataFrame) -> DataFrame:
 
 
 def split_address_lines(lines: DataFrame, places: DataFrame, id_col: str = "id",
-                        line_col: str = "line", max_city_words: int = 4) -> DataFrame:
+                        line_col: str = "line") -> DataFrame:
     """Turn one-line addresses into house, street, city, state and ZIP keys.
 
-    A trailing ZIP (five digits, optional +4) and a state postal code before it
-    are peeled off first. With commas the remaining parts are street and city.
-    Without commas the city is the longest run of final words (up to
-    ``max_city_words``) that names a city in the gazetteer; the candidate runs
+    A trailing ZIP (five digits, optional +4) and a state before it (a postal code, or
+    California in one of its spellings) are peeled off first. With commas the remaining parts are street and city.
+    Without commas the city is the longest run of final words that names a city in the gazetteer; the candidate runs
     are joined to the distinct city names, which Spark broadcasts when small.
     """
     s = F.upper(A.collapse(F.col(line_col)))
-    states = "|".join(A.STATE_CODES)
-    tail = rf"^(.*?)[ ,]*(?:\b({states})\b)?[ ,]*([0-9]{{5}}(?:-[0-9]{{4}})?)?$"
+    states = "|".join(["CALIFORNIA", r"CALIF\.?", *A.STATE_CODES])
+    tail = rf"^(.*?)[ ,]*(?:\b({states})(?![A-Z]))?[ ,]*([0-9]{{5}}(?:-[0-9]{{4}})?)?$"
     base = lines.select(
         F.col(id_col).alias("_id"), F.col(line_col).alias("line"),
         F.regexp_extract(s, tail, 1).alias("_rest"),
-        A.empty_to_null(F.regexp_extract(s, tail, 2)).alias("state"),
+        A.state2(F.regexp_extract(s, tail, 2)).alias("state"),
         A.empty_to_null(F.substring(F.regexp_extract(s, tail, 3), 1, 5)).alias("zip"),
     )
     with_commas = base.filter(F.col("_rest").contains(","))
@@ -136,12 +135,13 @@ def split_address_lines(lines: DataFrame, places: DataFrame, id_col: str = "id",
 
     plain = base.filter(~F.col("_rest").contains(",") | F.col("_rest").isNull())
     words = F.split(F.col("_rest"), " ")
-    longest = F.least(F.size(words) - 1, F.lit(max_city_words))
+    cities = (places.filter(F.col("kind") == "city")
+                    .select(A.norm_text("name").alias("_city")).distinct())
+    most = cities.agg(F.max(F.size(F.split("_city", " ")))).first()[0] or 0
+    longest = F.least(F.size(words) - 1, F.lit(most))
     runs = F.when(longest >= 1, F.sequence(F.lit(1), longest)).otherwise(F.array().cast("array<int>"))
     cand = plain.select("*", F.explode(runs).alias("_k"))
     cand = cand.withColumn("_city", F.array_join(F.slice(words, -F.col("_k"), F.col("_k")), " "))
-    cities = (places.filter(F.col("kind") == "city")
-                    .select(A.norm_text("name").alias("_city")).distinct())
     hits = (cand.join(cities, "_city", "left_semi")
                 .groupBy("_id").agg(F.max("_k").alias("_k")))
     plain_rows = (plain.join(hits, "_id", "left")
@@ -153,7 +153,7 @@ def split_address_lines(lines: DataFrame, places: DataFrame, id_col: str = "id",
                                  F.array_join(F.slice(words, -F.col("_k"), F.col("_k")), " ")).alias("city"),
                           "state", "zip"))
     out = comma_rows.unionByName(plain_rows)
-    std = A.norm_text(F.col("_street"))
+    std = A.standardize_street("_street")
     return out.select(
         F.col("_id").alias(id_col), "line",
         A.house_number(std).alias("house"),

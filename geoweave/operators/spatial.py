@@ -173,7 +173,9 @@ def attach_containing(points: DataFrame, polygons: DataFrame, attrs: list[str],
     ``picks`` maps an output column to a predicate on a candidate (for example
     its layer); by default one column ``hit`` over all polygons. Points with
     null or NaN coordinates, or in no polygon, get null. One row per input row.
+    Layers that declare different coordinate systems are refused.
     """
+    require_same_crs(points, x, polygons, "rings")
     picks = picks or {"hit": None}
     index = polygon_cell_index(polygons, attrs, cell)
     px, py = G.clean_coord(F.col(x)), G.clean_coord(F.col(y))

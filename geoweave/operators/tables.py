@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geoweave.functions import address as A
 from geoweave.operators.prepare import distinct_requests
 from geoweave.operators.geocode import segment_sides
+from geoweave.session import materialize
 
 
 def global_rank(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
@@ -15,20 +16,23 @@ def global_rank(df: DataFrame, order: list[str], partitions: int | None = None)
 
     Rows are range-partitioned on the order keys and sorted inside each
     partition; a row's rank is its position in its partition plus the row count
-    of all earlier partitions. Only the per-partition counts (one row per
+    of all earlier partitions. The partitioned rows are written once and both
+    numbers come from that copy: range borders are sampled, so computing the
+    partitions twice could place a row differently. Only the counts (one row per
     partition) are combined, so nothing large meets in one task. The order keys
     must be unique.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
     parts = parts.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
+    parts = materialize(parts.drop("_mid"), "ranked")
     counts = parts.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
     return (parts.join(F.broadcast(offsets), "_pid")
                  .withColumn("rank", F.col("_off") + F.col("_pos"))
-                 .drop("_pid", "_mid", "_pos", "_off"))
+                 .drop("_pid", "_pos", "_off"))
 
 
 def assign_batches(requests: DataFrame, size: int = 1000) -> DataFrame:
@@ -95,9 +99,9 @@ def validate_addresses(df: DataFrame, required: list[str] | None = None) -> Data
         raise ValueError(f"address table lacks required column(s): {', '.join(missing)}")
     row = F.struct(*[F.col(c) for c in df.columns])
     g = df.groupBy("request_id").agg(F.count("*").alias("rows"),
-                                     F.count_distinct(F.xxhash64(row), F.hash(row)).alias("_variants"))
+                                     F.min(row).eqNullSafe(F.max(row)).alias("identical"))
     g = g.filter(F.col("request_id").isNull() | (F.col("rows") > 1))
-    return g.select("request_id", "rows", (F.col("_variants") == 1).alias("identical"),
+    return g.select("request_id", "rows", "identical",
                     F.when(F.col("request_id").isNull(), "null_id").otherwise("repeated_id").alias("problem"))
 
 

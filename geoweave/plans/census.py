@@ -301,21 +301,3 @@ SELECT s.tract_geoid, s.sites, w.B01001_001 AS totpop,
        CASE WHEN w.B01001_001 <> 0 THEN 1000 * s.sites / w.B01001_001 END AS sites_per_1000
 FROM s LEFT JOIN ({WIDE_ESTIMATES_SQL}) w ON w.geoid = s.tract_geoid
 """
-
-
-def export_shapefiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      shards: int = 4) -> DataFrame:
-    """The 2010 tract layer enriched with demographics, written as shapefile sets.
-
-    One file set per shard (``shards`` partitions, each written by its own task);
-    returns the written files (path, length)."""
-    from geoweave.session import run_dir
-    from geoweave.sources import shapefile
-    t = Tables(spark, data_dir)
-    out_dir = out_dir or run_dir(spark, "shapefiles")
-    layer = census.enrich_polygons(_tracts_2010(t), census.demographics(t.survey_estimates))
-    layer = layer.select("feature_id", "geoid", "name", "aland", "totpop", "pct_under18", "median_income",
-                         "pct_top_income", "rings")
-    shapefile.export_shapefiles(layer.repartition(shards, "feature_id"), out_dir)
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(out_dir)
-                 .select("path", "length"))

@@ -145,7 +145,10 @@ def reverse_geocode(spark: SparkSession, data_dir: str, max_distance: float = 20
 
 
 def retry_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geocode at address levels, rewrite the misses (unit dropped, state dropped) and retry.
+    """Geocode at address levels, rewrite the misses and retry.
+
+    The rewrite drops the unit and takes the state from the gazetteer instead of the
+    request: that of the city, if only one state has a city of that name, else none.
 
     One row per request: the first attempt's result when it matched, else the
     second attempt's; ``attempt`` says which one produced the row."""
@@ -155,8 +158,11 @@ def retry_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     first = geocode.geocode_table(reqs, pts, segs, places, postal=False)
     misses = first.filter(F.col("status") == "U").select("request_id")
     base, _ = A.split_unit(F.col("street"))
-    rewritten = (reqs.join(misses, "request_id", "left_semi")
-                     .withColumn("street", base).withColumn("state", F.lit(None).cast("string")))
+    known = (places.filter(F.col("kind") == "city").groupBy(A.norm_text("name").alias("_city"))
+             .agg(F.min("state").alias("_state"), F.max("state").alias("_other")).filter("_state = _other").drop("_other"))
+    rewritten = (reqs.join(misses, "request_id", "left_semi").withColumn("street", base)
+                     .join(known, A.norm_text("city") == F.col("_city"), "left")
+                     .withColumn("state", F.col("_state")).drop("_city", "_state"))
     second = geocode.geocode_table(rewritten, pts, segs, places, postal=True)
     return (first.filter(F.col("status") != "U").withColumn("attempt", F.lit(1))
                  .unionByName(second.withColumn("attempt", F.lit(2))))
@@ -184,4 +190,7 @@ def resume_geocoding(spark: SparkSession, data_dir: str, results_dir: str | None
                                                                      "status")
     part = f"{results_dir}/run={run_dir(spark, 'r').rsplit('/', 1)[-1]}"
     rows.write.mode("errorifexists").parquet(part)
-    return spark.read.parquet(part)
+    written = spark.read.parquet(part)
+    if not pending.join(written, "request_id", "left_anti").isEmpty():
+        raise RuntimeError(f"requests are still pending after their results were appended to {part}")
+    return written

@@ -19,12 +19,6 @@ def make_point_layer(spark: SparkSession, data_dir: str, crs: int = 4326) -> Dat
     return layer.select("site_id", "x", "y", F.lit(crs).alias("crs"))
 
 
-def overlay_checked(points: DataFrame, polygons: DataFrame, attrs: list[str]) -> DataFrame:
-    """Overlay two declared layers, refusing different coordinate systems."""
-    spatial.require_same_crs(points, "x", polygons, "rings")
-    return spatial.overlay_points(points, polygons, attrs, x="x", y="y")
-
-
 def reproject_layer(spark: SparkSession, data_dir: str, to_crs: int = 32610) -> DataFrame:
     """Address points from EPSG:4326 degrees to a metric projection: UTM zone 10N
     (EPSG:32610, the default) or California Albers (EPSG:3310)."""

@@ -47,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         else:
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             sc.setCheckpointDir(warehouse.rstrip("/") + "/_geoweave_work")

@@ -1,8 +1,8 @@
 """Readers for the input tables the jobs work on.
 
-Each table is a Parquet dataset ``<folder>/<name>.parquet``. Parquet carries
-its own schema, so reading is a plain scan; Catalyst prunes columns and pushes
-filters into it. The schemas below document what the jobs expect.
+Each table is a Parquet dataset ``<folder>/<name>.parquet``. They are
+read with the schemas declared below; Catalyst prunes columns and pushes filters
+into the scan.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("geoid", T.StringType()), T.StructField("name", T.StringType()),
         T.StructField("vintage", T.IntegerType()), T.StructField("state", T.StringType()),
         T.StructField("county", T.StringType()), T.StructField("aland", T.LongType()),
-        T.StructField("rings", T.ArrayType(T.ArrayType(POINT))),
+        T.StructField("rings", T.ArrayType(T.ArrayType(POINT)), metadata={"crs": 4326}),
     ]),
     "survey_estimates": T.StructType([
         T.StructField("geoid", T.StringType()), T.StructField("level", T.StringType()),
@@ -82,12 +82,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one input table; columns keep the declared order."""
-    df = spark.read.parquet(table_path(folder, name))
-    schema = SCHEMAS.get(name)
-    if schema is not None:
-        df = df.select(*[f.name for f in schema.fields])
-    return df
+    """Scan one input table with its declared schema."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 class Tables:

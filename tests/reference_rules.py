@@ -32,7 +32,7 @@ def standard_street(street):
     for word, abbr in SUFFIXES:
         s = re.sub(rf"(^| ){word}$", rf"\g<1>{abbr}", s)
     for word, abbr in DIRECTIONS:
-        s = re.sub(rf"^([0-9]+) {word} ", rf"\g<1> {abbr} ", s)
+        s = re.sub(rf"^([0-9]+) {word}( |$)", rf"\g<1> {abbr}\g<2>", s)
     words = []
     for w in s.split(" "):
         m = re.fullmatch(r"([0-9]+)(ST|ND|RD|TH)", w)
