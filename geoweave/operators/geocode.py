@@ -251,14 +251,21 @@ def crossing_nodes(segments: DataFrame) -> DataFrame:
 
 
 def crossing_matches(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per row (key, street_a, street_b, zip5, city_u): crossing count and the lowest (x, y)."""
+    """Every crossing of a row's two streets in its ZIP, or in its city when it has no ZIP.
+
+    ZIP or city is part of the join key, so a pair of names that crosses in many
+    towns meets only the crossings of the row's own. ``r_zip`` and ``r_city`` are
+    those that agreed."""
     r = rows.withColumn("street_lo", F.least("street_a", "street_b")) \
             .withColumn("street_hi", F.greatest("street_a", "street_b"))
-    m = r.join(nodes, ["street_lo", "street_hi"])
-    ok = F.when(F.col("zip5").isNotNull(), F.array_contains("zips", F.col("zip5"))) \
-          .otherwise(F.array_contains("cities", F.col("city_u")))
-    m = m.filter(F.coalesce(ok, F.lit(False)))
-    return m
+    nodes = nodes.select("street_lo", "street_hi", "x", "y", "zips", "cities")
+    by_zip = nodes.withColumn("r_zip", F.explode("zips")).withColumn("r_city", F.lit(None).cast("string"))
+    by_city = nodes.withColumn("r_city", F.explode("cities")).withColumn("r_zip", F.lit(None).cast("string"))
+    streets = ["street_lo", "street_hi"]
+    with_zip = r.withColumn("r_zip", F.col("zip5")).join(by_zip.drop("zips", "cities"), [*streets, "r_zip"])
+    no_zip = (r.filter(F.col("zip5").isNull()).withColumn("r_city", F.col("city_u"))
+               .join(by_city.drop("zips", "cities"), [*streets, "r_city"]))
+    return with_zip.unionByName(no_zip)
 
 
 def crossings_by_key(rows: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
@@ -287,7 +294,7 @@ def geocode_intersection(requests: DataFrame, segments: DataFrame) -> DataFrame:
 def place_matches(rows: DataFrame, places: DataFrame) -> DataFrame:
     """City matches (level Place) and ZIP matches (level Postal) from the gazetteer."""
     pl = places.select("ref_id", "kind", A.norm_text("name").alias("pname"), "lon", "lat",
-                       F.col("name").alias("place_name"))
+                       F.col("name").alias("place_name"), F.col("state").alias("place_state"))
     cities = pl.filter(F.col("kind") == "city")
     zips = pl.filter(F.col("kind") == "zip")
     by_city = (rows.filter(F.col("city_n").isNotNull())
@@ -324,7 +331,7 @@ def street_centres(segments: DataFrame) -> DataFrame:
     mids = mids.select("tlid", "street_name", "zip", "city", "state", "mx", "my")
     by_zip = (mids.groupBy(F.col("street_name").alias("r_street"), F.col("zip").alias("r_zip"))
                   .agg(F.avg("mx").alias("lon"), F.avg("my").alias("lat"), F.min("tlid").alias("tlid"),
-                       F.first("city").alias("r_city"), F.first("state").alias("r_state")))
+                       F.min_by("city", "tlid").alias("r_city"), F.min_by("state", "tlid").alias("r_state")))
     by_city = (mids.groupBy(F.col("street_name").alias("r_street"), F.col("city").alias("r_city"),
                             F.col("state").alias("r_state"))
                    .agg(F.avg("mx").alias("lon"), F.avg("my").alias("lat"), F.min("tlid").alias("tlid"),
@@ -335,19 +342,26 @@ def street_centres(segments: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- all levels
 
 CANDIDATE_COLUMNS = ["gkey", "match_level", "level_rank", "score", "lon", "lat", "ref_id", "side",
-                     "matched_address", "locator"]
+                     "matched_address", "locator", "parts"]
 
 
-def _label(house, street, city, state, zip_):
-    return A.compose([A.compose([house.cast("string"), street], " "), city, A.compose([state, zip_], " ")], ", ")
+def _parts(house=None, street=None, city=None, state=None, zip_=None) -> F.Column:
+    """Address components of a matched reference row; null where its level has none."""
+    named = {"house": house, "street": street, "city": city, "state": state, "zip": zip_}
+    return F.struct(*[(F.lit(None) if c is None else F.col(c)).cast("string").alias(n) for n, c in named.items()])
 
 
-def _cand(df: DataFrame, level: str, score, ref_id, side, matched, locator: str) -> DataFrame:
+def _cand(df: DataFrame, level: str, score, ref_id, side, parts: F.Column, locator: str,
+          matched: F.Column | None = None) -> DataFrame:
+    """Candidates of one level; the matched address is made of their parts unless given."""
+    if matched is None:
+        matched = A.compose([A.compose([parts["house"], parts["street"]], " "), parts["city"],
+                             A.compose([parts["state"], parts["zip"]], " ")], ", ")
     return df.select("gkey", F.lit(level).alias("match_level"),
                      F.lit(LEVEL_RANK[level]).alias("level_rank"), score.cast("double").alias("score"),
                      F.col("lon").cast("double").alias("lon"), F.col("lat").cast("double").alias("lat"),
                      ref_id.cast("long").alias("ref_id"), side.cast("string").alias("side"),
-                     matched.alias("matched_address"), F.lit(locator).alias("locator"))
+                     matched.alias("matched_address"), F.lit(locator).alias("locator"), parts.alias("parts"))
 
 
 def geocode_candidates(keys: DataFrame, points: DataFrame, segments: DataFrame, places: DataFrame,
@@ -356,12 +370,10 @@ def geocode_candidates(keys: DataFrame, points: DataFrame, segments: DataFrame,
     out = []
     roof = rooftop_matches(keys, points)
     out.append(_cand(roof, "PointAddress", F.lit(100.0), F.col("ref_id"), F.lit(None),
-                     _label(F.col("r_house"), F.col("r_street"), F.col("r_city"), F.col("r_state"),
-                            F.col("r_zip")), "address_points"))
+                     _parts("r_house", "r_street", "r_city", "r_state", "r_zip"), "address_points"))
     rng = range_matches(keys, segments, side_offset=side_offset)
     out.append(_cand(rng, "StreetAddress", F.lit(100.0), F.col("tlid"), F.col("side"),
-                     _label(F.col("house"), F.col("r_street"), F.col("r_city"), F.col("r_state"),
-                            F.col("r_zip")), "street_segments"))
+                     _parts("house", "r_street", "r_city", "r_state", "r_zip"), "street_segments"))
     if fuzzy:
         fixes = (fuzzy_street_names(keys, segments).filter(F.col("matched_name").isNotNull())
                  .select("street_name", "zip5", "matched_name", F.col("score").alias("fscore")))
@@ -369,20 +381,19 @@ def geocode_candidates(keys: DataFrame, points: DataFrame, segments: DataFrame,
                      .withColumn("street_name", F.col("matched_name")))
         froof = rooftop_matches(fixed, points)
         out.append(_cand(froof, "PointAddress", F.col("fscore"), F.col("ref_id"), F.lit(None),
-                         _label(F.col("r_house"), F.col("r_street"), F.col("r_city"), F.col("r_state"),
-                                F.col("r_zip")), "address_points"))
+                         _parts("r_house", "r_street", "r_city", "r_state", "r_zip"), "address_points"))
         frng = range_matches(fixed, segments, side_offset=side_offset)
         out.append(_cand(frng.join(fixed.select("gkey", "fscore"), "gkey"), "StreetAddress",
                          F.col("fscore"), F.col("tlid"), F.col("side"),
-                         _label(F.col("house"), F.col("r_street"), F.col("r_city"), F.col("r_state"),
-                                F.col("r_zip")), "street_segments"))
+                         _parts("house", "r_street", "r_city", "r_state", "r_zip"), "street_segments"))
     ok, a, b = A.crossing_parts(F.col("street_std"))
     xrows = (keys.select("gkey", "zip5", "city_u", ok.alias("_ok"), a.alias("street_a"),
                          b.alias("street_b")).filter("_ok"))
     xm = crossing_matches(xrows, crossing_nodes(segments))
-    out.append(_cand(xm.withColumn("lon", F.col("x")).withColumn("lat", F.col("y")), "Intersection",
-                     F.lit(100.0), F.lit(None), F.lit(None),
-                     F.concat_ws(" & ", "street_a", "street_b"), "street_segments"))
+    both = F.concat_ws(" & ", "street_a", "street_b")
+    out.append(_cand(xm.select("*", F.col("x").alias("lon"), F.col("y").alias("lat"), both.alias("streets")),
+                     "Intersection", F.lit(100.0), F.lit(None), F.lit(None),
+                     _parts(None, "streets", "r_city", None, "r_zip"), "street_segments", F.col("streets")))
     by_zip, by_city = street_centres(segments)
     sk = keys.filter(F.col("street_name").isNotNull())
     sm = (sk.filter(F.col("zip5").isNotNull())
@@ -391,14 +402,14 @@ def geocode_candidates(keys: DataFrame, points: DataFrame, segments: DataFrame,
                            .join(by_city, (F.col("street_name") == F.col("r_street"))
                                  & (F.col("city_u") == F.col("r_city")) & (F.col("state_u") == F.col("r_state")))))
     out.append(_cand(sm, "StreetName", F.lit(100.0), F.col("tlid"), F.lit(None),
-                     _label(F.lit(None), F.col("r_street"), F.col("r_city"), F.col("r_state"), F.col("r_zip")),
+                     _parts(None, "r_street", "r_city", "r_state", "r_zip"),
                      "street_segments"))
     if postal:
         prow = keys.select("gkey", A.norm_text("city_u").alias("city_n"), "zip5")
         pm = place_matches(prow, places)
-        for level in ("Place", "Postal"):
-            out.append(_cand(pm.filter(F.col("level") == level), level, F.lit(100.0), F.col("ref_id"),
-                             F.lit(None), F.col("place_name"), "places"))
+        for level, name in (("Place", "city"), ("Postal", "zip_")):
+            out.append(_cand(pm.filter(F.col("level") == level), level, F.lit(100.0), F.col("ref_id"), F.lit(None),
+                             _parts(state="place_state", **{name: "place_name"}), "places", F.col("place_name")))
     res = out[0]
     for df in out[1:]:
         res = res.unionByName(df)
@@ -419,21 +430,30 @@ def best_per_key(cands: DataFrame, key: str = "gkey") -> DataFrame:
                .drop("_rn", "_next_rank", "_next_score"))
 
 
-def geocode_table(requests: DataFrame, points: DataFrame, segments: DataFrame, places: DataFrame,
-                  postal: bool = True, side_offset: float = 0.0) -> DataFrame:
-    """Geocode every request at the best available level; one row per distinct request.
+def located_addresses(requests: DataFrame, points: DataFrame, segments: DataFrame, places: DataFrame,
+                      postal: bool = True, side_offset: float = 0.0) -> DataFrame:
+    """Best candidate of each distinct raw address, by ``gkey``; addresses without any are left out.
 
-    A request with nothing usable gets status 'U' and nulls; no row can fail the job.
-    """
-    keyed = keyed_requests(requests).select("request_id", "gkey")
+    Work that depends on the location only, such as finding its area, belongs
+    here, before ``join_located`` spreads the addresses over their requests."""
     keys = materialize(distinct_keys(requests), "geocode_keys")
-    best = best_per_key(geocode_candidates(keys, points, segments, places, postal=postal,
-                                           side_offset=side_offset))
-    j = keyed.select("request_id", "gkey").join(best, "gkey", "left")
-    return j.select(
-        "request_id", "lon", "lat", "score",
-        F.coalesce(F.col("status"), F.lit("U")).alias("status"),
-        "match_level", "matched_address", "side", "locator", "ref_id",
+    return best_per_key(geocode_candidates(keys, points, segments, places, postal=postal, side_offset=side_offset))
+
+
+def join_located(requests: DataFrame, located: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct request: its id, ``columns`` of its own, and its located address.
+
+    A request with nothing usable gets status 'U' and nulls; no row can fail the job."""
+    return (keyed_requests(requests).select("request_id", *columns, "gkey").join(located, "gkey", "left").drop("gkey")
+            .withColumn("status", F.coalesce("status", F.lit("U"))))
+
+
+def geocode_table(requests: DataFrame, points: DataFrame, segments: DataFrame, places: DataFrame,
+                  postal: bool = True, side_offset: float = 0.0) -> DataFrame:
+    """Geocode every request at the best available level; one row per distinct request."""
+    located = located_addresses(requests, points, segments, places, postal, side_offset)
+    return join_located(requests, located).select(
+        "request_id", "lon", "lat", "score", "status", "match_level", "matched_address", "side", "locator", "ref_id",
         F.coalesce(F.col("candidates"), F.lit(0)).alias("candidates"))
 
 

@@ -55,7 +55,8 @@ def geocode_detail_levels(spark: SparkSession, data_dir: str, preset: str = "mor
     """Geocodes at a detail preset.
 
     'latlon': coordinates; 'latlona': plus the matched address in lower case;
-    'more': plus match type, locator and address components; 'all': every
+    'more': plus match type, locator and the address components of the matched
+    reference row (null where its level has none, such as a city's street); 'all': every
     candidate of each request, best first, in one array.
     """
     t = Tables(spark, data_dir)
@@ -67,7 +68,7 @@ def geocode_detail_levels(spark: SparkSession, data_dir: str, preset: str = "mor
         g = cands.groupBy("request_id").agg(F.sort_array(F.collect_list(item)).alias("candidates"))
         keyed = prepare.distinct_requests(reqs).select("request_id")
         return keyed.join(g, "request_id", "left")
-    best = geocode.geocode_table(reqs, pts, segs, places)
+    best = geocode.join_located(reqs, geocode.located_addresses(reqs, pts, segs, places))
     cols = ["request_id", "lon", "lat"]
     if preset == "latlon":
         return best.select(*cols)
@@ -76,20 +77,18 @@ def geocode_detail_levels(spark: SparkSession, data_dir: str, preset: str = "mor
         return best.select(*cols, "address")
     if preset != "more":
         raise ValueError("preset must be one of latlon, latlona, more, all")
-    keyed = (geocode.keyed_requests(reqs).select("request_id", "gkey")
-                    .join(geocode.distinct_keys(reqs), "gkey")
-                    .select("request_id", "house", "street_name", "city_u", "state_u", "zip5"))
-    return (best.join(keyed, "request_id", "left")
-                .select(*cols, "address", F.col("match_level").alias("type"), F.col("locator").alias("loctype"),
-                        "score", "status", F.col("house").alias("street_number"), F.col("street_name").alias("route"),
-                        F.col("city_u").alias("locality"), F.col("state_u").alias("administrative_area_level_1"),
-                        F.col("zip5").alias("postal_code")))
+    return best.select(*cols, "address", F.col("match_level").alias("type"), F.col("locator").alias("loctype"),
+                       "score", "status", F.col("parts.house").try_cast("long").alias("street_number"),
+                       F.col("parts.street").alias("route"), F.col("parts.city").alias("locality"),
+                       F.col("parts.state").alias("administrative_area_level_1"),
+                       F.col("parts.zip").alias("postal_code"))
 
 
-def _geocode_with_tracts(t: Tables, vintage: int = 2010) -> DataFrame:
-    g = geocode.geocode_table(t.geocode_requests, t.address_points, t.street_segments, t.places,
-                              side_offset=SIDE_OFFSET_DEG)
-    return spatial.assign_fips(g, t.area_polygons, vintage=vintage)
+def _located_with_codes(t: Tables, vintage: int = 2010, postal: bool = True) -> DataFrame:
+    """Distinct addresses with their location and its tract and block, each found once."""
+    located = geocode.located_addresses(t.geocode_requests, t.address_points, t.street_segments, t.places,
+                                        postal=postal, side_offset=SIDE_OFFSET_DEG)
+    return spatial.assign_fips(located, t.area_polygons, vintage=vintage)
 
 
 def census_batch_geocode(spark: SparkSession, data_dir: str, vintage: int = 2010) -> DataFrame:
@@ -101,9 +100,7 @@ def census_batch_geocode(spark: SparkSession, data_dir: str, vintage: int = 2010
     block_fips, lon, lat. Address levels only, as the batch service matches."""
     t = Tables(spark, data_dir)
     reqs = prepare.distinct_requests(t.geocode_requests)
-    g = geocode.geocode_table(reqs, t.address_points, t.street_segments, t.places, postal=False,
-                              side_offset=SIDE_OFFSET_DEG)
-    g = spatial.assign_fips(g, t.area_polygons, vintage=vintage)
+    g = geocode.join_located(t.geocode_requests, _located_with_codes(t, vintage, postal=False))
     lines = prepare.compose_address(reqs).select("request_id", F.col("comma_style").alias("in_address"))
     j = g.join(lines, "request_id", "left")
     matched = F.col("status").isin("M", "T")
@@ -128,14 +125,10 @@ def sites_by_minor_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: each submitted site geocoded, placed in its 2010 tract, with the tract's
     share of residents under 18 beside it (sites without data keep nulls)."""
     t = Tables(spark, data_dir)
-    reqs = prepare.distinct_requests(t.geocode_requests)
-    g = _geocode_with_tracts(t)
-    demo = census.demographics(t.survey_estimates)
-    e = census.enrich_points(g, demo, "left")
-    names = reqs.select("request_id", "name", "site_type")
-    return (e.join(names, "request_id", "left")
-             .select("request_id", "name", "site_type", "lon", "lat", "match_level", "status", "tract_geoid",
-                     "totpop", "under18", "pct_under18"))
+    located = census.enrich_points(_located_with_codes(t), census.demographics(t.survey_estimates), "left")
+    return (geocode.join_located(t.geocode_requests, located, "name", "site_type")
+            .select("request_id", "name", "site_type", "lon", "lat", "match_level", "status", "tract_geoid",
+                    "totpop", "under18", "pct_under18"))
 
 
 def reverse_geocode(spark: SparkSession, data_dir: str, max_distance: float = 200.0) -> DataFrame:

@@ -273,6 +273,28 @@ def test_detail_presets(spark, sf0001, preset, cols):
     assert geocoding.geocode_detail_levels(spark, sf0001, preset).columns == cols
 
 
+def test_detail_components_are_those_of_the_match(spark, sf0001):
+    points = {}
+    for p in pd.read_parquet(f"{sf0001}/address_points.parquet").itertuples():
+        points.setdefault((p.lon, p.lat), set()).add((p.house, p.street_name, p.city, p.state, p.zip))
+    rows = geocoding.geocode_detail_levels(spark, sf0001).collect()
+    for r in rows:
+        found = (r.street_number, r.route, r.locality, r.administrative_area_level_1, r.postal_code)
+        if r.type == "PointAddress":
+            assert found in points[r.lon, r.lat]
+        elif r.type == "StreetAddress":
+            assert r.address.startswith(f"{r.street_number} {r.route} ".lower().strip())
+        else:
+            assert r.street_number is None
+        if r.type == "Place":
+            assert r.route is None and r.locality.lower() == r.address
+        if r.type == "Postal":
+            assert r.route is None and r.postal_code == r.address
+        if r.type is None:
+            assert r.status == "U" and set(found) == {None}
+    assert {"PointAddress", "StreetAddress", "Place"} <= {r.type for r in rows}
+
+
 def test_detail_all_candidates_best_first(spark, sf0001):
     rows = geocoding.geocode_detail_levels(spark, sf0001, "all").collect()
     best = {r.request_id: r for r in geocoding.geocode_addresses(spark, sf0001).collect()}
