@@ -19,6 +19,8 @@ never copied.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -449,12 +451,14 @@ def join_located(requests: DataFrame, located: DataFrame, *columns: str) -> Data
 
 
 def geocode_table(requests: DataFrame, points: DataFrame, segments: DataFrame, places: DataFrame,
-                  postal: bool = True, side_offset: float = 0.0) -> DataFrame:
-    """Geocode every request at the best available level; one row per distinct request."""
+                  postal: bool = True, side_offset: float = 0.0, keep: Sequence[str] = ()) -> DataFrame:
+    """Geocode every request at the best available level; one row per distinct request.
+
+    ``keep`` names columns of the requests to add to the result."""
     located = located_addresses(requests, points, segments, places, postal, side_offset)
-    return join_located(requests, located).select(
+    return join_located(requests, located, *keep).select(
         "request_id", "lon", "lat", "score", "status", "match_level", "matched_address", "side", "locator", "ref_id",
-        F.coalesce(F.col("candidates"), F.lit(0)).alias("candidates"))
+        F.coalesce(F.col("candidates"), F.lit(0)).alias("candidates"), *keep)
 
 
 def all_candidates(requests: DataFrame, points: DataFrame, segments: DataFrame, places: DataFrame,

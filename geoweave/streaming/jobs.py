@@ -8,8 +8,12 @@ so a stopped job resumes where it left off. Each step is written by
 * ingest appends only request ids the table does not hold yet, so a step that
   is replayed after a failure, or a request delivered again in a later step,
   is stored once;
-* geocoding overwrites the step's own ``step=<id>`` partition, so replaying a
+* geocoding overwrites the step's own ``step=<id>`` partitions, so replaying a
   step replaces its output instead of adding to it.
+
+Both tables are partitioned by ``received_day``. A repeated delivery is an
+identical copy, so it was received on the same day, and a step is compared only
+with the days it holds, however long the table has grown.
 """
 
 from __future__ import annotations
@@ -21,16 +25,30 @@ from geoweave.operators import geocode
 from geoweave.sources.tables import SCHEMAS
 
 
-def _existing_ids(spark: SparkSession, table_dir: str, before_step: int | None = None) -> DataFrame | None:
+def _distinct_by_day(df: DataFrame) -> DataFrame:
+    """One row per request id, with the number of the UTC day it was received on (0 if unknown)."""
+    day = F.floor(F.unix_seconds("received_at") / 86400).cast("int")
+    return df.dropDuplicates(["request_id"]).withColumn("received_day", F.coalesce(day, F.lit(0)))
+
+
+def _without_existing(rows: DataFrame, table_dir: str, before_step: int | None = None) -> DataFrame:
+    """Rows whose request id the table does not hold; reads only the days in ``rows``."""
+    existing = _existing_rows(rows.sparkSession, table_dir)
+    if existing is None:
+        return rows
+    if before_step is not None:
+        existing = existing.filter(F.col("step") < before_step)
+    days = [r.received_day for r in rows.select("received_day").distinct().collect()]
+    return rows.join(existing.filter(F.col("received_day").isin(days)).select("request_id"), "request_id", "left_anti")
+
+
+def _existing_rows(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
-        t = spark.read.parquet(table_dir)
+        return spark.read.parquet(table_dir)
     except Exception as exc:  # nothing written yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    if before_step is not None and "step" in t.columns:
-        t = t.filter(F.col("step") < before_step)
-    return t.select("request_id")
 
 
 def _run(stream_writer, checkpoint_dir: str) -> None:
@@ -47,11 +65,8 @@ def ingest_requests(spark: SparkSession, landing_dir: str, table_dir: str, check
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
 
     def write_step(df: DataFrame, step: int) -> None:
-        rows = df.dropDuplicates(["request_id"])
-        existing = _existing_ids(spark, table_dir)
-        if existing is not None:
-            rows = rows.join(existing, "request_id", "left_anti")
-        rows.write.mode("append").parquet(table_dir)
+        rows = _without_existing(_distinct_by_day(df), table_dir)
+        rows.hint("rebalance", "received_day").write.mode("append").partitionBy("received_day").parquet(table_dir)
 
     _run(stream.writeStream.foreachBatch(write_step), checkpoint_dir)
 
@@ -67,12 +82,9 @@ def geocode_requests_stream(spark: SparkSession, landing_dir: str, out_dir: str,
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
 
     def write_step(df: DataFrame, step: int) -> None:
-        rows = df.dropDuplicates(["request_id"])
-        earlier = _existing_ids(spark, out_dir, before_step=step)
-        if earlier is not None:
-            rows = rows.join(earlier, "request_id", "left_anti")
-        result = geocode.geocode_table(rows, points, segments, places)
-        (result.withColumn("step", F.lit(step)).write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic").partitionBy("step").parquet(out_dir))
+        rows = _without_existing(_distinct_by_day(df), out_dir, before_step=step)
+        result = geocode.geocode_table(rows, points, segments, places, keep=["received_day"])
+        (result.withColumn("step", F.lit(step)).hint("rebalance", "received_day").write.mode("overwrite")
+               .option("partitionOverwriteMode", "dynamic").partitionBy("received_day", "step").parquet(out_dir))
 
     _run(stream.writeStream.foreachBatch(write_step), checkpoint_dir)

@@ -78,6 +78,19 @@ def test_stream_ingest_survives_restart_without_repeats(spark, sf0001):
     assert out.count() == out.select("request_id").distinct().count() == reqs.select("request_id").distinct().count()
 
 
+def test_stream_step_reads_only_its_days(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    reqs = jobs._distinct_by_day(spark.read.parquet(f"{sf0001}/geocode_requests.parquet")).cache()
+    reqs.write.partitionBy("received_day").parquet(f"{base}/table")
+    day = reqs.first().received_day
+    again = reqs.filter(F.col("received_day") == day)
+    new = again.limit(1).withColumn("request_id", F.lit(-1).cast("long"))
+    left = jobs._without_existing(again.unionByName(new), f"{base}/table")
+    assert [r.request_id for r in left.collect()] == [-1]
+    scans = [line for line in left._jdf.queryExecution().toString().splitlines() if "PartitionFilters: [" in line]
+    assert scans and any(str(day) in line.split("PartitionFilters: [")[1].split("]")[0] for line in scans)
+
+
 def test_stream_geocoding_matches_batch(spark, sf0001):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     reqs = spark.read.parquet(f"{sf0001}/geocode_requests.parquet")
