@@ -83,15 +83,43 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def gain(count: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """``count`` times the logarithm of ``share``; 0 where the count is 0."""
+    return count * np.log(np.where(count > 0, share, 1))
+
+
+def telling_beside_others(term: np.ndarray, bounds: np.ndarray, labels: np.ndarray, n: int, evidence: float) -> np.ndarray:
+    """Which of n terms shift the share of label 1 among the rows of some other term.
+
+    ``term`` lists the terms of all rows, row k from ``bounds[k]`` on. The shift must be
+    as unlikely by chance as one of ``evidence`` standard errors, after allowing for the n
+    terms each is tried beside. All pairs are counted, one term's rows at a time, so the
+    time grows with the square of the terms in a row."""
+    row = np.repeat(np.arange(len(labels)), np.diff(bounds))
+    docs, ones = np.bincount(term, minlength=n), np.bincount(term, labels[row], n)
+    share, least = ones / np.maximum(docs, 1), np.log(max(n, 1)) + evidence ** 2 / 2
+    most = np.maximum(-gain(ones, share), -gain(docs - ones, 1 - share))     # that any split of the term's rows can show
+    rows, ends = row[np.argsort(term, kind="stable")], np.concatenate([[0], np.cumsum(docs)])
+    parts, telling = [term[a:b] for a, b in zip(bounds, bounds[1:])], np.zeros(n, bool)
+    for k in np.flatnonzero(most >= least):
+        held, p = rows[ends[k]:ends[k + 1]], share[k]
+        one, zero = (np.bincount(np.concatenate([parts[i] for i in held[labels[held] == y]]), minlength=n) for y in (1, 0))
+        both = one + zero
+        at = np.flatnonzero(((one - p * both) ** 2 >= least * p * (1 - p) * both) & (both > 0) & ~telling)
+        one, zero, both = one[at], zero[at], both[at]
+        telling[at] = gain(one, one / both / p) + gain(zero, zero / both / (1 - p)) >= least
+    return telling
+
+
 def fit(terms: list[np.ndarray], labels: np.ndarray, min_docs: int = 8, evidence: float = 3, factors: int = 4,
-        epochs: int = 7, least_steps: int = 550, rate: float = 0.1, decay: float = 1e-3, weight: float = 3,
+        epochs: int = 7, least_steps: int = 2000, rate: float = 0.1, decay: float = 1e-3, weight: float = 3,
         batch: int = 128, seed: int = 0) -> FactorizationMachine:
     """Fit by adaptive gradient steps on the log loss. ``terms``: the distinct term hashes of each row.
 
     Rows of label 1, the rarer ones, count ``weight`` times. Left out are terms in fewer
-    than ``min_docs`` rows, and those whose share of label 1 is within ``evidence`` standard
-    errors of that of all rows, as most are by chance. Few rows are gone through more
-    often, for ``least_steps`` steps at least. Without rows of both labels the machine
+    than ``min_docs`` rows, and those that tell nothing, alone or beside any other term:
+    their share of label 1 is within ``evidence`` standard errors of that of all rows, and
+    likewise among the rows of each other term. Few rows are gone through more often, for ``least_steps`` steps at least. Without rows of both labels the machine
     gives the share of label 1 to every text (0.5 without rows)."""
     rng = np.random.default_rng(seed)
     sizes = np.array([len(t) for t in terms], np.int64)
@@ -101,12 +129,17 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, min_docs: int = 8, evidence
     surprise = np.abs(np.bincount(term, np.repeat(labels, sizes), len(hashes)) - share * docs) / np.sqrt(
         share * (1 - share) * docs)
     order = np.argsort(-docs, kind="stable")
-    order = order[(docs[order] >= min_docs) & (surprise[order] >= evidence)]
-    place = np.full(len(hashes), -1)
-    place[order] = np.arange(len(order))
-    term, row = place[term], np.repeat(np.arange(len(terms)), sizes)
-    row, term = row[term >= 0], term[term >= 0]
-    bounds = np.searchsorted(row, np.arange(len(terms) + 1))
+    order, row = order[docs[order] >= min_docs], np.repeat(np.arange(len(terms)), sizes)
+
+    def only(kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``kept`` of the terms of all rows, and where each row begins."""
+        place = np.full(len(hashes), -1)
+        place[kept] = np.arange(len(kept))
+        found = place[term]
+        return found[found >= 0], np.searchsorted(row[found >= 0], np.arange(len(terms) + 1))
+
+    order = order[(surprise[order] >= evidence) | telling_beside_others(*only(order), labels, len(order), evidence)]
+    term, bounds = only(order)
     model = FactorizationMachine(float(np.log(share / (1 - share))), hashes[order], np.zeros(len(order)),
                                  rng.normal(0, 0.01, (len(order), factors)))
     if len(set(labels.tolist())) < 2:

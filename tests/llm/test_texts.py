@@ -142,6 +142,23 @@ def test_factorization_machine_learns_a_pair_that_single_terms_do_not_show():
     assert ((margins > 0) == labels[1500:]).mean() > 0.95
 
 
+@pytest.mark.parametrize("kind", ["either but not both", "only beside the other"])
+def test_pairs_are_learned_with_the_usual_settings(kind):
+    rng = np.random.default_rng(3)
+    pair, filler = np.array([1 << 20, 2 << 20], np.uint32), np.arange(3, 1000, dtype=np.uint32) << np.uint32(20)
+    either = kind == "either but not both"
+    has = rng.random((2000 if either else 10_000, 2)) < (0.5 if either else (0.01, 0.3))
+    terms = [np.concatenate([rng.choice(filler, 40, replace=False), pair[x]]) for x in has]
+    labels = has[:, 0] ^ has[:, 1] if either else has.all(1) | (rng.random(len(has)) < 0.1)
+    model = toxicity.fit(terms, labels.astype(float))
+    assert set(pair) <= set(model.hashes)
+    cases = np.array([(a, b) for a in (False, True) for b in (False, True)] * 100)
+    new = [np.concatenate([rng.choice(filler, 40, replace=False), pair[x]]) for x in cases]
+    margins, _ = model.margins(*model.known(np.concatenate(new), np.repeat(np.arange(400), [len(t) for t in new])), 400)
+    right = cases[:, 0] ^ cases[:, 1] if either else cases.all(1)
+    assert ((margins > 0) == right).mean() > 0.95
+
+
 def test_toxicity_and_quality_on_held_out_rows(make, spark, rng):
     rows = [(k, sentence(rng, 60) + " dolt" * (k % 2) + " " + sentence(rng, 20)) for k in range(400)]
     labels = spark.createDataFrame([(k, k % 2) for k in range(300)] + [(999, 1), (None, 1)], "doc_id long, toxic int")
