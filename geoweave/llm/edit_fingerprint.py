@@ -24,12 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoweave.llm.components import components
+from geoweave.llm.near_duplicates import least_connected, spread
 from geoweave.llm.text import mix, pieces
+from geoweave.session import materialize
 
 PERIOD = 1 << 14                    # steps after which the shared random bits repeat
 CLASSES = 64                        # characters are hashed to so many columns of random bits
 BITS = 128                          # sampled in each block of steps
 CONTEXT = 4                         # characters, from the walk's place on, that a sampled bit depends on
+TILE = 2000                         # fingerprints of a band in one part; with PAIRS it only bounds memory
+PAIRS = 1 << 18                     # compared at once
 
 
 class Walk(dict):
@@ -191,29 +195,80 @@ def fingerprint_with_edit(docs: DataFrame, key: str = "doc_id", text: str = "tex
     return in_order(docs, key, text).mapInArrow(run, schema)
 
 
+def alike_pairs(marks: list[bytes], left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of fingerprints, given as bytes, reach the threshold of ``likeness``."""
+    steps = np.array([int.from_bytes(m[:5], "big") for m in marks], np.int64)
+    width = max(map(len, marks)) - 5
+    bits = np.frombuffer(b"".join(m[5:].ljust(width, b"\0") for m in marks), np.uint64).reshape(len(marks), -1, 2)
+    first_bits = np.packbits(np.tri(BITS + 1, BITS, -1, np.uint8), 1).view(np.uint64)       # masks of the first 0 to BITS bits
+    good = np.zeros(len(left), bool)
+    for start in range(0, len(left), PAIRS):
+        a, b = left[start:start + PAIRS], right[start:start + PAIRS]
+        both, alike = np.minimum(steps[a], steps[b]), np.zeros(len(a))
+        for k in range(bits.shape[1]):
+            first, live = BITS << (k - 1) if k else 0, np.searchsorted(samples(k), both)
+            differ = np.bitwise_count((bits[a, k] ^ bits[b, k]) & first_bits[live]).sum(1, dtype=np.int64)
+            alike += np.where(live > 0, (np.minimum(both, BITS << k) - first) * (1 - 2 * differ / np.maximum(live, 1)), 0)
+        good[start:start + PAIRS] = alike >= threshold * np.maximum(steps[a], steps[b]) - 1e-6
+    return good
+
+
 def link_edited_copies(marks: DataFrame, key: str = "doc_id", mark: str = "fingerprint", threshold: float = 0.8,
                        band_bits: int = 16) -> DataFrame:
-    """Class of near copies of each document, from its fingerprint: the least key it is linked to.
+    """Add ``class_id``, the least key among all near copies a document is connected to, by its fingerprint.
 
-    Bands are stretches of sampled bits of a walk's two last full blocks. Within a
-    band that several fingerprints share, each is compared with the one of the least
-    key, and linked if their likeness reaches the threshold; links then form classes.
-    Comparisons grow with the documents, not with their pairs. Rows without key are left out."""
+    Bands are stretches of sampled bits of a walk's two last full blocks. All different
+    fingerprints that share a band are compared, those of a large band in tiles, and
+    linked if their likeness reaches the threshold; links then form classes. Pairs never
+    become rows. Rows without key have the class of an equal fingerprint, if any."""
 
     @F.udf("array<string>")
     def bands(value: str) -> list[str]:
         full = max(1, int(int(value[:10], 16) // BITS).bit_length())
         width = band_bits // 4
         return [f"{block}:{k}:{value[10 + block * 32 + k:][:width]}" for block in range(max(0, full - 2), full)
-                for k in range(0, 32, width)] if len(value) > 10 else [value]
-
-    like = F.udf(likeness, "double")
-    rows = marks.filter(F.col(key).isNotNull()).groupBy(F.col(mark).alias("mark")).agg(F.min(key).alias("id"))
-    held = rows.select("id", "mark", F.explode(bands("mark")).alias("band"))
-    least = held.groupBy("band").agg(F.min(F.struct("id", "mark")).alias("least"))
-    pairs = held.join(least, "band").filter("id > least.id").select(
-        "id", "mark", F.col("least.id").alias("other"), F.col("least.mark").alias("other_mark")).distinct()
-    linked = components(pairs.filter(like("mark", "other_mark") >= threshold).select(
-        F.col("id").alias("a"), F.col("other").alias("b")))
-    named = rows.join(linked, rows.id == linked.node, "left").select("mark", F.coalesce("component", "id").alias("class_id"))
-    return marks.filter(F.col(key).isNotNull()).join(named, F.col(mark) == F.col("mark")).select(key, "class_id")
+                for k in range(0, 32, width)] if len(value) > 10 else []
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        tile = np.stack([rows[c].to_numpy() for c in ("band", "i", "j")], 1)
+        part, id_ = rows["part"].to_numpy(), rows["id"].to_numpy()
+        starts = np.flatnonzero(np.append(True, (tile[1:] != tile[:-1]).any(1)))
+        sizes = np.diff(np.append(starts, len(id_)))
+        after = np.repeat(starts + sizes, sizes) - np.arange(len(id_)) - 1
+        left, right = np.repeat(np.arange(len(id_)), after), spread(np.arange(len(id_)) + 1, after)
+        apart = (tile[left, 1] == tile[left, 2]) | (part[left] != part[right])
+        left, right = left[apart], right[apart]
+        good = alike_pairs(rows["bits"].to_pylist(), left, right, threshold)
+        label = least_connected(left[good], right[good], len(id_))
+        linked = np.flatnonzero(label != np.arange(len(id_)))
+        return pa.RecordBatch.from_arrays([pa.array(id_[linked]), pa.array(id_[label[linked]])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None                                         # the open tile at the end
+        for batch in batches:
+            for start in range(0, batch.num_rows, TILE):
+                rows = pa.Table.from_batches([batch.slice(start, TILE)])
+                rows = pa.concat_tables([held, rows]) if held else rows
+                tile = np.stack([rows[c].to_numpy() for c in ("band", "i", "j")], 1)
+                last = int(np.append(0, np.flatnonzero((tile[1:] != tile[:-1]).any(1)) + 1)[-1])
+                if last:
+                    yield compare(rows.slice(0, last))
+                held = rows.slice(last)
+        if held:
+            yield compare(held)
+
+    rows = marks.groupBy(F.col(mark).alias("mark")).agg(F.min(key).cast("long").alias("id")).filter("id is not null")
+    rows = materialize(rows.select("id", F.unhex("mark").alias("bits"),
+                                   F.transform(bands("mark"), lambda b: F.xxhash64(b)).alias("bands")), "marks")
+    large = (rows.select(F.explode("bands").alias("band")).groupBy("band").count().filter(F.col("count") > TILE)
+             .select("band", F.ceil(F.col("count") / TILE).cast("int").alias("parts")))
+    tiles = rows.select("id", "bits", F.explode("bands").alias("band")).join(F.broadcast(large), "band", "left")
+    tiles = tiles.withColumn("parts", F.coalesce("parts", F.lit(1)))
+    tiles = tiles.withColumn("part", F.pmod(F.xxhash64("bits"), "parts").cast("int"))
+    tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = tiles.select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "id", "bits")
+    tiles = tiles.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j", "id")
+    linked = components(tiles.mapInArrow(run, "a long, b long"))
+    named = rows.join(linked, rows.id == linked.node, "left").select(
+        F.lower(F.hex("bits")).alias("_mark"), F.coalesce("component", "id").alias("class_id"))
+    return marks.join(named, F.col(mark) == F.col("_mark"), "left").drop("_mark")

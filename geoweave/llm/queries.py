@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geoweave.llm import (bpe, decontaminate, edit_fingerprint, language, near_duplicates, quality, secrets, toxicity,
                           url_filter, warc)
-from geoweave.session import run_dir
+from geoweave.session import materialize, run_dir
 
 #: Rules for hosts and their subdomains: host, beginning of the path, verdict.
 SITE_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -108,8 +108,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edit-aware fingerprints of each document and of a half-replaced form of it, with their likeness."""
-    return edit_fingerprint.fingerprint_with_edit(read(spark, data_dir, "documents"))
+    """Edit-aware fingerprints of each document and of a half-replaced form of it, with their likeness, and its class of near copies."""
+    marks = edit_fingerprint.fingerprint_with_edit(read(spark, data_dir, "documents"))
+    return edit_fingerprint.link_edited_copies(materialize(marks, "fingerprints"))
 
 
 def flagged_sites(pages: DataFrame) -> DataFrame:

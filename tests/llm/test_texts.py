@@ -114,6 +114,25 @@ def test_near_copies_are_linked_by_their_fingerprints(make, rng):
     assert found == {k: k if k < 100 else (3 if k == 200 else k - 100) for k, _ in rows}
 
 
+@pytest.mark.parametrize("tile", [2000, 3])
+def test_near_copies_are_linked_when_each_band_has_an_unrelated_text_of_lesser_key(spark, rng, monkeypatch, tile):
+    monkeypatch.setattr(edit_fingerprint, "TILE", tile)
+    digits = lambda n: "".join(rng.choices("0123456789abcdef", k=n))
+    head, body = f"{4096:010x}", digits(192)
+    others = [digits(at) + body[at:at + 4] + digits(188 - at) for at in range(128, 192, 4) for _ in range(2)]
+    near = digits(4) + body[4:]
+    rows = [*enumerate(head + m for m in others), (100, head + body), (101, head + near), (None, head + near), (None, head + digits(192))]
+    got = edit_fingerprint.link_edited_copies(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()
+    assert sorted((r.doc_id, r.class_id) for r in got if r.doc_id is not None) == [
+        *((k, k) for k in range(len(others))), (100, 100), (101, 100)]
+    assert {r.class_id for r in got if r.doc_id is None} == {100, None}
+    marks = [m for _, m in rows] + [f"{n:010x}" + digits(32 * edit_fingerprint.blocks_for(n)) for n in (1, 130, 3000, 4000)]
+    left, right = np.triu_indices(len(marks), 1)
+    for threshold in (0.02, 0.5):
+        assert edit_fingerprint.alike_pairs([bytes.fromhex(m) for m in marks], left, right, threshold).tolist() == [
+            edit_fingerprint.likeness(marks[a], marks[b]) >= threshold for a, b in zip(left, right)]
+
+
 def test_languages_are_told_apart_on_held_out_texts(make, spark, rng):
     letters = {"aa": "abcde", "bb": "fghij", "cc": "klméñ"}
 
