@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm import (bpe, decontaminate, edit_fingerprint, language, near_duplicates, quality, secrets, toxicity,
-                          url_filter, warc)
+from geoweave.llm import (bpe, decontaminate, edit_fingerprint, language, licenses, near_duplicates, quality, secrets,
+                          toxicity, url_filter, warc)
 from geoweave.session import materialize, run_dir
 
 #: Rules for hosts and their subdomains: host, beginning of the path, verdict.
@@ -139,3 +139,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"), "payload_bytes",
                           F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"), "record_type",
                           F.regexp_extract("refers_to", page, 1).try_cast("long").alias("refers_to"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License labels of each document: those named by a phrase, and those of all phrases and notices."""
+    found = licenses.find_licenses(read(spark, data_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("licenses", lambda e: e.phrase)
+
+    def labels(entries: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(entries, lambda e: e.label))), ",")
+
+    starts = F.transform(phrases, lambda e: e.start)
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"), F.coalesce(F.array_max("licenses.share"), F.lit(0.0)).alias("score"))

@@ -13,6 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 PIECE_BYTES = 1 << 20
 
@@ -51,6 +53,12 @@ def _powers(n: int) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+def kept_fields(df: DataFrame, *replaced: str) -> list[T.StructField]:
+    """Columns of ``df`` other than the replaced ones; like Spark, this takes no account of case."""
+    names = {name.lower() for name in replaced}
+    return [f for f in df.schema.fields if f.name.lower() not in names]
+
+
 def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Zero-copy slices of a batch with about ``limit`` bytes of text each (one row at least),
     which bounds the size of temporary arrays whatever the batch size is."""
