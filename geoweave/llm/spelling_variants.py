@@ -4,7 +4,8 @@ Two words are near if one inserted, deleted or replaced character turns one into
 the other. They are found without comparing all words: the longer word gives two
 disjoint chunks, its halves, and one edit leaves one of them whole. The other
 word gives the grams that such a chunk can have become, at most one place further
-left. Words meet where chunk and gram are equal, and an edit distance verifies them.
+left. An edit leaves half of the damaged chunk whole too, so words meet only where both
+the chunk and that half are equal; an edit distance verifies them.
 """
 
 from __future__ import annotations
@@ -28,24 +29,30 @@ def word_counts(docs: DataFrame, text: str = "text", least_length: int = 7, leas
     return found.groupBy(lower.alias("word")).agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 
 
-def half(length: Column) -> Column:
-    return F.floor(length / 2).cast("int")
+def damaged_forms(word: str, size: Column) -> Column:
+    """What stays of a word of ``size`` characters if one edit hits its first, second, third or last quarter.
+
+    The quarters are the halves of both chunks. ``word`` is the longer word itself or
+    the other one, whose end has moved left if it is one character shorter."""
+    middle = F.floor(size / 2).cast("int")
+    cuts = [F.lit(0), F.floor(middle / 2).cast("int"), middle, F.floor((middle + size) / 2).cast("int"), size]
+    return F.array(*[F.struct(F.lit(k).alias("quarter"), end.alias("upto"),
+                              F.concat_ws(" ", F.left(word, start), F.right(word, size - end)).alias("rest"))
+                     for k, (start, end) in enumerate(zip(cuts, cuts[1:]))])
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
     """All pairs of ``words`` (word, n) at edit distance one, each once: word, n, other, other_n."""
     size = F.length("word")
-    chunks = words.select(
-        F.col("word").alias("other"), F.col("n").alias("other_n"), size.alias("size"),
-        F.posexplode(F.array(F.left("word", half(size)), F.right("word", size - half(size)))).alias("side", "chunk"))
-    grams = words.select("word", "n", F.explode(F.array(size, size + 1)).alias("size"))
-    size = F.col("size")
-    grams = grams.select("word", "n", "size", F.posexplode(F.array(
-        F.left("word", half(size)), F.right("word", size - half(size)))).alias("side", "chunk"))
-    # Words of one length meet twice, and some pairs share both chunks: each pair is kept once.
+    chunks = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), size.alias("size"),
+                          F.inline(damaged_forms("word", size))).drop("upto")
+    grams = (words.select("word", "n", F.explode(F.array(size, size + 1)).alias("size"))
+             .select("word", "n", "size", F.inline(damaged_forms("word", F.col("size")))))
+    # Words of one length meet twice. A letter missing from a run of equal ones may be
+    # missing from two quarters; the last of them counts.
     once = (((F.length("word") < F.length("other")) | (F.col("word") < F.col("other")))
-            & ((F.col("side") == 0) | (F.left("word", half(size)) != F.left("other", half(size)))))
-    return (grams.join(chunks, ["size", "side", "chunk"]).filter(once)
+            & (F.left("word", F.col("upto")) != F.left("other", F.col("upto"))))
+    return (grams.join(chunks, ["size", "quarter", "rest"]).filter(once)
             .filter(F.levenshtein("word", "other", 1) == 1).select("word", "n", "other", "other_n"))
 
 
