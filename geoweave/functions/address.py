@@ -34,6 +34,13 @@ BASE_NAME_SUFFIXES = [
     "STREET", "AVENUE", "ROAD", "DRIVE", "LANE", "BOULEVARD", "COURT", "PLACE",
 ]
 
+# Names of the ordinals below 20, in order, and of the tens.
+ORDINAL_NAMES = [
+    "FIRST", "SECOND", "THIRD", "FOURTH", "FIFTH", "SIXTH", "SEVENTH", "EIGHTH", "NINTH", "TENTH", "ELEVENTH",
+    "TWELFTH", "THIRTEENTH", "FOURTEENTH", "FIFTEENTH", "SIXTEENTH", "SEVENTEENTH", "EIGHTEENTH", "NINETEENTH",
+]
+TENS_NAMES = ["TWENTY", "THIRTY", "FORTY", "FIFTY", "SIXTY", "SEVENTY", "EIGHTY", "NINETY"]
+
 # Two-letter postal codes of the US states, DC and territories.
 STATE_CODES = [
     "AL", "AK", "AZ", "AR", "CA", "CO", "CT", "DE", "FL", "GA", "HI", "ID", "IL", "IN", "IA", "KS", "KY",
@@ -175,6 +182,21 @@ def standardize_street(c: Column | str) -> Column:
     return empty_to_null(let(joined, po_box))
 
 
+def number_ordinals(std: Column) -> Column:
+    """Spelled-out ordinals from FIRST to NINETY-NINTH as digits, wherever they stand as whole words.
+
+    Tens and units may be joined by a hyphen or a space (TWENTY-FIRST or TWENTY FIRST to 21ST)."""
+    tens, units = "|".join(TENS_NAMES), "|".join(ORDINAL_NAMES[:9])
+    names = {name: k for k, name in enumerate(ORDINAL_NAMES, 1)}
+    names |= {f"{name[:-1]}IETH": 10 * k for k, name in enumerate(TENS_NAMES, 2)}
+    names |= {f"{ten}-{unit}": 10 * k + n for k, ten in enumerate(TENS_NAMES, 2)
+              for n, unit in enumerate(ORDINAL_NAMES[:9], 1)}
+    numbers = _word_map([(name, f"{n}TH") for name, n in names.items()])
+    joined = F.regexp_replace(std, rf"(?<![^ ])({tens}) (?=({units})(?![^ ]))", "$1-")
+    words = F.transform(F.split(joined, " "), lambda w: _fix_ordinal(F.coalesce(F.element_at(numbers, w), w)))
+    return F.array_join(words, " ")
+
+
 def house_number(std: Column) -> Column:
     """Leading run of digits followed by a space, as an int (null when absent)."""
     return F.when(std.rlike("^[0-9]+ ."),

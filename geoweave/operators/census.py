@@ -150,3 +150,26 @@ def scan_boundaries(polygons: DataFrame, layer: str = "tract", state: str = "06"
     if county is not None:
         cond = cond & (F.col("county") == county)
     return polygons.filter(cond)
+
+
+def estimates_on_other_areas(points: DataFrame, areas: DataFrame, demo: DataFrame, old: str = "tract_2000",
+                             new: str = "tract_2010") -> DataFrame:
+    """Carry population counts of ``new`` areas over to the borders of ``old`` ones.
+
+    Each new area's counts are spread evenly over all points in it, and summed over the
+    points of each old area. Points are counted per pair of areas first, so nothing but
+    these counts is joined. ``areas`` lists the old areas' ``geoid``; those without points get 0 points and nulls."""
+    pairs = points.groupBy(old, new).agg(F.count("*").alias("n"))
+    spread = pairs.filter(F.col(new).isNotNull()).groupBy(new).agg(F.sum("n").alias("of"))
+    values = demo.select(F.col("geoid").alias(new), F.col(POPULATION).alias("totpop"), F.col(UNDER_18).alias("under18"))
+    carried = pairs.join(spread, new, "left").join(values, new, "left")
+    part = F.col("n") / F.col("of")
+    sums = carried.filter(F.col(old).isNotNull()).groupBy(F.col(old).alias("geoid")).agg(
+        F.sum("n").alias("points"), F.sum(F.col("totpop") * part).alias("totpop"),
+        F.sum(F.col("under18") * part).alias("under18"),
+        F.sum(F.when(F.col("totpop").isNull(), F.col("n")).otherwise(0)).alias("points_without_data"))
+    none = F.lit(0).cast("long")
+    return (areas.select("geoid").filter("geoid is not null").distinct().join(sums, "geoid", "left")
+            .select("geoid", F.coalesce("points", none).alias("points"), "totpop", "under18",
+                    share("under18", "totpop").alias("pct_under18"),
+                    F.coalesce("points_without_data", none).alias("points_without_data")))

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoweave.functions import address as A
@@ -193,8 +193,7 @@ def fuzzy_street_names(keys: DataFrame, segments: DataFrame, max_edits: int = 2,
     could reach, so only plausible pairs are compared.
     """
     known = segments.select(F.col("street_name").alias("_s"), F.col("zip").alias("_z")).distinct()
-    rows = (keys.filter(F.col("house").isNotNull() & F.col("zip5").isNotNull()
-                        & F.col("street_name").isNotNull())
+    rows = (keys.filter(F.col("street_std").rlike("^[0-9]+ .") & F.col("zip5").isNotNull())
                 .select("street_name", "zip5").distinct())
     rows = rows.join(known, (rows.street_name == known._s) & (rows.zip5 == known._z), "left_anti")
     digits = F.regexp_replace(F.col("street_name"), "[^0-9]", "")
@@ -217,12 +216,15 @@ def fuzzy_street_names(keys: DataFrame, segments: DataFrame, max_edits: int = 2,
 
 
 def geocode_fuzzy(requests: DataFrame, segments: DataFrame) -> DataFrame:
+    """The reference street that each unknown street name means, with its score, or nulls.
+
+    ``requests`` holds each request once, with its ``source``. A row is a request with a
+    house number and ZIP whose street no segment in that ZIP carries."""
     keys = materialize(distinct_keys(requests), "geocode_keys")
-    fixes = fuzzy_street_names(keys, segments)
-    fixed = (keys.filter(F.col("house").isNotNull())
-                 .join(fixes, ["street_name", "zip5"], "inner"))
-    return (keyed_requests(requests).select("request_id", "gkey").join(fixed, "gkey")
-                                    .select("request_id", "street_name", "matched_name", "score"))
+    fixed = (keys.filter(F.col("street_std").rlike("^[0-9]+ ."))
+                 .join(fuzzy_street_names(keys, segments), ["street_name", "zip5"]))
+    return (requests.select("source", "request_id", address_key(*RAW_FIELDS).alias("gkey")).join(fixed, "gkey")
+                    .select("source", "request_id", "street_name", "matched_name", "score"))
 
 
 # ---------------------------------------------------------------- crossings
@@ -325,6 +327,34 @@ def geocode_place(requests: DataFrame, places: DataFrame) -> DataFrame:
                     _status(n).alias("status"))
 
 
+def geocode_landmark(lookups: DataFrame, places: DataFrame) -> DataFrame:
+    """Landmarks, counties, cities and states typed instead of an address, located by name.
+
+    Of the places with the name, those that agree on ZIP are kept, then those that
+    agree on city, then on state; a step is skipped if the lookup lacks the value or no
+    place agrees. This is the same as ranking places by what agrees, in that order, so
+    they are counted by rank before anything is gathered, and each distinct lookup is
+    located once. Of several places left the smallest ref_id wins, with status 'T'."""
+    def clean(name: str) -> Column:
+        return A.state2(A.collapse("state")) if name == "state" else A.norm_text(name)
+
+    street = A.norm_text("street")
+    rows = lookups.select("lookup_id", street.alias("street"), F.substring(clean("zip"), 1, 5).alias("zip"),
+                          clean("city").alias("city"), clean("state").alias("state"))
+    rows = rows.filter("street is not null and not street rlike '^[0-9]'").withColumn(
+        "typed", address_key("street", "zip", "city", "state"))
+    known = places.filter("kind != 'zip'").select(
+        A.norm_text("name").alias("street"), F.struct("ref_id", "kind", "name", "lon", "lat").alias("place"),
+        F.substring(clean("zip"), 1, 5).alias("p_zip"), clean("city").alias("p_city"), clean("state").alias("p_state"))
+    agrees = F.struct(*[F.coalesce(F.col(c) == F.col(f"p_{c}"), F.lit(False)).alias(c) for c in ("zip", "city", "state")])
+    found = (rows.drop("lookup_id").dropDuplicates(["typed"]).join(known, "street")
+             .groupBy("typed", agrees.alias("agrees")).agg(F.min("place").alias("place"), F.count("*").alias("matches"))
+             .groupBy("typed").agg(F.max_by(F.struct("place", "matches"), "agrees").alias("best")))
+    matches = F.coalesce(F.col("best.matches"), F.lit(0))
+    return rows.select("lookup_id", "typed").join(found, "typed", "left").select(
+        "lookup_id", "best.place.*", matches.alias("matches"), _status(matches).alias("status"))
+
+
 # ---------------------------------------------------------------- street centres
 
 def street_centres(segments: DataFrame) -> DataFrame:

@@ -21,6 +21,15 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def typed_requests(requests: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Distinct requests and the lookups typed into a search form, with their ``source``; lookups have no account."""
+    fields = ["street", "city", "state", "zip"]
+    asked = distinct_requests(requests).select(F.lit("request").alias("source"), "request_id", "account", *fields)
+    typed = lookups.select(F.lit("lookup").alias("source"), F.col("lookup_id").alias("request_id"),
+                           F.lit(None).cast("string").alias("account"), *fields)
+    return asked.unionByName(typed)
+
+
 def with_geocode_keys(df: DataFrame, street: str = "street", city: str = "city",
                       state: str = "state", zip_: str = "zip") -> DataFrame:
     """Add the join keys every geocoder uses.
@@ -109,6 +118,27 @@ def request_address_keys(requests: DataFrame) -> DataFrame:
     return keyed.filter(F.col("street_key").isNotNull())
 
 
+def listed_addresses(requests: DataFrame) -> DataFrame:
+    """Add the address of each request as a geocoder's list has it, and the parts it lacks.
+
+    Besides the standard form, ordinals are written in digits, EXPRESSWAY is
+    abbreviated and a crossing becomes ``street_a & street_b``. ``missing`` is
+    empty when the street has a digit or is a crossing, and there is a ZIP or
+    both city and state."""
+    numbered = A.number_ordinals(A.standardize_street(F.col("street")))
+    out = requests.select("source", "request_id", F.regexp_replace(numbered, "(^| )EXPRESSWAY$", "$1EXPY").alias("_line"),
+                          A.norm_text("city").alias("city"), A.state2(F.col("state")).alias("state"),
+                          A.zip5(F.col("zip")).alias("zip"))
+    crossing, a, b = A.crossing_parts(F.col("_line"))
+    out = out.withColumn("_crossing", crossing).withColumn(
+        "street", F.when(F.col("_crossing"), F.concat_ws(" & ", a, b)).otherwise(F.col("_line")))
+    found = F.coalesce(F.col("_crossing") | F.col("_line").rlike("[0-9]"), F.lit(False))
+    placed = F.col("zip").isNotNull() | (F.col("city").isNotNull() & F.col("state").isNotNull())
+    missing = F.array_compact(F.array(F.when(~found, F.lit("street")), *[
+        F.when(~placed & F.col(c).isNull(), F.lit(c)) for c in ("city", "state", "zip")]))
+    return out.select("source", "request_id", "street", "city", "state", "zip", missing.alias("missing"))
+
+
 def split_address_lines(lines: DataFrame, places: DataFrame, id_col: str = "id",
                         line_col: str = "line") -> DataFrame:
     """Turn one-line addresses into house, street, city, state and ZIP keys.

@@ -50,6 +50,17 @@ def flatten_census(responses: DataFrame) -> DataFrame:
     return r.select("response_id", "request_id", *[v.alias(k) for k, v in f.items()])
 
 
+def latest_census_matches(responses: DataFrame) -> DataFrame:
+    """The area codes of each request's latest successful census reply with a match."""
+    v = F.col("_v")
+    r = (of_provider(responses, "census").filter("http_status = 200")
+         .select("response_id", "request_id", "fetched_at", R.parse("body").alias("_v")))
+    f = R.census_fields(v)
+    matched = r.select("response_id", "request_id", "fetched_at", f["matches"].alias("matches"),
+                       f["tract_geoid"].alias("tract_geoid"), f["block_geoid"].alias("block_geoid"))
+    return latest_per(matched.filter("matches > 0"), ["request_id"])
+
+
 def flatten_fcc(responses: DataFrame) -> DataFrame:
     r = of_provider(responses, "fcc").select("response_id", "request_id", R.parse("body").alias("_v"))
     f = R.fcc_fields(F.col("_v"))
@@ -143,7 +154,7 @@ def conform_columns(responses: DataFrame) -> DataFrame:
 def compare_geocoders(responses: DataFrame, a: str = "esri", b: str = "google") -> DataFrame:
     """Great-circle distance between two providers' latest successful points per request."""
     ok = responses.filter(F.col("http_status") == 200)
-    std = standard_geocodes(ok.filter(F.col("provider").isin(a, b)))
+    std = standard_geocodes(ok.filter(F.col("provider").isin(a, b))).drop("body", "matched_address", "geoid")
     latest = latest_per(std, ["request_id", "provider"])
     pa = latest.filter((F.col("provider") == a) & F.col("lon").isNotNull() & F.col("lat").isNotNull()) \
                .select("request_id", F.col("lon").alias(f"{a}_lon"), F.col("lat").alias(f"{a}_lat"))

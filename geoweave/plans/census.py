@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import codes
-from geoweave.operators import census, classify, providers, spatial
+from geoweave.operators import census, classify, hotspots, providers, spatial
 from geoweave.plans.spatial import TRACT_AND_BLOCK_OF_POINTS_SQL
 from geoweave.sources.tables import Tables
 
@@ -114,11 +114,8 @@ def classify_natural_breaks(spark: SparkSession, data_dir: str, classes: int = 9
 def sites_per_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submitted sites per tract from stored census matches, with population and density."""
     t = Tables(spark, data_dir)
-    c = providers.flatten_census(t.provider_responses.filter(F.col("http_status") == 200))
-    c = c.join(t.provider_responses.select("response_id", "fetched_at"), "response_id")
-    latest = providers.latest_per(c.filter(F.col("matches") > 0), ["request_id"])
-    sites = (latest.filter(F.col("tract_geoid").isNotNull()).groupBy("tract_geoid")
-                   .agg(F.count_distinct("request_id").alias("sites")))
+    sites = (providers.latest_census_matches(t.provider_responses).filter(F.col("tract_geoid").isNotNull())
+             .groupBy("tract_geoid").agg(F.count("*").alias("sites")))
     wide = census.pivot_estimates(t.survey_estimates).select(
         F.col("geoid").alias("tract_geoid"), F.col(census.POPULATION).alias("totpop"))
     j = sites.join(wide, "tract_geoid", "left")
@@ -126,6 +123,25 @@ def sites_per_tract(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  1000 * F.col("sites") / F.col("totpop")))
 
 
+def site_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Census blocks where submitted sites cluster: they and their neighbours hold unusually many or few."""
+    t = Tables(spark, data_dir)
+    blocks = t.area_polygons.filter("layer = 'block' and vintage = 2010 and geoid is not null").select("geoid", "rings")
+    counts = (providers.latest_census_matches(t.provider_responses).groupBy(F.col("block_geoid").alias("geoid"))
+              .agg(F.count("*").alias("sites")))
+    areas = blocks.select("geoid").distinct().join(counts, "geoid", "left").select(
+        "geoid", F.coalesce("sites", F.lit(0)).alias("sites"))
+    return hotspots.hotspots(areas, hotspots.neighbouring_areas(blocks), "sites")
+
+
+def estimates_on_2000_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2016 population on the tract borders of 2000, so that censuses can be compared."""
+    t = Tables(spark, data_dir)
+    points = spatial.assign_vintages(t.address_points.select("ref_id", "lon", "lat"), t.area_polygons)
+    old = t.area_polygons.filter("layer = 'tract' and vintage = 2000")
+    return census.estimates_on_other_areas(points, old, census.demographics(t.survey_estimates))
+
+
 def map_layer_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Map-ready GeoJSON lines: 2010 tracts coloured by quintile of their share under 18, and
     address points coloured by the class of their tract, each with a popup label.

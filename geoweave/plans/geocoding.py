@@ -28,9 +28,15 @@ def geocode_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reference street meant by a misspelled street name, with a 0-100 score."""
+    """Reference street meant by a misspelled street name in a request or lookup, with a 0-100 score."""
     t = Tables(spark, data_dir)
-    return geocode.geocode_fuzzy(t.geocode_requests, t.street_segments)
+    return geocode.geocode_fuzzy(prepare.typed_requests(t.geocode_requests, t.address_lookups), t.street_segments)
+
+
+def geocode_landmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landmarks, counties, cities and states typed into the search form, located by name."""
+    t = Tables(spark, data_dir)
+    return geocode.geocode_landmark(t.address_lookups, t.places)
 
 
 def geocode_place(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import address as A
 from geoweave.operators import prepare, tables
-from geoweave.session import run_dir
+from geoweave.session import materialize, run_dir
 from geoweave.sources.tables import Tables
 
 
@@ -104,6 +104,20 @@ def ingest_address_uploads(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out_dir}/clean")
 
 
+def prepare_address_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete, standardized addresses of requests and lookups for a geocoder, each listed once.
+
+    Writes two tables: ``mapped`` gives the address of each complete request, so that
+    results can be joined back; ``rejected`` holds the others with the parts they lack."""
+    out_dir = out_dir or run_dir(spark, "address_file")
+    t = Tables(spark, data_dir)
+    listed = materialize(prepare.listed_addresses(prepare.typed_requests(t.geocode_requests, t.address_lookups)), "listed")
+    listed.filter(F.size("missing") > 0).write.parquet(f"{out_dir}/rejected")
+    listed.filter(F.size("missing") == 0).drop("missing").write.parquet(f"{out_dir}/mapped")
+    address = ["street", "city", "state", "zip"]
+    return spark.read.parquet(f"{out_dir}/mapped").groupBy(*address).agg(F.count("*").alias("requests"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Statements over the input tables registered as views under their own names.
 

@@ -74,6 +74,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("state", T.StringType()), T.StructField("zip", T.StringType()),
         T.StructField("corrected_at", T.TimestampType()), T.StructField("corrected_by", T.StringType()),
     ]),
+    "address_lookups": T.StructType([
+        T.StructField("lookup_id", T.LongType()), T.StructField("street", T.StringType()),
+        T.StructField("city", T.StringType()), T.StructField("state", T.StringType()),
+        T.StructField("zip", T.StringType()),
+    ]),
 }
 
 

@@ -11,8 +11,12 @@ from geoweave.plans import geocoding
 import reference_rules as R
 
 
-def _requests(folder):
-    r = pd.read_parquet(f"{folder}/geocode_requests.parquet").drop_duplicates("request_id")
+def _requests(folder, lookups=False):
+    r = pd.read_parquet(f"{folder}/geocode_requests.parquet").drop_duplicates("request_id").assign(source="request")
+    if lookups:
+        typed = pd.read_parquet(f"{folder}/address_lookups.parquet").rename(columns={"lookup_id": "request_id"})
+        r = pd.concat([r, typed.assign(source="lookup")], ignore_index=True)
+        r = r.astype(object).where(r.notna(), None)
     r["std"] = r.street.map(R.standard_street)
     hs = r["std"].map(R.split_house)
     r["house"] = pd.Series([h for h, _ in hs], index=r.index, dtype=object)
@@ -175,13 +179,13 @@ def test_intersection_brute_force(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_fuzzy_brute_force(spark, data_root, folder):
     sf001 = f"{data_root}/{folder}"
-    requests_pdf = _requests(sf001)
+    requests_pdf = _requests(sf001, lookups=True)
     segs = pd.read_parquet(f"{sf001}/street_segments.parquet")
     known = set(zip(segs.street_name, segs.zip))
     names = segs.groupby("zip").street_name.apply(lambda s: sorted(set(s))).to_dict()
     want = {}
     for row in requests_pdf.itertuples():
-        if row.house is None or row.zip5 is None or row.name is None or (row.name, row.zip5) in known:
+        if not re.match("[0-9]+ .", row.std or "") or row.zip5 is None or (row.name, row.zip5) in known:
             continue
         digits = re.sub(r"[^0-9]", "", row.name)
         best = None
@@ -194,8 +198,10 @@ def test_fuzzy_brute_force(spark, data_root, folder):
             score = 100 * (1 - d / max(len(row.name), len(cand)))
             if score >= 70 and (best is None or (-score, cand) < (-best[1], best[0])):
                 best = (cand, score)
-        want[row.request_id] = (row.name, best[0] if best else None, best[1] if best else None)
-    got = {x.request_id: (x.street_name, x.matched_name, x.score) for x in geocoding.geocode_fuzzy(spark, sf001).collect()}
+        want[row.source, row.request_id] = (row.name, best[0] if best else None, best[1] if best else None)
+    got = {(x.source, x.request_id): (x.street_name, x.matched_name, x.score)
+           for x in geocoding.geocode_fuzzy(spark, sf001).collect()}
+    assert sum(1 for w in want.values() if w[1]) > 10
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][:2] == want[k][:2]
@@ -205,7 +211,7 @@ def test_fuzzy_brute_force(spark, data_root, folder):
 
 SEGMENT_SCHEMA = ("tlid long, street_name string, city string, state string, zip string, l_from int, l_to int, "
                   "r_from int, r_to int, path array<struct<x:double,y:double>>")
-REQUEST_SCHEMA = "request_id long, street string, city string, state string, zip string"
+REQUEST_SCHEMA = "source string, request_id long, street string, city string, state string, zip string"
 
 
 def test_fuzzy_on_made_up_misspellings(spark):
@@ -217,11 +223,11 @@ def test_fuzzy_on_made_up_misspellings(spark):
         (3, "24TH AVE", "A", "CA", "90001", 1, 99, 2, 98, path),
         (4, "N NIMBUS LN", "B", "CA", "90002", 1, 99, 2, 98, path)], SEGMENT_SCHEMA)
     reqs = spark.createDataFrame([
-        (1, "10 N NIMBIS LN", "A", "CA", "90001"),
-        (2, "10 23RF AVE", "A", "CA", "90001"),
-        (3, "10 QQQQQ ST", "A", "CA", "90001"),
-        (4, "10 N NIMBUS LN", "A", "CA", "90001"),
-        (5, "10 N NIMBIS LN", "A", "CA", None)], REQUEST_SCHEMA)
+        ("request", 1, "10 N NIMBIS LN", "A", "CA", "90001"),
+        ("request", 2, "10 23RF AVE", "A", "CA", "90001"),
+        ("request", 3, "10 QQQQQ ST", "A", "CA", "90001"),
+        ("request", 4, "10 N NIMBUS LN", "A", "CA", "90001"),
+        ("request", 5, "10 N NIMBIS LN", "A", "CA", None)], REQUEST_SCHEMA)
     got = {r.request_id: (r.matched_name, r.score) for r in geocode.geocode_fuzzy(reqs, segs).collect()}
     assert got[1] == ("N NIMBUS LN", pytest.approx(100 * (1 - 1 / 11)))
     assert got[2][0] == "23RD AVE"
