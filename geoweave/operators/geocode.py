@@ -9,19 +9,18 @@ standard form is computed, and every matcher works, once per distinct address
 however often it is requested.
 Matchers are equi-joins whose keys include the street name and the ZIP (or city
 and state), plus a house-number bucket for ranges, so no join pairs a request
-with every segment of a long street. Candidates of all levels are unioned and
-ranked once per key; the winner is joined back to the requests (adaptive
-execution splits a hot key on that last join). The distinct keys are written
-once to the shared folder, because every matcher reads them and the
-standardization rules are the costliest part; the request table itself is
-never copied.
+with every segment of a long street. The levels run in turn on the addresses that
+are left, and what each turn finds is written once to the shared folder; the
+winners are joined back to the requests (adaptive execution splits a hot key on
+that last join). The request table itself is never copied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.functions import address as A
@@ -142,8 +141,7 @@ def range_matches(keys: DataFrame, segments: DataFrame, bucket: int = HOUSE_BUCK
     h, fr, to = F.col("house"), F.col("from_"), F.col("to_")
     m = m.filter((h >= F.least(fr, to)) & (h <= F.greatest(fr, to)) & (F.pmod(h - fr, F.lit(2)) == 0))
     t = (F.abs(h - fr) + 1) / (F.abs(to - fr) + 2)
-    m = m.select("gkey", "tlid", "side", "r_street", "r_city", "r_state", "r_zip", "house", "path",
-                 t.alias("t"))
+    m = m.select(*keys.columns, "tlid", "side", "r_street", "r_city", "r_state", "r_zip", "path", t.alias("t"))
     m = G.with_path_point(m, "path", "t", "lon", "lat")
     if side_offset:
         m = _offset(m, side_offset)
@@ -396,80 +394,105 @@ def _cand(df: DataFrame, level: str, score, ref_id, side, parts: F.Column, locat
                      matched.alias("matched_address"), F.lit(locator).alias("locator"), parts.alias("parts"))
 
 
-def geocode_candidates(keys: DataFrame, points: DataFrame, segments: DataFrame, places: DataFrame,
-                       postal: bool = True, fuzzy: bool = True, side_offset: float = 0.0) -> DataFrame:
-    """Candidates of every level for distinct address keys (one row per candidate)."""
-    out = []
-    roof = rooftop_matches(keys, points)
-    out.append(_cand(roof, "PointAddress", F.lit(100.0), F.col("ref_id"), F.lit(None),
-                     _parts("r_house", "r_street", "r_city", "r_state", "r_zip"), "address_points"))
-    rng = range_matches(keys, segments, side_offset=side_offset)
-    out.append(_cand(rng, "StreetAddress", F.lit(100.0), F.col("tlid"), F.col("side"),
-                     _parts("house", "r_street", "r_city", "r_state", "r_zip"), "street_segments"))
-    if fuzzy:
-        fixes = (fuzzy_street_names(keys, segments).filter(F.col("matched_name").isNotNull())
-                 .select("street_name", "zip5", "matched_name", F.col("score").alias("fscore")))
-        fixed = (keys.join(fixes, ["street_name", "zip5"])
-                     .withColumn("street_name", F.col("matched_name")))
-        froof = rooftop_matches(fixed, points)
-        out.append(_cand(froof, "PointAddress", F.col("fscore"), F.col("ref_id"), F.lit(None),
-                         _parts("r_house", "r_street", "r_city", "r_state", "r_zip"), "address_points"))
-        frng = range_matches(fixed, segments, side_offset=side_offset)
-        out.append(_cand(frng.join(fixed.select("gkey", "fscore"), "gkey"), "StreetAddress",
-                         F.col("fscore"), F.col("tlid"), F.col("side"),
-                         _parts("house", "r_street", "r_city", "r_state", "r_zip"), "street_segments"))
+def rooftop_candidates(keys: DataFrame, points: DataFrame) -> DataFrame:
+    return _cand(rooftop_matches(keys, points), "PointAddress", F.col("name_score"), F.col("ref_id"), F.lit(None),
+                 _parts("r_house", "r_street", "r_city", "r_state", "r_zip"), "address_points")
+
+
+def range_candidates(keys: DataFrame, segments: DataFrame, side_offset: float) -> DataFrame:
+    return _cand(range_matches(keys, segments, side_offset=side_offset), "StreetAddress", F.col("name_score"),
+                 F.col("tlid"), F.col("side"), _parts("house", "r_street", "r_city", "r_state", "r_zip"),
+                 "street_segments")
+
+
+def crossing_candidates(keys: DataFrame, segments: DataFrame) -> DataFrame:
     ok, a, b = A.crossing_parts(F.col("street_std"))
-    xrows = (keys.select("gkey", "zip5", "city_u", ok.alias("_ok"), a.alias("street_a"),
-                         b.alias("street_b")).filter("_ok"))
-    xm = crossing_matches(xrows, crossing_nodes(segments))
+    rows = keys.select("gkey", "zip5", "city_u", ok.alias("_ok"), a.alias("street_a"), b.alias("street_b")).filter("_ok")
+    m = crossing_matches(rows, crossing_nodes(segments))
     both = F.concat_ws(" & ", "street_a", "street_b")
-    out.append(_cand(xm.select("*", F.col("x").alias("lon"), F.col("y").alias("lat"), both.alias("streets")),
-                     "Intersection", F.lit(100.0), F.lit(None), F.lit(None),
-                     _parts(None, "streets", "r_city", None, "r_zip"), "street_segments", F.col("streets")))
+    return _cand(m.select("*", F.col("x").alias("lon"), F.col("y").alias("lat"), both.alias("streets")),
+                 "Intersection", F.lit(100.0), F.lit(None), F.lit(None),
+                 _parts(None, "streets", "r_city", None, "r_zip"), "street_segments", F.col("streets"))
+
+
+def street_candidates(keys: DataFrame, segments: DataFrame) -> DataFrame:
     by_zip, by_city = street_centres(segments)
-    sk = keys.filter(F.col("street_name").isNotNull())
-    sm = (sk.filter(F.col("zip5").isNotNull())
-            .join(by_zip, (F.col("street_name") == F.col("r_street")) & (F.col("zip5") == F.col("r_zip")))
-            .unionByName(sk.filter(F.col("zip5").isNull())
-                           .join(by_city, (F.col("street_name") == F.col("r_street"))
-                                 & (F.col("city_u") == F.col("r_city")) & (F.col("state_u") == F.col("r_state")))))
-    out.append(_cand(sm, "StreetName", F.lit(100.0), F.col("tlid"), F.lit(None),
-                     _parts(None, "r_street", "r_city", "r_state", "r_zip"),
-                     "street_segments"))
-    if postal:
-        prow = keys.select("gkey", A.norm_text("city_u").alias("city_n"), "zip5")
-        pm = place_matches(prow, places)
-        for level, name in (("Place", "city"), ("Postal", "zip_")):
-            out.append(_cand(pm.filter(F.col("level") == level), level, F.lit(100.0), F.col("ref_id"), F.lit(None),
-                             _parts(state="place_state", **{name: "place_name"}), "places", F.col("place_name")))
-    res = out[0]
-    for df in out[1:]:
-        res = res.unionByName(df)
-    return res
-
-
-def best_per_key(cands: DataFrame, key: str = "gkey") -> DataFrame:
-    """Top candidate per key by level, score and ref_id; status T when the runner-up ties."""
-    w = Window.partitionBy(key).orderBy("level_rank", F.desc_nulls_last("score"), F.asc_nulls_last("ref_id"),
-                                        "lon", "lat")
-    ranked = (cands.withColumn("_rn", F.row_number().over(w))
-                   .withColumn("_next_rank", F.lead("level_rank").over(w))
-                   .withColumn("_next_score", F.lead("score").over(w))
-                   .withColumn("candidates", F.count("*").over(Window.partitionBy(key))))
-    top = ranked.filter(F.col("_rn") == 1)
-    tie = (F.col("_next_rank") == F.col("level_rank")) & F.col("_next_score").eqNullSafe(F.col("score"))
-    return (top.withColumn("status", F.when(F.coalesce(tie, F.lit(False)), "T").otherwise("M"))
-               .drop("_rn", "_next_rank", "_next_score"))
+    named = keys.filter(F.col("street_name").isNotNull())
+    m = (named.filter(F.col("zip5").isNotNull())
+         .join(by_zip, (F.col("street_name") == F.col("r_street")) & (F.col("zip5") == F.col("r_zip")))
+         .unionByName(named.filter(F.col("zip5").isNull())
+                      .join(by_city, (F.col("street_name") == F.col("r_street"))
+                            & (F.col("city_u") == F.col("r_city")) & (F.col("state_u") == F.col("r_state")))))
+    return _cand(m, "StreetName", F.lit(100.0), F.col("tlid"), F.lit(None),
+                 _parts(None, "r_street", "r_city", "r_state", "r_zip"), "street_segments")
+
+
+def place_candidates(keys: DataFrame, places: DataFrame) -> DataFrame:
+    m = place_matches(keys.select("gkey", A.norm_text("city_u").alias("city_n"), "zip5"), places)
+    cities, zips = (_cand(m.filter(F.col("level") == level), level, F.lit(100.0), F.col("ref_id"), F.lit(None),
+                          _parts(state="place_state", **{name: "place_name"}), "places", F.col("place_name"))
+                    for level, name in (("Place", "city"), ("Postal", "zip_")))
+    return cities.unionByName(zips)
+
+
+def with_meant_names(keys: DataFrame, segments: DataFrame) -> DataFrame:
+    """Keys whose unknown street name means a reference street, with that name and its score."""
+    fixes = fuzzy_street_names(keys, segments).filter("matched_name is not null").select(
+        "street_name", "zip5", "matched_name", F.col("score").alias("name_score"))
+    return keys.drop("name_score").join(fixes, ["street_name", "zip5"]).withColumn(
+        "street_name", F.col("matched_name")).drop("matched_name")
+
+
+def geocode_candidates(keys: DataFrame, points: DataFrame, segments: DataFrame, places: DataFrame,
+                       postal: bool = True, side_offset: float = 0.0) -> DataFrame:
+    """Candidates of every level for distinct address keys (one row per candidate)."""
+    keys = keys.withColumn("name_score", F.lit(100.0))
+    addressed = keys.unionByName(with_meant_names(keys, segments))
+    out = (rooftop_candidates(addressed, points).unionByName(range_candidates(addressed, segments, side_offset))
+           .unionByName(crossing_candidates(keys, segments)).unionByName(street_candidates(keys, segments)))
+    return out.unionByName(place_candidates(keys, places)) if postal else out
+
+
+def best_per_key(cands: DataFrame) -> DataFrame:
+    """Top candidate per key by level, score and ref_id; status T when others have its level and score.
+
+    ``candidates`` counts those. They are counted and reduced to the first before
+    keys are put together, so no task holds all candidates of an address."""
+    rest = [c for c in CANDIDATE_COLUMNS if c not in ("gkey", "level_rank", "score", "ref_id", "lon", "lat")]
+    equal = (cands.groupBy("gkey", "level_rank", "score")
+             .agg(F.min(F.struct("ref_id", "lon", "lat", *rest)).alias("_c"), F.count("*").alias("candidates")))
+    top = equal.groupBy("gkey").agg(F.min_by(F.struct("level_rank", "score", "_c.*", "candidates"),
+                                             F.struct("level_rank", -F.col("score"))).alias("_t"))
+    return top.select("gkey", "_t.*").withColumn("status", _status(F.col("candidates")))
 
 
 def located_addresses(requests: DataFrame, points: DataFrame, segments: DataFrame, places: DataFrame,
                       postal: bool = True, side_offset: float = 0.0) -> DataFrame:
     """Best candidate of each distinct raw address, by ``gkey``; addresses without any are left out.
 
+    The levels run in turn, and each sees only the addresses that no better level
+    has found: rooftops, then ranges (with rooftops of corrected street names), then
+    crossings and street centres, then places. The result is that of ranking all candidates
+    of all levels. Each turn is written, so the next reads only what is left.
+
     Work that depends on the location only, such as finding its area, belongs
     here, before ``join_located`` spreads the addresses over their requests."""
-    keys = materialize(distinct_keys(requests), "geocode_keys")
-    return best_per_key(geocode_candidates(keys, points, segments, places, postal=postal, side_offset=side_offset))
+    def addresses(keys: DataFrame) -> DataFrame:
+        meant = materialize(with_meant_names(keys, segments), "meant_names")
+        named = keys.join(meant, "gkey", "left_anti").unionByName(meant)
+        return rooftop_candidates(meant, points).unionByName(range_candidates(named, segments, side_offset))
+
+    turns = [lambda keys: rooftop_candidates(keys, points), addresses,
+             lambda keys: crossing_candidates(keys, segments).unionByName(street_candidates(keys, segments))]
+    if postal:
+        turns.append(lambda keys: place_candidates(keys, places))
+    left = materialize(distinct_keys(requests).withColumn("name_score", F.lit(100.0)), "geocode_keys")
+    columns, found = left.columns, []
+    for candidates in turns:
+        tried = materialize(left.join(best_per_key(candidates(left)), "gkey", "left"), "located")
+        found.append(tried.filter("match_level is not null").drop(*columns[1:]))
+        left = tried.filter("match_level is null").select(columns)
+    return reduce(DataFrame.unionByName, found)
 
 
 def join_located(requests: DataFrame, located: DataFrame, *columns: str) -> DataFrame:

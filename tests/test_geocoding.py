@@ -245,6 +245,28 @@ def test_full_geocoder_one_row_per_request(spark, sf001):
     assert {r.status for r in rows} <= {"M", "T", "U"}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_levels_in_turn_give_the_best_of_all_candidates(spark, data_root, folder):
+    from geoweave.operators import geocode
+    from geoweave.sources.tables import Tables
+    folder = f"{data_root}/{folder}"
+    t = Tables(spark, folder)
+    tables = t.geocode_requests, t.address_points, t.street_segments, t.places
+    all_of = {}
+    for c in geocode.all_candidates(*tables).collect():
+        all_of.setdefault(c.request_id, []).append(
+            ((c.level_rank, -c.score), (c.ref_id or 0, c.lon, c.lat, c.match_level, c.matched_address)))
+    got = geocoding.geocode_addresses(spark, folder).collect()
+    for r in got:
+        ranked = sorted(all_of.get(r.request_id, []))
+        equal = sum(rank == ranked[0][0] for rank, _ in ranked)
+        assert (r.candidates, r.status) == (equal, "U" if not equal else "M" if equal == 1 else "T")
+        if ranked:
+            assert (r.ref_id or 0, r.lon, r.lat, r.match_level) == ranked[0][1][:4]
+            assert r.score == -ranked[0][0][1]
+    assert all_of.keys() <= {r.request_id for r in got}
+
+
 def test_retry_unmatched_keeps_one_row_per_request(spark, sf001):
     out = geocoding.retry_unmatched(spark, sf001).collect()
     n = spark.read.parquet(f"{sf001}/geocode_requests.parquet").select("request_id").distinct().count()
