@@ -62,6 +62,16 @@ def ring_edges(rings: Column) -> Column:
     return F.flatten(F.transform(F.coalesce(rings, F.array().cast(rings_type())), edges_of))
 
 
+def ring_corners(rings: Column) -> Column:
+    """All edges of closed rings with the end of the edge that follows: ``array<struct<x1, y1, x2, y2, x3, y3>>``."""
+    def corners_of(r):
+        last = F.size(r) - 2
+        return F.transform(_idx_range(F.size(r)), lambda i: F.struct(*[
+            F.get(r, k)[axis].alias(f"{axis}{n}")
+            for n, k in ((1, i), (2, i + 1), (3, F.when(i == last, 1).otherwise(i + 2))) for axis in ("x", "y")]))
+    return F.flatten(F.transform(F.coalesce(rings, F.array().cast(rings_type())), corners_of))
+
+
 def rings_type() -> str:
     return "array<array<struct<x:double,y:double>>>"
 

@@ -2,9 +2,8 @@
 
 Spark has no spatial predicates, so spatial joins are grid-cell equi-joins:
 
-* Containment (``attach_containing``): each polygon is listed in every grid
-  cell its bounding box covers, keeping only the edges that reach the cell's
-  row band. Cells are grouped into one row holding the candidate polygons
+* Containment (``attach_containing``): each polygon is listed in the grid
+  cells it covers, with the edges that touch the cell; inner cells have none. Cells are grouped into one row holding the candidate polygons
   sorted by feature_id. Each point joins exactly one cell row (a one-to-one
   left join, broadcast by adaptive execution when the cell table is small),
   and the first candidate that contains it is the lowest feature_id. No point
@@ -132,29 +131,72 @@ def reproject_rings(df: DataFrame, rings: str, from_crs: int, to_crs: int, out:
 
 # ---------------------------------------------------------------- containment
 
+def _columns_in_row(e: Column, row: Column, cell: float) -> tuple[Column, Column]:
+    """First and last grid column that edge ``e`` can touch within a grid row, with a margin for rounding."""
+    margin = cell * 1e-6
+    low, high = row * F.lit(cell) - margin, (row + 1) * F.lit(cell) + margin
+
+    def x_at(x: Column, y: Column) -> Column:
+        inside = F.greatest(low, F.least(high, y))
+        return F.when(e["y1"] == e["y2"], x).otherwise(
+            e["x1"] + (e["x2"] - e["x1"]) * (inside - e["y1"]) / (e["y2"] - e["y1"]))
+
+    a, b = x_at(e["x1"], e["y1"]), x_at(e["x2"], e["y2"])
+    return G.cell_of(F.least(a, b) - margin, cell), G.cell_of(F.greatest(a, b) + margin, cell)
+
+
+def _upto(first: Column, last: Column) -> Column:
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<long>"))
+
+
 def polygon_cell_index(polygons: DataFrame, attrs: list[str], cell: float = DEFAULT_CELL) -> DataFrame:
-    """Grid cell -> candidate polygons (feature_id first, so sorting orders by it)."""
+    """Grid cell -> candidate polygons (feature_id first, so sorting orders by it).
+
+    A candidate has the polygon's edges that touch the cell and no others, so an outline
+    is not copied to all cells it surrounds; an inner cell has none. The even-odd
+    rule also counts the edges to the right of the cell. Of these, ``odd`` tells
+    whether the number crossing the top of the grid row is odd. Below the top the number changes where
+    an edge ends; two edges that meet to the right of the cell cancel out, so ``flips`` has the
+    heights of only those corners where one edge lies to the right and its neighbour does not.
+    Rings must be closed."""
     bb = G.bbox(F.col("rings"))
-    p = polygons.select("feature_id", *attrs, G.ring_edges(F.col("rings")).alias("edges"),
-                        *[v.alias(k) for k, v in bb.items()])
-    p = p.filter(F.col("minx").isNotNull() & ~F.isnan("minx") & ~F.isnan("maxx")
-                 & ~F.isnan("miny") & ~F.isnan("maxy"))
-    p = p.withColumn("_cx", F.explode(F.sequence(G.cell_of(F.col("minx"), cell),
-                                                 G.cell_of(F.col("maxx"), cell))))
-    p = p.withColumn("_cy", F.explode(F.sequence(G.cell_of(F.col("miny"), cell),
-                                                 G.cell_of(F.col("maxy"), cell))))
-    eps = cell * 1e-6
-    lo = F.col("_cy") * F.lit(cell) - eps
-    hi = (F.col("_cy") + 1) * F.lit(cell) + eps
-    p = p.withColumn("edges", F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= lo)
-                                       & (F.least(e["y1"], e["y2"]) <= hi)))
-    cand = F.struct("feature_id", *attrs, "minx", "maxx", "miny", "maxy", "edges")
-    return p.groupBy("_cx", "_cy").agg(F.sort_array(F.collect_list(cand)).alias("_cands"))
+    known = [v.isNotNull() & ~F.isnan(v) for v in bb.values()]
+    p = polygons.filter(known[0] & known[1] & known[2] & known[3])
+    edges = p.select("feature_id", F.explode(G.ring_corners(F.col("rings"))).alias("c")).select(
+        "feature_id", F.struct("c.x1", "c.y1", "c.x2", "c.y2").alias("e"),
+        F.struct(F.col("c.x2").alias("x1"), F.col("c.y2").alias("y1"), F.col("c.x3").alias("x2"),
+                 F.col("c.y3").alias("y2")).alias("next"))
+    y1, y2 = G.cell_of(F.col("e.y1"), cell), G.cell_of(F.col("e.y2"), cell)
+    rows = edges.select("feature_id", "e", y1.alias("r1"), y2.alias("r2"),
+                        F.explode(F.sequence(F.least(y1, y2), F.greatest(y1, y2))).alias("_cy"))
+    first, last = _columns_in_row(F.col("e"), F.col("_cy"), cell)
+    rows = rows.withColumn("first", first).withColumn("last", last)
+    touching = rows.select("feature_id", "_cy", F.explode(F.sequence("first", "last")).alias("_cx"), "e")
+
+    corners = edges.withColumn("_cy", y2)
+    here, there = (_columns_in_row(F.col(c), F.col("_cy"), cell)[0] for c in ("e", "next"))
+    flips = corners.select("feature_id", "_cy", F.explode(_upto(F.least(here, there), F.greatest(here, there) - 1)).alias("_cx"),
+                           F.col("e.y2").alias("flip"))
+
+    tops = (rows.filter((F.col("r1") > F.col("_cy")) != (F.col("r2") > F.col("_cy")))
+            .groupBy("feature_id", "_cy").agg(F.collect_list("first").alias("tops")))
+    inner = tops.select("feature_id", "_cy", "tops", F.explode(_upto(F.array_min("tops"), F.array_max("tops") - 1)).alias("_cx"))
+    inner = inner.withColumn("odd", F.size(F.filter("tops", lambda t: t > F.col("_cx"))) % 2).filter("odd = 1").drop("tops")
+
+    parts = touching.unionByName(flips, allowMissingColumns=True).unionByName(inner, allowMissingColumns=True)
+    cells = parts.groupBy("feature_id", "_cx", "_cy").agg(
+        F.collect_list("e").alias("edges"), F.collect_list("flip").alias("flips"),
+        F.coalesce(F.max("odd"), F.lit(0)).alias("odd"))
+    cand = F.struct("feature_id", *attrs, "edges", "flips", "odd")
+    return (cells.join(p.select("feature_id", *attrs), "feature_id")
+            .groupBy("_cx", "_cy").agg(F.sort_array(F.collect_list(cand)).alias("_cands")))
 
 
 def _contains(c: Column, px: Column, py: Column) -> Column:
-    return ((px >= c["minx"]) & (px <= c["maxx"]) & (py >= c["miny"]) & (py <= c["maxy"])
-            & G.inside_edges(c["edges"], px, py))
+    """Even-odd rule with the boundary counted as inside, from what the point's cell knows of the polygon."""
+    crossed = (F.size(F.filter(c["edges"], lambda e: G.ray_crosses(e, px, py)))
+               + F.size(F.filter(c["flips"], lambda y: y > py)) + c["odd"])
+    return (crossed % 2 == 1) | F.exists(c["edges"], lambda e: G.on_edge(e, px, py))
 
 
 def _keeper(pred, px: Column, py: Column):
@@ -183,7 +225,7 @@ def attach_containing(points: DataFrame, polygons: DataFrame, attrs: list[str],
     j = pts.join(index, ["_cx", "_cy"], "left")
     # Containment is tested once per candidate; each pick then scans the short list of hits.
     j = j.withColumn("_hits", F.transform(F.filter("_cands", _keeper(None, px, py)),
-                                          lambda c: c.dropFields("minx", "maxx", "miny", "maxy", "edges")))
+                                          lambda c: c.dropFields("edges", "flips", "odd")))
     for name, pred in picks.items():
         hit = F.get("_hits", 0) if pred is None else F.get(F.filter("_hits", pred), 0)
         j = j.withColumn(name, hit)

@@ -205,3 +205,30 @@ def test_projection_chain_and_rings(spark):
         assert p.x == pytest.approx(x, abs=1e-8) and p.y == pytest.approx(y, abs=1e-8)
     with pytest.raises(ValueError, match="EPSG:2227"):
         sp.reproject_points(df, "lon", "lat", 4326, 2227)
+
+
+def test_outlines_of_many_vertices_over_many_cells(spark):
+    rng = np.random.default_rng(5)
+    turn = np.linspace(0, 2 * math.pi, 3001)[:-1]
+
+    def ring(x, y, size):
+        far = size * (1 + 0.2 * np.sin(9 * turn) + 0.05 * rng.random(len(turn)))
+        at = [(float(x + f * math.cos(t)), float(y + f * math.sin(t))) for f, t in zip(far, turn)]
+        return at + at[:1]
+
+    block = [(-0.12, 0.31), (-0.12, 0.34), (-0.1, 0.34), (-0.1, 0.31), (-0.12, 0.31)]      # on the grid's lines
+    shapes = {1: [ring(0, 0, 0.3), ring(0.02, 0.03, 0.1), block], 2: [ring(0.2, 0.1, 0.15)], 3: [block]}
+    polygons = spark.createDataFrame([(k, _rings(v)) for k, v in shapes.items()],
+                                     "feature_id long, rings array<array<struct<x:double,y:double>>>")
+    places = [tuple(map(float, p)) for p in rng.uniform(-0.45, 0.45, (3000, 2))] + [p for r in shapes[1] for p in r[::29]]
+    places += [(x / 100, y / 100) for x in range(-40, 40, 3) for y in range(-40, 40, 3)] + block + [(-0.11, 0.34), (-0.1, 0.32)]
+    points = spark.createDataFrame([(k, *p) for k, p in enumerate(places)], "id long, lon double, lat double")
+    def named(k):
+        return lambda c: c["feature_id"] == k
+
+    got = sp.attach_containing(points, polygons, [], {f"in{k}": named(k) for k in shapes})
+    inside = points.crossJoin(polygons).filter(G.inside_rings(F.col("rings"), F.col("lon"), F.col("lat")))
+    want = {(r.id, r.feature_id) for r in inside.select("id", "feature_id").collect()}
+    assert {(r.id, k) for r in got.collect() for k in shapes if r[f"in{k}"]} == want and len(want) > 1000
+    sizes = [len(c.edges) for r in sp.polygon_cell_index(polygons, []).collect() for c in r._cands]
+    assert max(sizes) < 400 and sizes.count(0) > 500
