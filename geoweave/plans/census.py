@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import codes
-from geoweave.operators import census, classify, hotspots, providers, spatial
+from geoweave.operators import census, classify, hotspots, maps, pieces, providers, spatial
 from geoweave.plans.spatial import TRACT_AND_BLOCK_OF_POINTS_SQL
+from geoweave.session import run_dir
 from geoweave.sources.tables import Tables
 
 
@@ -148,8 +149,6 @@ def map_layer_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Features are written as text (one Feature per line, one folder per layer) and
     the written table of (layer, id, colour, feature) is returned."""
-    from geoweave.operators import maps
-    from geoweave.session import run_dir
     t = Tables(spark, data_dir)
     out_dir = out_dir or run_dir(spark, "map_layers")
     pct = _pct(t).select("geoid", F.col("pct_under18").alias("value"))
@@ -157,7 +156,9 @@ def map_layer_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tracts = _tracts_2010(t).join(classed, "geoid", "left")
     label = F.concat(F.lit("Tract "), F.col("geoid"), F.lit(": "),
                      F.coalesce(F.format_string("%.1f%%", "value"), F.lit("no data")), F.lit(" under 18"))
-    polys = maps.features(tracts, "tracts", "feature_id", maps.polygon_geometry(F.col("rings")), label,
+    shapes = pieces.map_shapes(pieces.polygon_pieces(_tracts_2010(t).select("feature_id", "rings")))
+    polys = maps.features(tracts.join(shapes, "feature_id", "left"), "tracts", "feature_id",
+                          maps.polygon_geometry(F.col("shape")), label,
                           maps.class_colour(F.col("class")), ["geoid", "value", "class"])
     located = spatial.assign_fips(t.address_points.select("ref_id", "house", "street_name", "city", "lon", "lat"),
                                   t.area_polygons)

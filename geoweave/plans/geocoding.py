@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import address as A
-from geoweave.operators import census, geocode, prepare, spatial
+from geoweave.operators import census, geocode, nearest, prepare, providers, spatial
 from geoweave.session import run_dir
 from geoweave.sources.tables import Tables
 
@@ -143,6 +143,23 @@ def reverse_geocode(spark: SparkSession, data_dir: str, max_distance: float = 20
     return spatial.reverse_geocode(t.schools, t.address_points, max_distance)
 
 
+def reverse_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reference address nearest to every school and stored geocode, however far, and whether it was asked for."""
+    t = Tables(spark, data_dir)
+    stored = providers.standard_geocodes(t.provider_responses).select(
+        F.col("provider").alias("source"), F.col("response_id").alias("id"), "request_id", "lon", "lat")
+    schools = t.schools.select(F.lit("school").alias("source"), F.col("site_id").alias("id"),
+                               F.lit(None).cast("long").alias("request_id"), "lon", "lat")
+    found = nearest.nearest_addresses(schools.unionByName(stored), t.address_points, ["house", "street_name", "zip"])
+    asked = prepare.with_geocode_keys(prepare.distinct_requests(t.geocode_requests)).select(
+        "request_id", F.struct("house", "street_name").alias("asked"))
+    same = F.coalesce((F.col("asked.house") == F.col("house")) & (F.col("asked.street_name") == F.col("street_name")), F.lit(False))
+    of_request, of_school = found.filter("source != 'school'"), found.filter("source = 'school'")
+    return (of_request.join(asked, "request_id", "left").withColumn("asked", same)
+            .unionByName(of_school.withColumn("asked", F.lit(None).cast("boolean")))
+            .select("source", "id", "ref_id", "house", "street_name", "zip", "distance_m", "asked"))
+
+
 def retry_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocode at address levels, rewrite the misses and retry.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions.geometry import is_missing
-from geoweave.operators import spatial, tables
+from geoweave.operators import maps, pieces, spatial, tables
+from geoweave.session import materialize, run_dir
 from geoweave.sources.tables import Tables
 
 # Expected box of the data (California): lon -124..-114, lat 32..42, ends inclusive.
@@ -68,6 +69,19 @@ def polygon_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.polygon_vertices(Tables(spark, data_dir).area_polygons, ["geoid", "name"])
 
 
+def polygon_pieces(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rings of every polygon sorted into pieces with their own holes, each measured.
+
+    Every feature is also written as a GeoJSON line, as a MultiPolygon if it has several pieces."""
+    out_dir = out_dir or run_dir(spark, "polygon_features")
+    polygons = Tables(spark, data_dir).area_polygons.select("feature_id", "layer", "geoid", "name", "rings")
+    found = materialize(pieces.polygon_pieces(polygons), "pieces")
+    shapes = polygons.drop("rings").join(pieces.map_shapes(found), "feature_id", "left")
+    maps.features(shapes, "areas", "feature_id", maps.polygon_geometry(F.col("shape")), F.col("name"), F.lit(None).cast("string"),
+                  ["layer", "geoid"]).select("feature").write.text(out_dir)
+    return found.select("feature_id", "layer", "geoid", "name", "piece", "holes", "area_m2", "rings")
+
+
 def count_by_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address points per district name; empty districts show zero."""
     t = Tables(spark, data_dir)
