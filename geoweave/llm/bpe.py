@@ -25,7 +25,7 @@ import unicodedata
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from geoweave.llm.text import pieces
+from geoweave.llm.text import kept_fields, pieces
 
 NO_PAIR = np.iinfo(np.int64).max
 CACHED_CHUNKS = 400_000
@@ -226,7 +226,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     names, and all rows are kept; a column named as an output is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer))
     outputs = [ids] + [decoded] * (decoded is not None)
-    kept = [f for f in docs.schema.fields if f.name != text and f.name not in outputs]
+    kept = kept_fields(docs, text, *outputs)
     kinds = [T.BinaryType(), T.StringType()]
     schema = T.StructType(kept + [T.StructField(n, kind) for n, kind in zip(outputs, kinds)])
     names = [f.name for f in kept]

@@ -1,9 +1,9 @@
-"""Join documents whose word shingles overlap, through a MinHash LSH forest.
+"""Join documents whose word shingles overlap, by prefixes of min-hash sequences.
 
-Every tree of the forest orders all texts by its own sequence of min-hashes.
-Texts that are alike share long prefixes of these sequences. Starting from the
-full sequences, the matched prefix is shortened until two texts at the
-similarity threshold share one in some tree with the target probability. Texts
+Each of several trees is a sequence of min-hashes. Texts that are alike share long
+prefixes of these sequences. The prefix length is worked out before any text is read: starting from the
+full sequences, it is shortened until two texts at the similarity threshold share a
+prefix in some tree with the target probability. Texts
 connected by shared prefixes form a candidate group, and inside each group the
 exact Jaccard similarity of every two texts is computed.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoweave.llm.text import mix, pieces, string_column, word_hashes
+from geoweave.llm.text import kept_fields, mix, pieces, string_column, word_hashes
 
 SHAPES = 1024
 FEATURES = SHAPES + 2
@@ -119,7 +119,7 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, text: str = "text", expect
 
     Null texts count as empty. All rows and columns are kept; columns named as an output are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [f for f in docs.schema.fields if f.name not in (expected, tails)]
+    kept = kept_fields(docs, expected, tails)
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

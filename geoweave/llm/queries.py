@@ -131,14 +131,29 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to web archives, then list the records that the archives hold."""
+    """Write all pages to web archives, then read the archives back."""
     folder = run_dir(spark, "archives")
     warc.write_archives(read(spark, data_dir, "pages"), folder, key="page_id", url="url", payload="html")
-    records = warc.read_archives(spark, folder, payload=False)
-    page = r"^urn:page:(-?[0-9]+)$"
-    return records.select(F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"), "payload_bytes",
-                          F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"), "record_type",
-                          F.regexp_extract("refers_to", page, 1).try_cast("long").alias("refers_to"))
+    return listed_pages(spark, folder)
+
+
+def listed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and digest of each archived page, worked out from the payloads that the archives hold.
+
+    A revisit has those of the response it refers to; only responses are unpacked."""
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, r"^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+
+    responses = (warc.read_archives(spark, folder).filter("record_type = 'response'")
+                 .select(page("record_id").alias("page_id"), "payload_bytes", F.sha2("payload", 256).alias("payload_digest")))
+    responses = materialize(responses, "responses")
+    revisits = (warc.read_archives(spark, folder, payload=False).filter("record_type = 'revisit'")
+                .select(page("record_id").alias("page_id"), page("refers_to").alias("refers_to")))
+    first = responses.join(revisits.select(F.col("refers_to").alias("page_id")).distinct(), "page_id").dropDuplicates(["page_id"])
+    again = revisits.join(first.withColumnRenamed("page_id", "refers_to"), "refers_to", "left")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return (responses.withColumn("record_type", F.lit("response")).withColumn("refers_to", F.lit(None).cast("long")).select(columns)
+            .unionByName(again.withColumn("record_type", F.lit("revisit")).select(columns)))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

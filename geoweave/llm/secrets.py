@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from geoweave.llm.text import kept_fields
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.ASCII | re.IGNORECASE)
 ASSIGN_HINT = re.compile(r"[:=]")
@@ -87,8 +89,9 @@ def linked_parts(strong: list[Part], weak: list[Part], scope: int) -> list[Part]
     return out
 
 
-def find_secrets(docs: DataFrame, text: str = "text", scope: int = 200, redact: str | None = None) -> DataFrame:
-    """Add ``secrets``, an array of (kind, start, end, linked), by start and then kind.
+def find_secrets(docs: DataFrame, text: str = "text", scope: int = 200, redact: str | None = None,
+                 found: str = "secrets") -> DataFrame:
+    """Add ``found``, an array of (kind, start, end, linked), by start and then kind.
 
     Offsets count characters, end exclusive. ``linked`` marks weak parts, which
     are there because a complementary part lies within ``scope`` characters.
@@ -96,11 +99,11 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = 200, redact:
     (overlapping ones by one); else the text column is dropped.
 
     A null text has no secrets and stays null. All rows and other columns are kept;
-    a column named ``secrets`` is replaced."""
+    a column named as ``found`` is replaced."""
     entry = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
                           T.StructField("end", T.LongType()), T.StructField("linked", T.BooleanType())])
-    added = [T.StructField(text, T.StringType())] * (redact is not None) + [T.StructField("secrets", T.ArrayType(entry))]
-    kept = [f for f in docs.schema.fields if f.name not in (text, "secrets")]
+    added = [T.StructField(text, T.StringType())] * (redact is not None) + [T.StructField(found, T.ArrayType(entry))]
+    kept = kept_fields(docs, text, found)
     names = [f.name for f in kept]
     arrow_entry = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("linked", pa.bool_())])
 
@@ -113,15 +116,15 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = 200, redact:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, texts = [], []
+            secrets, texts = [], []
             for value in batch.column(text):
                 value = value.as_py()
-                found.append(find(value or ""))
+                secrets.append(find(value or ""))
                 if redact is not None:
-                    texts.append(replace_spans(value, found[-1], redact) if found[-1] else value)
+                    texts.append(replace_spans(value, secrets[-1], redact) if secrets[-1] else value)
             out = [pa.array(texts, pa.string())] if redact is not None else []
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *out,
-                                              pa.array(found, pa.list_(arrow_entry))], [*names, *(a.name for a in added)])
+                                              pa.array(secrets, pa.list_(arrow_entry))], [*names, *(a.name for a in added)])
 
     return docs.select(*names, text).mapInArrow(run, T.StructType([*kept, *added]))
 

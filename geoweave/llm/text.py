@@ -59,6 +59,13 @@ def kept_fields(df: DataFrame, *replaced: str) -> list[T.StructField]:
     return [f for f in df.schema.fields if f.name.lower() not in names]
 
 
+def spare_column(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until the table has no such column."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = "_" + name
+    return name
+
+
 def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Zero-copy slices of a batch with about ``limit`` bytes of text each (one row at least),
     which bounds the size of temporary arrays whatever the batch size is."""

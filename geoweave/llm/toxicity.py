@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoweave.llm.text import pieces, span_hashes, string_column, word_spans
+from geoweave.llm.text import kept_fields, pieces, span_hashes, string_column, word_spans
 
 SLOT_BITS = 20
 PREFIX_BYTES = (4, 7)
@@ -53,18 +53,21 @@ class FactorizationMachine:
     vectors: np.ndarray
 
     def __post_init__(self) -> None:
-        """Terms are found by the top bits of their hash; of terms that share a slot, the first stays."""
-        slot = self.hashes >> np.uint32(32 - SLOT_BITS)
-        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
-        self.slots[slot[::-1]] = np.arange(len(slot), dtype=np.int32)[::-1]
+        """Terms are found exactly; a bit for the top of each hash first passes over most unknown ones."""
+        self.order = np.argsort(self.hashes, kind="stable")
+        self.sorted = self.hashes[self.order]
+        self.maybe = np.zeros(1 << SLOT_BITS, bool)
+        self.maybe[self.hashes >> np.uint32(32 - SLOT_BITS)] = True
 
     def known(self, hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct known terms of each row: the terms, and their rows in order."""
         if not len(self.hashes):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        term = self.slots[hashes >> np.uint32(32 - SLOT_BITS)]
-        right = self.hashes[term] == hashes
-        pairs = np.unique(rows[right].astype(np.int64) << 32 | term[right])
+        maybe = self.maybe[hashes >> np.uint32(32 - SLOT_BITS)]
+        hashes, rows = hashes[maybe], rows[maybe]
+        at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
+        right = self.sorted[at] == hashes
+        pairs = np.unique(rows[right].astype(np.int64) << 32 | self.order[at[right]])
         return pairs & 0xFFFFFFFF, pairs >> 32
 
     def margins(self, terms: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +201,7 @@ def score_texts(docs: DataFrame, model: FactorizationMachine, text: str = "text"
 
     All rows and columns are kept; a column named as ``score`` is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [f for f in docs.schema.fields if f.name != score]
+    kept = kept_fields(docs, score)
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,7 +46,7 @@ def header_line(name: str, value: str) -> str:
 def record_bytes(row: dict, date: str) -> bytes:
     """One record; a revisit has the payload's headers without the payload."""
     revisit = row["record_type"] == "revisit"
-    body = b"" if revisit else (row["payload"] or "").encode()
+    body = b"" if revisit else row["payload"] or b""
     packer = zlib.compressobj(1, wbits=31)
     packed = packer.compress(body) + packer.flush() if body else b""
     block = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n" + "Content-Encoding: gzip\r\n" * bool(packed)
@@ -135,11 +135,11 @@ class WarcReader(DataSourceReader):
         if not partition.path:
             return
         names = [*HEADERS, *["payload"] * self.payload]
-        schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.string()) for n in names])
+        schema = pa.schema([(n, {"payload_bytes": pa.int64(), "payload": pa.binary()}.get(n, pa.string())) for n in names])
         rows, held = [], 0
         for row in self.records(partition):
             rows.append(row)
-            held += 200 + len(row.get("payload") or "")
+            held += 200 + len(row.get("payload") or b"")
             if held > BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, held = [], 0
@@ -164,6 +164,7 @@ class WarcReader(DataSourceReader):
                 keep = all(row[c] in values for c, values in self.wanted.items())
                 if keep and self.payload and row["record_type"] != "revisit":
                     row["payload"] = unpack(f.read(length), headers)
+                    row["payload_bytes"] = len(row["payload"])
                 elif packed:
                     f.read(length)
                 else:
@@ -186,7 +187,7 @@ def read_headers(f: io.BufferedReader) -> dict[str, str] | None:
     return found
 
 
-def unpack(block: bytes, headers: dict[str, str]) -> str:
+def unpack(block: bytes, headers: dict[str, str]) -> bytes:
     """The payload of a record's block: the body of an HTTP message, else the block itself."""
     if headers.get("content-type", "").startswith("application/http"):
         message = io.BufferedReader(io.BytesIO(block))
@@ -194,7 +195,7 @@ def unpack(block: bytes, headers: dict[str, str]) -> str:
         block = message.read()
         if encoding == "gzip":
             block = zlib.decompress(block, wbits=31)
-    return block.decode("utf-8", "replace")
+    return block
 
 
 class WarcSource(DataSource):
@@ -205,7 +206,7 @@ class WarcSource(DataSource):
         return "warc"
 
     def schema(self) -> str:
-        return COLUMNS + ", payload string" * self.with_payload
+        return COLUMNS + ", payload binary" * self.with_payload
 
     @property
     def with_payload(self) -> bool:
@@ -221,6 +222,9 @@ class WarcSource(DataSource):
 def read_archives(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
     """Records of all archives in a folder; without ``payload`` no payload is read.
 
+    Payloads are binary, as stored, and ``payload_bytes`` is then their real length; else it is
+    what the writer noted, null in archives of other writers.
+
     Turns on the session's filter pushdown for Python data sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
@@ -248,6 +252,6 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     records = rows.select(named.alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
                           "target_uri", F.when(revisit, F.concat(F.lit("urn:page:"), "first")).alias("refers_to"),
                           F.concat(F.lit("sha256:"), "digest").alias("payload_digest"), "payload_bytes",
-                          F.when(~revisit, F.col("payload")).alias("payload"))
+                          F.when(~revisit, F.col("payload").cast("binary")).alias("payload"))
     pages.sparkSession.dataSource.register(WarcSource)
     records.write.format("warc").mode("append").save(folder)

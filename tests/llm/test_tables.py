@@ -79,7 +79,7 @@ def test_archives_return_what_was_written(spark, tmp_path):
         row = rows[f"urn:page:{'' if id_ is None else id_}"]
         revisit = html == long and id_ != 1
         assert row.record_type == ("revisit" if revisit else "response") and row.payload_bytes == len((html or "").encode())
-        assert row.refers_to == ("urn:page:1" if revisit else None) and row.payload == (None if revisit else html or "")
+        assert row.refers_to == ("urn:page:1" if revisit else None) and row.payload == (None if revisit else (html or "").encode())
     some = warc.read_archives(spark, str(tmp_path / "w"), payload=False).filter("record_type = 'revisit'")
     assert some.count() == 2 and "payload" not in some.columns
     reader = warc.WarcReader(str(tmp_path / "w"), True)

@@ -59,8 +59,8 @@ def test_benchmark_passages_equal_a_search_for_every_window(make, spark, rng):
         assert inside == [w[k] for k in sorted(hit)]
     kept = decontaminate.drop_benchmark_passages(docs, benchmark).collect()
     assert {r.doc_id for r in kept} == {r.doc_id for r in got if not r.n_hit} and kept[0].score == "x"
-    with pytest.raises(ValueError):
-        decontaminate.find_benchmark_passages(docs, benchmark, max_benchmark_chars=10)
+    parts = decontaminate.find_benchmark_passages(docs, benchmark, max_benchmark_chars=80).collect()
+    assert sorted(parts, key=lambda r: r.doc_id) == sorted(got, key=lambda r: r.doc_id)
     empty = decontaminate.find_benchmark_passages(docs, benchmark.limit(0)).collect()
     assert len(empty) == len(texts) and not any(r.n_hit for r in empty)
 
