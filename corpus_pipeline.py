@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from geoweave.llm import bpe, decontaminate, near_duplicates, secrets, toxicity
 from geoweave.llm.queries import VOCABULARY, read
+from geoweave.llm.text import spare_column
 from geoweave.session import run_dir
 
 REDACTED = "[secret]"
@@ -35,8 +36,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced and their lengths renewed."""
-    found = secrets.find_secrets(docs, redact=REDACTED)
-    return found.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    spans = spare_column(docs, "secrets")
+    found = secrets.find_secrets(docs, redact=REDACTED, found=spans)
+    return found.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
                             .cast("long")).select(*docs.columns)
 
 
@@ -45,13 +47,6 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return bpe.encode_texts(docs, VOCABULARY).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 
 
-def spare_column(df: DataFrame, name: str) -> str:
-    """``name``, with underscores in front until the table has no such column."""
-    while name.lower() in {c.lower() for c in df.columns}:
-        name = "_" + name
-    return name
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", keep_one_of_near_duplicates),
