@@ -165,6 +165,55 @@ def compare_geocoders(responses: DataFrame, a: str = "esri", b: str = "google")
                                                   F.col(f"{b}_lon"), F.col(f"{b}_lat")))
 
 
+#: Services that return coordinates, the most trusted first.
+LOCATING_PROVIDERS = ["google", "esri", "census"]
+
+
+def latest_locations(responses: DataFrame, by: list[str]) -> DataFrame:
+    """Per key, a column for each locating service: the point of its latest readable reply, or null.
+
+    A key with failed replies only has a row too. Replies are reduced before they are shuffled."""
+    std = standard_geocodes(responses.filter(F.col("provider").isin(LOCATING_PROVIDERS)))
+    readable = F.col("outcome").isin("matched", "no_match")
+    latest = [F.max_by(F.struct("lon", "lat"), F.when(readable & (F.col("provider") == p), F.struct("fetched_at", "response_id")))
+              for p in LOCATING_PROVIDERS]
+    replied = [F.count_if(F.col("provider") == p).alias(f"{p}_replies") for p in LOCATING_PROVIDERS]
+    return std.groupBy(*by).agg(*[c.alias(p) for c, p in zip(latest, LOCATING_PROVIDERS)], *replied)
+
+
+def consensus_geocodes(responses: DataFrame, radius: float = 100.0) -> DataFrame:
+    """One location per request: that with which most other services agree, within ``radius`` metres.
+
+    Ties go to the more trusted service. ``spread_m`` is the greatest distance between two services."""
+    points = F.filter(F.array(*[F.struct(F.lit(p).alias("provider"), F.col(f"{p}.lon").alias("lon"), F.col(f"{p}.lat").alias("lat"))
+                                for p in LOCATING_PROVIDERS]), lambda c: c["lon"].isNotNull() & c["lat"].isNotNull())
+    found = latest_locations(responses, ["request_id"]).select("request_id", points.alias("c"))
+
+    def apart(a: F.Column) -> F.Column:
+        return F.transform("c", lambda b: haversine_m(a["lon"], a["lat"], b["lon"], b["lat"]))
+
+    def ranked(c: F.Column, k: F.Column) -> F.Column:
+        return F.struct(F.size(F.filter(apart(c), lambda d: d <= radius)).alias("agreeing"), (-k).alias("order"), c.alias("c"))
+
+    found = found.select("request_id", F.size("c").alias("located"), F.array_max(F.transform("c", ranked)).alias("best"),
+                         F.array_max(F.transform("c", lambda a: F.array_max(apart(a)))).alias("spread_m"))
+    agreeing = F.coalesce("best.agreeing", F.lit(0))
+    status = (F.when(F.col("located") == 0, "none").when(F.col("located") == 1, "single")
+              .when(agreeing > 1, "agreed").otherwise("disputed"))
+    return found.select("request_id", "best.c.*", "located", agreeing.alias("agreeing"), "spread_m", status.alias("status"))
+
+
+def distances_from_truth(responses: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per request with a known place (request_id, lon, lat) and service that replied: ``distance_m``, null if not located."""
+    known = truth.select("request_id", F.col("lon").alias("t_lon"), F.col("lat").alias("t_lat"))
+    each = F.explode(F.array(*[F.struct(F.lit(p).alias("provider"), F.col(p).alias("at"), F.col(f"{p}_replies").alias("replies"))
+                               for p in LOCATING_PROVIDERS]))
+    rows = latest_locations(responses, ["request_id"]).join(known, "request_id").select("request_id", "t_lon", "t_lat", each.alias("e"))
+    located = F.col("e.at.lon").isNotNull() & F.col("e.at.lat").isNotNull()
+    return rows.filter("e.replies > 0").select("request_id", "e.provider", F.when(located, haversine_m(
+        F.col("t_lon"), F.col("t_lat"), F.col("e.at.lon"), F.col("e.at.lat"))).alias("distance_m"))
+
+
 def match_quality_report(responses: DataFrame) -> DataFrame:
     std = standard_geocodes(responses)
     g = std.groupBy("provider", "outcome").agg(F.count("*").alias("responses"),

@@ -298,6 +298,23 @@ def nearest_within(points: DataFrame, px: str, py: str, sites: DataFrame, sx: st
     return j.withColumn("_best", best).drop("_cx", "_cy", "_sites")
 
 
+def pairs_within(points: DataFrame, sites: DataFrame, radius: float, site_fields: list[str]) -> DataFrame:
+    """Each point (lon, lat, ...) with every site at most ``radius`` metres away, measured in UTM zone 10N.
+
+    Sites are copied to the cells around their own, points are not; both drop out without possible coordinates."""
+    def placed(df: DataFrame, x: str, y: str) -> DataFrame:
+        lon, lat = G.clean_coord(F.col("lon")), G.clean_coord(F.col("lat"))
+        e, n = project_utm10n(F.col("lon"), F.col("lat"))
+        return df.filter(lon.between(-180, 180) & lat.between(-90, 90)).withColumn(x, e).withColumn(y, n)
+
+    around = placed(sites, "_sx", "_sy").select(*site_fields, "_sx", "_sy", F.explode(neighbour_offsets(2)).alias("_o"))
+    around = around.select(*site_fields, "_sx", "_sy", *[(G.cell_of(F.col(c), radius) + F.get("_o", k)).alias(name)
+                                                         for k, (c, name) in enumerate((("_sx", "_cx"), ("_sy", "_cy")))])
+    at = placed(points, "_px", "_py").withColumn("_cx", G.cell_of(F.col("_px"), radius)).withColumn("_cy", G.cell_of(F.col("_py"), radius))
+    pairs = at.join(around, ["_cx", "_cy"]).withColumn("distance_m", F.hypot(F.col("_sx") - F.col("_px"), F.col("_sy") - F.col("_py")))
+    return pairs.filter(F.col("distance_m") <= radius).select(*points.columns, *site_fields, "distance_m")
+
+
 def proximity_join(points: DataFrame, schools: DataFrame, radius: float = 305.0,
                    label: str = "Not within school zone") -> DataFrame:
     """Nearest school within ``radius`` metres of each point, in UTM zone 10N metres."""

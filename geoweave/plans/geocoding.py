@@ -137,6 +137,16 @@ def sites_by_minor_share(spark: SparkSession, data_dir: str) -> DataFrame:
                     "totpop", "under18", "pct_under18"))
 
 
+def liquor_near_schools(spark: SparkSession, data_dir: str, radius: float = 305.0) -> DataFrame:
+    """Submitted liquor stores with an address-level match, each with every school within 1,000 feet."""
+    t = Tables(spark, data_dir)
+    stores = geocode.geocode_table(t.geocode_requests.filter("site_type = 'liquor'"), t.address_points, t.street_segments,
+                                   t.places, postal=False, keep=["name"])
+    stores = stores.filter(F.col("match_level").isin("PointAddress", "StreetAddress")).select("request_id", "name", "lon", "lat")
+    near = spatial.pairs_within(stores, t.schools, radius, ["site_id", "site", "district"])
+    return near.select("request_id", "name", "site_id", "site", "district", "distance_m")
+
+
 def reverse_geocode(spark: SparkSession, data_dir: str, max_distance: float = 200.0) -> DataFrame:
     """Nearest reference address to each school within ``max_distance`` metres."""
     t = Tables(spark, data_dir)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions.replies import COMPONENT_TYPES
-from geoweave.operators import prepare, providers, tables
-from geoweave.session import run_dir
+from geoweave.operators import classify, geocode, prepare, providers, tables
+from geoweave.session import materialize, run_dir
 from geoweave.sources.tables import Tables
 
 
@@ -139,6 +139,25 @@ def build_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def consensus_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One location per request from all stored services; requests on which they disagree are marked."""
+    return providers.consensus_geocodes(Tables(spark, data_dir).provider_responses)
+
+
+def provider_accuracy(spark: SparkSession, data_dir: str, block: float = 100.0, wanted: float = 0.8) -> DataFrame:
+    """How far each service's stored locations lie from the rooftop, and whether enough fall within a street block."""
+    t = Tables(spark, data_dir)
+    truth = geocode.geocode_rooftop(t.geocode_requests, t.address_points).filter("status = 'M'")
+    rows = materialize(providers.distances_from_truth(t.provider_responses, truth), "distances")
+    report = rows.groupBy("provider").agg(F.count("*").alias("requests"), F.count("distance_m").alias("located"),
+                                          F.count_if(F.col("distance_m") <= block).alias("within_block"))
+    middle = classify.exact_quantiles(rows, "distance_m", [0.5, 0.95], ["provider"])
+    share = F.col("within_block") / F.col("requests")
+    return report.join(middle, "provider", "left").select(
+        "provider", "requests", "located", "within_block", share.alias("share"), (share >= wanted).alias("reliable"),
+        F.get("quantiles", 0).alias("median_m"), F.get("quantiles", 1).alias("p95_m"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Statements over the input tables registered as views under their own names.
 
