@@ -225,6 +225,28 @@ def geocode_fuzzy(requests: DataFrame, segments: DataFrame) -> DataFrame:
                     .select("source", "request_id", "street_name", "matched_name", "score"))
 
 
+def reference_gaps(requests: DataFrame, segments: DataFrame, points: DataFrame) -> DataFrame:
+    """Streets and house ranges that requests ask for but the street reference lacks, by ZIP and street.
+
+    ``requests`` holds each request once, with its account. Only requests with a house number and ZIP count, under
+    the street name they mean. The gap is 'street' if no segment in the ZIP has the name, 'range' if one has it but no
+    side of it covers the house. ``points`` tells how many known addresses show that the street exists."""
+    keys = materialize(distinct_keys(requests).filter(
+        F.col("street_std").rlike("^[0-9]+ .") & F.col("zip5").isNotNull()).withColumn("name_score", F.lit(100.0)), "gap_keys")
+    meant = materialize(with_meant_names(keys, segments), "meant_names")
+    named = keys.join(meant, "gkey", "left_anti").unionByName(meant)
+    uncovered = named.join(range_matches(named, segments).select("gkey"), "gkey", "left_anti")
+    street = ["zip", "street_name"]
+    known = segments.select(*street).distinct().withColumn("known", F.lit(True))
+    gaps = uncovered.select("gkey", F.col("zip5").alias("zip"), "street_name").join(known, street, "left").select(
+        "gkey", *street, F.when(F.col("known"), "range").otherwise("street").alias("gap"))
+    asked = requests.select("account", address_key(*RAW_FIELDS).alias("gkey")).join(gaps, "gkey")
+    per_account = asked.groupBy(*street, "gap", "account").agg(F.count("*").alias("n"))
+    counts = per_account.groupBy(*street, "gap").agg(F.sum("n").alias("requests"), F.count("account").alias("accounts"))
+    return (counts.join(points.groupBy(*street).agg(F.count("*").alias("points")), street, "left")
+            .select(*street, "gap", "requests", "accounts", F.coalesce("points", F.lit(0)).alias("points")))
+
+
 # ---------------------------------------------------------------- crossings
 
 def crossing_nodes(segments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import address as A
-from geoweave.operators import census, geocode, nearest, prepare, providers, spatial
+from geoweave.operators import census, classify, geocode, nearest, prepare, providers, spatial
 from geoweave.session import run_dir
 from geoweave.sources.tables import Tables
 
@@ -39,6 +39,13 @@ def geocode_landmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode.geocode_landmark(t.address_lookups, t.places)
 
 
+def reference_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streets and house ranges that people ask for but the street reference lacks."""
+    t = Tables(spark, data_dir)
+    return geocode.reference_gaps(prepare.typed_requests(t.geocode_requests, t.address_lookups), t.street_segments,
+                                  t.address_points)
+
+
 def geocode_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests without a street line located by city, else ZIP."""
     t = Tables(spark, data_dir)
@@ -127,6 +134,24 @@ def census_batch_geocode(spark: SparkSession, data_dir: str, vintage: int = 2010
         "lon", "lat")
 
 
+def liquor_by_minor_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Liquor stores per 1,000 minors in each fifth of the tracts by share of residents under 18.
+
+    A store is a distinct matched address, however often it was submitted. Stores in tracts without a class
+    and tracts without a share form a row with null class."""
+    t = Tables(spark, data_dir)
+    liquor = t.geocode_requests.filter("site_type = 'liquor'").select(F.col("request_id").alias("id")).distinct()
+    tract = F.concat("state_fips", "county_fips", "tract_fips")
+    stores = (census_batch_geocode(spark, data_dir).join(liquor, "id", "left_semi").filter(tract.isNotNull())
+              .groupBy("matched_address").agg(F.min(tract).alias("geoid")).groupBy("geoid").agg(F.count("*").alias("stores")))
+    values = census.percent_of_total(census.pivot_estimates(t.survey_estimates)).select("geoid", "under18", "pct_under18")
+    tracts = classify.classify_quantile(values, "pct_under18").select("geoid", "class", "under18", F.lit(1).alias("tract"))
+    by_class = tracts.join(stores, "geoid", "full").groupBy("class").agg(
+        F.count("tract").alias("tracts"), F.coalesce(F.sum("under18"), F.lit(0.0)).alias("under18"),
+        F.coalesce(F.sum("stores"), F.lit(0)).alias("stores"))
+    return by_class.withColumn("stores_per_1000", F.when(F.col("under18") != 0, 1000 * F.col("stores") / F.col("under18")))
+
+
 def sites_by_minor_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: each submitted site geocoded, placed in its 2010 tract, with the tract's
     share of residents under 18 beside it (sites without data keep nulls)."""

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoweave.functions import replies as R
 from geoweave.operators import geocode
 from geoweave.sources.tables import SCHEMAS
 
@@ -88,3 +89,29 @@ def geocode_requests_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                .option("partitionOverwriteMode", "dynamic").partitionBy("received_day", "step").parquet(out_dir))
 
     _run(stream.writeStream.foreachBatch(write_step), checkpoint_dir)
+
+
+def provider_outages(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                     max_files_per_trigger: int = 20) -> DataFrame:
+    """Times when a geocoding service refused requests, from replies that arrive in any order.
+
+    An outage is a longest run of refusals of one service in which each follows the one before by at
+    most an hour. Spark keeps the open and past outages as session windows in its state store, so a late
+    refusal can still lengthen an outage or join two. There is no watermark: the state holds one
+    row per outage, not per reply. Each step writes the outages known so far to a folder of its own, which a replayed
+    step replaces; those of the last step are returned."""
+    stream = (spark.readStream.schema(SCHEMAS["provider_responses"])
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
+    over = F.coalesce(R.google_status(R.parse("body")) == "OVER_QUERY_LIMIT", F.lit(False))
+    refused = stream.select("provider", "fetched_at", "http_status", over.alias("over")).filter("http_status != 200 or over")
+    # A session ends a gap after its last event; an event at that very moment still belongs to it.
+    outages = refused.groupBy("provider", F.session_window("fetched_at", "1 hour")).agg(
+        F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("last_at"), F.count("*").alias("refused"),
+        F.count_if((F.col("http_status") == 429) | F.col("over")).alias("over_limit")).drop("session_window")
+
+    def write_step(df: DataFrame, step: int) -> None:
+        df.withColumn("resume_at", F.expr("last_at + interval 1 hour")).write.mode("overwrite").parquet(f"{out_dir}/step={step}")
+
+    _run(outages.writeStream.outputMode("complete").foreachBatch(write_step), checkpoint_dir)
+    steps = spark.read.parquet(out_dir)
+    return steps.filter(F.col("step") == steps.agg(F.max("step")).first()[0]).drop("step")
