@@ -494,8 +494,8 @@ def located_addresses(requests: DataFrame, points: DataFrame, segments: DataFram
 
     The levels run in turn, and each sees only the addresses that no better level
     has found: rooftops, then ranges (with rooftops of corrected street names), then
-    crossings and street centres, then places. The result is that of ranking all candidates
-    of all levels. Each turn is written, so the next reads only what is left.
+    crossings, street centres and places. The result is that of ranking all candidates
+    of all levels. The first turns are written, so the next reads only what is left.
 
     Work that depends on the location only, such as finding its area, belongs
     here, before ``join_located`` spreads the addresses over their requests."""
@@ -504,16 +504,17 @@ def located_addresses(requests: DataFrame, points: DataFrame, segments: DataFram
         named = keys.join(meant, "gkey", "left_anti").unionByName(meant)
         return rooftop_candidates(meant, points).unionByName(range_candidates(named, segments, side_offset))
 
-    turns = [lambda keys: rooftop_candidates(keys, points), addresses,
-             lambda keys: crossing_candidates(keys, segments).unionByName(street_candidates(keys, segments))]
-    if postal:
-        turns.append(lambda keys: place_candidates(keys, places))
+    def areas(keys: DataFrame) -> DataFrame:
+        streets = crossing_candidates(keys, segments).unionByName(street_candidates(keys, segments))
+        return streets.unionByName(place_candidates(keys, places)) if postal else streets
+
     left = materialize(distinct_keys(requests).withColumn("name_score", F.lit(100.0)), "geocode_keys")
     columns, found = left.columns, []
-    for candidates in turns:
+    for candidates in (lambda keys: rooftop_candidates(keys, points), addresses):
         tried = materialize(left.join(best_per_key(candidates(left)), "gkey", "left"), "located")
         found.append(tried.filter("match_level is not null").drop(*columns[1:]))
         left = tried.filter("match_level is null").select(columns)
+    found.append(best_per_key(areas(left)))
     return reduce(DataFrame.unionByName, found)
 
 
