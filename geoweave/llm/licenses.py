@@ -75,10 +75,12 @@ class TemplateIndex:
         self.rare = np.sort(order[sorted(self.first)]) if self.first else np.zeros(0, np.uint64)
 
     def matches(self, words: np.ndarray) -> Iterator[tuple[str, float]]:
-        """Labels of the notices that a sentence of these word hashes contains, with the share of their words."""
+        """Labels of the notices that a sentence of these word hashes contains, with the share of their words.
+
+        A notice whose words are only some of another found one's is part of that and doesn't count."""
         at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
         ranks = np.unique(self.rank[at[self.known[at] == words]]).tolist()
-        held, tried = set(ranks), set()
+        held, tried, found = set(ranks), set(), []
         for place, rank in enumerate(ranks):
             for at, template in self.first.get(rank, ()):
                 if id(template) in tried:                       # rarer words were compared first
@@ -87,7 +89,10 @@ class TemplateIndex:
                 if 1 + min(len(ranks) - place, len(template.ranks) - at) - 1 >= template.needed:
                     common = len(held.intersection(template.ranks))
                     if common >= template.needed:
-                        yield template.label, common / len(template.ranks)
+                        found.append((template, common / len(template.ranks)))
+        for template, share in found:
+            if not any(set(template.ranks) < set(other.ranks) for other, _ in found):
+                yield template.label, share
 
 
 def words_of(text: str) -> np.ndarray:
@@ -171,7 +176,8 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: Sequence[tuple[s
     where the words of a phrase stand side by side; there ``share`` is 1. Other entries are
     sentences that have at least ``threshold`` of a notice's distinct words; ``share``
     tells how many. A notice of fewer than ``short`` distinct words must be there whole, since
-    one word may be all that tells it from another. Entries are in order of start, then phrases first, then label.
+    one word may be all that tells it from another; if all its words belong to another notice found in the sentence,
+    only that one is listed. Entries are in order of start, then phrases first, then label.
 
     Null and empty texts have no words. A text without punctuation is one sentence. All rows and
     other columns are kept; columns named as an output are replaced. The notices are a

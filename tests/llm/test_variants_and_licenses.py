@@ -55,12 +55,13 @@ def expected_licenses(text, threshold=0.8, short=12):
            if words[k:k + len(p.split())] == p.split()}
     at = 0
     for sentence in re.split(r"(?<=[.!?])(?=[\x00-\x20])|\n[^a-z0-9\u0080-\U0010ffff]*\n", text):
-        held = WORD.findall(sentence)
+        held, found = WORD.findall(sentence), {}
         for label, notice in licenses.NOTICES:
             wanted = set(WORD.findall(notice.lower()))
             common = len(wanted & set(held))
             if common == len(wanted) or len(wanted) >= short and common >= threshold * len(wanted):
-                out.add((label, False, at))
+                found[label] = wanted
+        out |= {(label, False, at) for label, wanted in found.items() if not any(wanted < other for other in found.values())}
         at += len(held)
     return len(words), out
 
