@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import codes
-from geoweave.operators import census, classify, hotspots, maps, pieces, providers, spatial
+from geoweave.operators import areal, census, classify, hotspots, maps, pieces, providers, spatial
 from geoweave.plans.spatial import TRACT_AND_BLOCK_OF_POINTS_SQL
 from geoweave.session import run_dir
 from geoweave.sources.tables import Tables
@@ -143,6 +143,13 @@ def estimates_on_2000_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.estimates_on_other_areas(points, old, census.demographics(t.survey_estimates))
 
 
+def district_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents and minors of each district, although district borders cut through census tracts."""
+    t = Tables(spark, data_dir)
+    districts = t.area_polygons.filter("layer = 'district'")
+    return areal.demographics_by_area(districts, _tracts_2010(t), census.demographics(t.survey_estimates))
+
+
 def map_layer_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Map-ready GeoJSON lines: 2010 tracts coloured by quintile of their share under 18, and
     address points coloured by the class of their tract, each with a popup label.
