@@ -1,11 +1,9 @@
 """Join documents whose word shingles overlap, by prefixes of min-hash sequences.
 
-Each of several trees is a sequence of min-hashes. Texts that are alike share long
-prefixes of these sequences. The prefix length is worked out before any text is read: starting from the
-full sequences, it is shortened until two texts at the similarity threshold share a
-prefix in some tree with the target probability. Texts
-connected by shared prefixes form a candidate group, and inside each group the
-exact Jaccard similarity of every two texts is computed.
+Min-hash signatures are sorted into a forest of prefix tries. Texts that are alike
+share a long prefix in some tree; the prefix asked for is shortened until the target
+recall. Texts connected by shared prefixes form a candidate group, and inside each
+group the exact Jaccard similarity of every two texts is computed.
 
 Documents with equal texts are one node from the start. Pairs never become rows:
 tasks hold a group, or a tile of a large one, and return one row per text with
@@ -22,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.llm.components import components
+from geoweave.llm.forest import candidate_links
 from geoweave.llm.text import mix, pieces, shingle_hashes, string_column, word_hashes
 from geoweave.session import materialize
 
@@ -30,50 +29,39 @@ PART_BYTES = 2_000_000
 COUNTERS = 4_000_000
 
 
-def prefix_length(threshold: float, trees: int, depth: int, recall: float) -> int:
-    """Shorten the prefix from ``depth`` until links at the threshold are found with the target recall."""
-    length = depth
-    while length > 1 and 1 - (1 - threshold ** length) ** trees < recall:
-        length -= 1
-    return length
-
-
-def prefix_keys(column: pa.Array, size: int, trees: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each tree's prefix for every text with words, and which rows those are."""
+def tree_labels(column: pa.Array, size: int, trees: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """One-byte min-hashes of all trees, end to end, for every text with words, and which rows those are."""
     shingles, rows = shingle_hashes(*word_hashes(column), size)
     filled = np.flatnonzero(np.diff(rows))
-    if not len(filled):
-        return np.zeros((0, trees), np.int64), filled
-    seeds = mix(np.arange(1, trees * length + 1, dtype=np.uint64))
-    short = (shingles >> np.uint64(32)).astype(np.uint32)
-    keys = np.zeros((len(filled), trees), np.uint64)
-    for k, seed in enumerate(seeds):
-        shuffled = (short ^ np.uint32(seed & np.uint64(0xFFFFFFFF))) * np.uint32(int(seed >> np.uint64(32)) | 1)
-        least = np.minimum.reduceat(shuffled, rows[filled])
-        keys[:, k // length] = mix(keys[:, k // length] + least + np.uint64(k // length + 1))
-    return keys.view(np.int64), filled
+    labels = np.zeros((len(filled), trees * depth), np.uint8)
+    if len(filled):
+        short = (shingles >> np.uint64(32)).astype(np.uint32)
+        for k, seed in enumerate(mix(np.arange(1, trees * depth + 1, dtype=np.uint64))):
+            shuffled = (short ^ np.uint32(seed & np.uint64(0xFFFFFFFF))) * np.uint32(int(seed >> np.uint64(32)) | 1)
+            labels[:, k] = mix(np.minimum.reduceat(shuffled, rows[filled]).astype(np.uint64)) >> np.uint64(56)
+    return labels, filled
 
 
 def text_digest(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
 
 
-def sign(docs: DataFrame, key: str, text: str, size: int, trees: int, length: int) -> DataFrame:
-    """Digest of each document's text and its prefix keys; a text without words has none."""
+def sign(docs: DataFrame, key: str, text: str, size: int, trees: int, depth: int) -> DataFrame:
+    """Digest of each document's text and its labels in all trees; a text without words has none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, text):
-                keys, filled = prefix_keys(piece.column(text), size, trees, length)
-                counts = np.zeros(piece.num_rows + 1, np.int32)
-                counts[filled + 1] = trees
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(keys.ravel()))
-                yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in ("id", "copy", "bytes")), lists],
-                                                 ["id", "copy", "bytes", "keys"])
+                found, filled = tree_labels(piece.column(text), size, trees, depth)
+                labels = [b""] * piece.num_rows
+                for k, label in zip(filled.tolist(), found):
+                    labels[k] = label.tobytes()
+                yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in ("id", "copy", "bytes")), pa.array(labels, pa.binary())],
+                                                 ["id", "copy", "bytes", "labels"])
 
     rows = docs.select(F.col(key).cast("long").alias("id"), text_digest(text).alias("copy"),
                        F.octet_length(text).cast("long").alias("bytes"), text)
-    return rows.mapInArrow(run, "id long, copy binary, bytes long, keys array<long>")
+    return rows.mapInArrow(run, "id long, copy binary, bytes long, labels binary")
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -171,7 +159,7 @@ def verify(tiles: DataFrame, size: int, threshold: float) -> DataFrame:
 
 
 def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
-                         threshold: float = 0.8, trees: int = 40, depth: int = 12, recall: float = 0.999) -> DataFrame:
+                         threshold: float = 0.8, trees: int = 40, depth: int = 10, recall: float = 0.999) -> DataFrame:
     """One row per document: ``id``, ``copy``, ``class_id``, ``n_links`` and ``first``.
 
     ``class_id`` is the least id among all documents connected to this one by
@@ -185,15 +173,12 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     null and empty texts are equal. A text of fewer words than a shingle has one
     shingle of all its words, one without words has no links. Documents without
     id are linked, but don't name a class unless no member has an id."""
-    length = prefix_length(threshold, trees, depth, recall)
-    signed = materialize(sign(docs, key, text, size, trees, length), "signed")
+    signed = materialize(sign(docs, key, text, size, trees, depth), "signed")
     nodes = signed.groupBy("copy").agg(F.min("id").alias("first_id"), F.first("bytes").alias("bytes"),
-                                         F.first("keys").alias("keys"))
+                                         F.first("labels").alias("labels"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    held = nodes.select("node", F.explode("keys").alias("key"))
-    shared = held.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    candidates = components(held.join(shared, "key").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    candidates = components(candidate_links(nodes.select("node", "labels"), threshold, trees, depth, recall))
 
     rows = nodes.select("copy", "first_id", "node", "bytes").join(candidates, "node")
     texts = docs.select(F.col(key).cast("long").alias("id"), text_digest(text).alias("copy"), F.col(text).alias("text"))
