@@ -3,17 +3,14 @@
 Uploads land as Parquet files in a folder. A stream reads them in bounded
 steps (``maxFilesPerTrigger``) and records its progress in a checkpoint folder,
 so a stopped job resumes where it left off. Each step is written by
-``foreachBatch`` in an idempotent way:
-
-* ingest appends only request ids the table does not hold yet, so a step that
-  is replayed after a failure, or a request delivered again in a later step,
-  is stored once;
-* geocoding overwrites the step's own ``step=<id>`` partitions, so replaying a
-  step replaces its output instead of adding to it.
-
-Both tables are partitioned by ``received_day``. A repeated delivery is an
-identical copy, so it was received on the same day, and a step is compared only
-with the days it holds, however long the table has grown.
+``foreachBatch``, which overwrites the step's own ``step=<id>`` partitions, so replaying a
+step after a failure replaces its output instead of adding to it.
+
+The request ids seen so far are kept in Spark's state store, which the checkpoint
+covers. A request delivered again, however late, is dropped there, and no step reads
+the table it writes. There is no watermark, since that would also drop requests that
+are merely late; the state holds one id per request. For very many requests, let
+the session keep state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -23,33 +20,22 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import replies as R
 from geoweave.operators import geocode
+from geoweave.session import materialize
 from geoweave.sources.tables import SCHEMAS
 
 
-def _distinct_by_day(df: DataFrame) -> DataFrame:
-    """One row per request id, with the number of the UTC day it was received on (0 if unknown)."""
+def _new_requests(spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:
+    """Stream of requests not seen before, with the number of the UTC day they were received on (0 if unknown)."""
+    stream = (spark.readStream.schema(SCHEMAS["geocode_requests"])
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
     day = F.floor(F.unix_seconds("received_at") / 86400).cast("int")
-    return df.dropDuplicates(["request_id"]).withColumn("received_day", F.coalesce(day, F.lit(0)))
+    return stream.dropDuplicates(["request_id"]).withColumn("received_day", F.coalesce(day, F.lit(0)))
 
 
-def _without_existing(rows: DataFrame, table_dir: str, before_step: int | None = None) -> DataFrame:
-    """Rows whose request id the table does not hold; reads only the days in ``rows``."""
-    existing = _existing_rows(rows.sparkSession, table_dir)
-    if existing is None:
-        return rows
-    if before_step is not None:
-        existing = existing.filter(F.col("step") < before_step)
-    days = [r.received_day for r in rows.select("received_day").distinct().collect()]
-    return rows.join(existing.filter(F.col("received_day").isin(days)).select("request_id"), "request_id", "left_anti")
-
-
-def _existing_rows(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_dir)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def _write_step(rows: DataFrame, step: int, table_dir: str) -> None:
+    """Replace what this step wrote before, if anything."""
+    (rows.withColumn("step", F.lit(step)).hint("rebalance", "received_day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("received_day", "step").parquet(table_dir))
 
 
 def _run(stream_writer, checkpoint_dir: str) -> None:
@@ -62,33 +48,19 @@ def _run(stream_writer, checkpoint_dir: str) -> None:
 def ingest_requests(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                     max_files_per_trigger: int = 20) -> None:
     """Drain the landing folder into the request table: one row per request id."""
-    stream = (spark.readStream.schema(SCHEMAS["geocode_requests"])
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
-
-    def write_step(df: DataFrame, step: int) -> None:
-        rows = _without_existing(_distinct_by_day(df), table_dir)
-        rows.hint("rebalance", "received_day").write.mode("append").partitionBy("received_day").parquet(table_dir)
-
-    _run(stream.writeStream.foreachBatch(write_step), checkpoint_dir)
+    requests = _new_requests(spark, landing_dir, max_files_per_trigger)
+    _run(requests.writeStream.foreachBatch(lambda df, step: _write_step(df, step, table_dir)), checkpoint_dir)
 
 
 def geocode_requests_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                             points: DataFrame, segments: DataFrame, places: DataFrame,
                             max_files_per_trigger: int = 20) -> None:
-    """Geocode the backlog step by step; each step's results replace its own partition.
-
-    Requests already geocoded in an earlier step are skipped, so a request
-    delivered twice is geocoded once."""
-    stream = (spark.readStream.schema(SCHEMAS["geocode_requests"])
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
-
+    """Geocode the backlog step by step; a request delivered twice is geocoded once."""
     def write_step(df: DataFrame, step: int) -> None:
-        rows = _without_existing(_distinct_by_day(df), out_dir, before_step=step)
-        result = geocode.geocode_table(rows, points, segments, places, keep=["received_day"])
-        (result.withColumn("step", F.lit(step)).hint("rebalance", "received_day").write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic").partitionBy("received_day", "step").parquet(out_dir))
+        rows = materialize(df, "step")                  # the geocoder reads them several times, the state only once
+        _write_step(geocode.geocode_table(rows, points, segments, places, keep=["received_day"]), step, out_dir)
 
-    _run(stream.writeStream.foreachBatch(write_step), checkpoint_dir)
+    _run(_new_requests(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(write_step), checkpoint_dir)
 
 
 def provider_outages(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,

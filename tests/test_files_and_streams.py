@@ -78,17 +78,17 @@ def test_stream_ingest_survives_restart_without_repeats(spark, sf0001):
     assert out.count() == out.select("request_id").distinct().count() == reqs.select("request_id").distinct().count()
 
 
-def test_stream_step_reads_only_its_days(spark, sf0001):
+def test_late_repeats_are_dropped_without_the_table(spark, sf0001):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    reqs = jobs._distinct_by_day(spark.read.parquet(f"{sf0001}/geocode_requests.parquet")).cache()
-    reqs.write.partitionBy("received_day").parquet(f"{base}/table")
-    day = reqs.first().received_day
-    again = reqs.filter(F.col("received_day") == day)
-    new = again.limit(1).withColumn("request_id", F.lit(-1).cast("long"))
-    left = jobs._without_existing(again.unionByName(new), f"{base}/table")
-    assert [r.request_id for r in left.collect()] == [-1]
-    scans = [line for line in left._jdf.queryExecution().toString().splitlines() if "PartitionFilters: [" in line]
-    assert scans and any(str(day) in line.split("PartitionFilters: [")[1].split("]")[0] for line in scans)
+    reqs = spark.read.parquet(f"{sf0001}/geocode_requests.parquet").dropDuplicates(["request_id"])
+    _land(spark, reqs, f"{base}/landing", 3)
+    jobs.ingest_requests(spark, f"{base}/landing", f"{base}/table", f"{base}/cp", max_files_per_trigger=1)
+    stored = spark.read.parquet(f"{base}/table").drop("received_day", "step")
+    assert _multiset(stored, reqs.columns) == _multiset(reqs, reqs.columns)
+    new = reqs.limit(1).withColumn("request_id", F.lit(-1).cast("long")).withColumn("received_at", F.lit(None).cast("timestamp"))
+    _land(spark, reqs.unionByName(new), f"{base}/landing", 2)
+    jobs.ingest_requests(spark, f"{base}/landing", f"{base}/other", f"{base}/cp")       # what was stored isn't there
+    assert [(r.request_id, r.received_day) for r in spark.read.parquet(f"{base}/other").collect()] == [(-1, 0)]
 
 
 def test_stream_geocoding_matches_batch(spark, sf0001):
