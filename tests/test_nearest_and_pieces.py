@@ -58,6 +58,20 @@ def test_nearest_from_any_place_on_earth(spark):
     assert len(none) == len(sites) and {r.ref_id for r in none} == {None}
 
 
+def test_search_shrinks_where_addresses_are_crowded(spark):
+    rng = np.random.default_rng(4)
+    points = pd.DataFrame({"ref_id": range(5001), "lon": np.r_[rng.uniform(-122.01, -122, 5000), -121.99],
+                           "lat": np.r_[rng.uniform(37, 37.01, 5000), 37.0]})
+    sites = pd.DataFrame({"id": range(400), "lon": rng.uniform(-122.02, -121.98, 400), "lat": rng.uniform(36.99, 37.02, 400)})
+    table = spark.createDataFrame(points)
+    assert nearest._reach(table, 200.0) < 40 and nearest._reach(table.filter("ref_id > 4990"), 200.0) == 200.0
+    got = {r.id: r for r in nearest.nearest_addresses(spark.createDataFrame(sites), table, []).collect()}
+    assert len(got) == len(sites)
+    for s in sites.itertuples():
+        d = distances(s.lon, s.lat, points)
+        assert got[s.id].distance_m == pytest.approx(d.min(), abs=0.0011) == d[got[s.id].ref_id]
+
+
 def square(x, y, size, turned=False):
     ring = [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
     return ring[::-1] if turned else ring
