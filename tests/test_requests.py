@@ -119,6 +119,14 @@ def test_compose_skips_nulls_and_appends_country(spark):
     assert r[2].comma_style is None and r[1].all_commas == "1 MAIN ST,CA"
 
 
+def test_split_address_lines_reads_each_line_alone(spark):
+    # Gazetteer rows and address lines made up for the test; both lines have one id.
+    places = spark.createDataFrame([("city", "FORT FIELD"), ("city", "FORT FIELD CITY")], "kind string, name string")
+    lines = spark.createDataFrame([(1, "1 MAIN ST FORT FIELD CITY CA"), (1, "2 OAK AVE FORT FIELD CA")], "id long, line string")
+    split = prepare.split_address_lines(lines, places)
+    assert {(r.street, r.city) for r in split.collect()} == {("MAIN ST", "FORT FIELD CITY"), ("OAK AVE", "FORT FIELD")}
+
+
 def test_split_address_lines_finds_longest_city(spark):
     # Gazetteer rows and address lines made up for the test.
     places = spark.createDataFrame(
