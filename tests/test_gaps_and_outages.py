@@ -57,6 +57,12 @@ def test_liquor_stores_by_share_of_minors(spark, sf001):
         assert r.stores_per_1000 == (pytest.approx(1000 * count[k] / total) if total else None)
 
 
+def test_batch_geocoding_of_one_site_type(spark, sf001):
+    liquor = {r.request_id for r in Tables(spark, sf001).geocode_requests.filter("site_type = 'liquor'").collect()}
+    some = {tuple(r) for r in geocoding.census_batch_geocode(spark, sf001, site_type="liquor").collect()}
+    assert some == {tuple(r) for r in geocoding.census_batch_geocode(spark, sf001).collect() if r.id in liquor}
+
+
 def outages(rows):
     by = defaultdict(list)
     for _, _, provider, at, status, body in rows:
