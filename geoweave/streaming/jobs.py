@@ -6,6 +6,9 @@ so a stopped job resumes where it left off. Each step is written by
 ``foreachBatch``, which overwrites the step's own ``step=<id>`` partitions, so replaying a
 step after a failure replaces its output instead of adding to it.
 
+A stream with state runs in a session of its own without adaptive execution. There the tasks of a step
+would each write a file for each day. So a step's rows are first written once, and the work on them is done in the caller's session.
+
 The request ids seen so far are kept in Spark's state store, which the checkpoint
 covers. A request delivered again, however late, is dropped there, and no step reads
 the table it writes. There is no watermark, since that would also drop requests that
@@ -48,8 +51,10 @@ def _run(stream_writer, checkpoint_dir: str) -> None:
 def ingest_requests(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                     max_files_per_trigger: int = 20) -> None:
     """Drain the landing folder into the request table: one row per request id."""
-    requests = _new_requests(spark, landing_dir, max_files_per_trigger)
-    _run(requests.writeStream.foreachBatch(lambda df, step: _write_step(df, step, table_dir)), checkpoint_dir)
+    def write_step(df: DataFrame, step: int) -> None:
+        _write_step(materialize(df, "step", spark), step, table_dir)
+
+    _run(_new_requests(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(write_step), checkpoint_dir)
 
 
 def geocode_requests_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -57,7 +62,7 @@ def geocode_requests_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                             max_files_per_trigger: int = 20) -> None:
     """Geocode the backlog step by step; a request delivered twice is geocoded once."""
     def write_step(df: DataFrame, step: int) -> None:
-        rows = materialize(df, "step")                  # the geocoder reads them several times, the state only once
+        rows = materialize(df, "step", spark)           # the geocoder reads them several times, the state only once
         _write_step(geocode.geocode_table(rows, points, segments, places, keep=["received_day"]), step, out_dir)
 
     _run(_new_requests(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(write_step), checkpoint_dir)

@@ -78,6 +78,15 @@ def test_stream_ingest_survives_restart_without_repeats(spark, sf0001):
     assert out.count() == out.select("request_id").distinct().count() == reqs.select("request_id").distinct().count()
 
 
+def test_a_step_writes_one_file_for_a_small_day(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    reqs = spark.read.parquet(f"{sf0001}/geocode_requests.parquet")
+    _land(spark, reqs, f"{base}/landing", 4)
+    jobs.ingest_requests(spark, f"{base}/landing", f"{base}/table", f"{base}/cp")
+    stored = spark.read.parquet(f"{base}/table")
+    assert stored.select(F.input_file_name()).distinct().count() == stored.select("received_day").distinct().count()
+
+
 def test_late_repeats_are_dropped_without_the_table(spark, sf0001):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     reqs = spark.read.parquet(f"{sf0001}/geocode_requests.parquet").dropDuplicates(["request_id"])
