@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +32,34 @@ from geoweave.session import materialize
 PERIOD = 1 << 14                    # steps after which the shared random bits repeat
 CLASSES = 64                        # characters are hashed to so many columns of random bits
 BITS = 128                          # sampled in each block of steps
+NARROW = 12                         # texts that go on, from which a step along all of them at once is cheaper
 CONTEXT = 4                         # characters, from the walk's place on, that a sampled bit depends on
 TILE = 2000                         # fingerprints of a band in one part; with PAIRS it only bounds memory
 PAIRS = 1 << 18                     # compared at once
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 class Walk(dict):
     """For each character, the step (in the period) at which a walk that meets it leaves it."""
 
     def __init__(self) -> None:
         super().__init__()
         bits = np.random.default_rng(7).integers(0, 2, (CLASSES, PERIOD))
-        self.leaving = []
+        leaving = []
         for row in bits:
             moves = np.flatnonzero(row)
             moves = np.append(moves, moves[0] + PERIOD)
-            self.leaving.append(((moves[np.searchsorted(moves, np.arange(PERIOD))] + 1) % PERIOD).tolist())
+            leaving.append((moves[np.searchsorted(moves, np.arange(PERIOD))] + 1) % PERIOD)
+        phases = list(range(PERIOD))                        # shared by all rows, which keeps them in the processor's cache
+        self.leaving = [[phases[k] for k in row.tolist()] for row in leaving]
+        self.table = np.stack(leaving, 1).ravel() * CLASSES     # the same by step and class; steps times CLASSES
+        self.classes = (mix(np.arange(0x110000, dtype=np.uint64)) % np.uint64(CLASSES)).astype(np.uint8)
 
     def __missing__(self, char: str) -> list[int]:
-        found = self[char] = self.leaving[int(mix(np.array([ord(char)], np.uint64))[0]) % CLASSES]
+        found = self[char] = self.leaving[self.classes[ord(char)]]
         return found
 
     def ends(self, text: str, start: int = 0) -> np.ndarray:
@@ -58,6 +68,37 @@ class Walk(dict):
         phases = np.array([at, *[at := leave[at] for leave in map(self.__getitem__, text)]], np.int64)
         return start + np.cumsum(np.diff(phases) % PERIOD)
 
+    def ends_of_all(self, texts: list[str], starts: list[int]) -> list[np.ndarray]:
+        """``ends`` of many texts. All walks move on by a character at once, as long as ``NARROW`` texts go on."""
+        order = sorted(range(len(texts)), key=lambda k: -len(texts[k]))
+        common = len(texts[order[NARROW - 1]]) if len(texts) >= NARROW else 0
+        heads = [texts[k][:common] for k in order]
+        sizes = np.array([len(h) for h in heads], np.int64)
+        first = np.cumsum(sizes) - sizes
+        begin = np.array([starts[k] % PERIOD for k in order], np.int64)
+        widths = np.searchsorted(-sizes, -np.arange(common))            # texts that have a character at each place
+        column = np.arange(sizes.sum()) - np.repeat(first, sizes)
+        place = (np.cumsum(widths) - widths)[column] + np.repeat(np.arange(len(heads)), sizes)
+        walked = np.empty(len(place), np.int64)                         # by place, then text
+        walked[place] = self.classes[code_points("".join(heads))]
+        at, done = begin * CLASSES, 0
+        for width in widths.tolist():
+            here = walked[done:done + width]
+            here += at[:width]
+            at = self.table.take(here)
+            here[:] = at
+            done += width
+        phases = walked[place] // CLASSES                               # by text, then place
+        before = np.roll(phases, 1)
+        before[first[sizes > 0]] = begin[sizes > 0]
+        moves = (phases - before) % PERIOD
+        found = [np.empty(0, np.int64)] * len(texts)
+        for k, head, size in zip(order, first.tolist(), sizes.tolist()):
+            found[k] = starts[k] + np.cumsum(moves[head:head + size])
+            if len(texts[k]) > size:
+                found[k] = np.append(found[k], self.ends(texts[k][size:], int(found[k][-1]) if size else starts[k]))
+        return found
+
 
 @lru_cache(maxsize=1)
 def shared_walk() -> Walk:
@@ -78,17 +119,22 @@ def blocks_for(steps: int) -> int:
     return max(1, int(-(-steps // BITS) - 1).bit_length() + 1) if steps else 0
 
 
+@lru_cache(maxsize=64)
+def first_samples(blocks: int) -> np.ndarray:
+    return np.concatenate([samples(k) for k in range(blocks)])
+
+
 def fingerprint(text: str, ends: np.ndarray) -> str:
     """Length of the walk and the sampled bits of its blocks, in hexadecimal."""
     steps = int(ends[-1]) if len(ends) else 0
     count = blocks_for(steps)
     if not count:
         return f"{0:010x}"
-    at = np.concatenate([samples(k) for k in range(count)])
+    at = first_samples(count)
     live = at < steps
-    place = np.searchsorted(ends, at[live], "right")
-    points = np.frombuffer((text + "\0" * CONTEXT).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    seen = at[live].astype(np.uint64)
+    seen = at[live]
+    place = np.searchsorted(ends, seen, "right")
+    points, seen = code_points(text + "\0" * CONTEXT), seen.astype(np.uint64)
     for k in range(CONTEXT):
         seen = mix(seen + points[place + k] * np.uint64(0x9E3779B97F4A7C15))
     bits = np.zeros(len(at), np.uint8)
@@ -117,6 +163,34 @@ def likeness(a: str, b: str) -> float:
     return float(min(1.0, max(0.0, alike / max(steps))))
 
 
+def unpacked(marks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths of the walks, and the sampled bits by block, of fingerprints given as bytes."""
+    steps = np.array([int.from_bytes(m[:5], "big") for m in marks], np.int64)
+    width = max(map(len, marks), default=5) - 5
+    bits = np.frombuffer(b"".join(m[5:].ljust(width, b"\0") for m in marks), np.uint64)
+    return steps, bits.reshape(len(marks), width * 8 // BITS, 2)
+
+
+def agreement(steps: np.ndarray, bits: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Steps on which pairs of unpacked fingerprints agree, less what chance agreement explains."""
+    first_bits = np.packbits(np.tri(BITS + 1, BITS, -1, np.uint8), 1).view(np.uint64)       # masks of the first 0 to BITS bits
+    both, alike = np.minimum(steps[a], steps[b]), np.zeros(len(a))
+    for k in range(bits.shape[1]):
+        first, live = BITS << (k - 1) if k else 0, np.searchsorted(samples(k), both)
+        differ = np.bitwise_count((bits[a, k] ^ bits[b, k]) & first_bits[live]).sum(1, dtype=np.int64)
+        alike += np.where(live > 0, (np.minimum(both, BITS << k) - first) * (1 - 2 * differ / np.maximum(live, 1)), 0)
+    return alike
+
+
+def likeness_of_all(left: list[str], right: list[str]) -> list[float]:
+    """``likeness`` of the fingerprints at each place of two lists."""
+    steps, bits = unpacked([bytes.fromhex(m) for m in left + right])
+    a = np.arange(len(left))
+    b = a + len(left)
+    share = agreement(steps, bits, a, b) / np.maximum(1, np.maximum(steps[a], steps[b]))
+    return np.where([x == y for x, y in zip(left, right)], 1.0, np.clip(share, 0.0, 1.0)).tolist()
+
+
 def in_order(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Deal documents to tasks in ranges of descending keys; each range ends with the first row of the next.
 
@@ -170,46 +244,38 @@ def fingerprint_with_edit(docs: DataFrame, key: str = "doc_id", text: str = "tex
                            T.StructField("near_edited", T.DoubleType()), T.StructField("near_next", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk, last = shared_walk(), None
+        walk, last = shared_walk(), []
         for batch in batches:
             for piece in pieces(batch, "text"):
-                out = []
-                for range_, guest, id_, value in zip(*(piece.column(c).to_pylist() for c in ("range", "guest", "id", "text"))):
-                    ends = walk.ends(value)
-                    mark = fingerprint(value, ends)
-                    if last is not None and last[0] == range_:
-                        _, old_id, old, old_ends, old_mark = last
-                        half = len(old) // 2
-                        kept = len(old) - half
-                        edited = old[:kept] + value[:half]
-                        start = int(old_ends[kept - 1]) if kept else 0
-                        edited_mark = fingerprint(edited, np.concatenate([old_ends[:kept], walk.ends(value[:half], start)]))
-                        out.append((old_id, len(old), hashlib.sha256(edited.encode()).hexdigest(), old_mark, edited_mark,
-                                    likeness(old_mark, edited_mark), likeness(old_mark, mark)))
-                    last = None if guest else (range_, id_, value, ends, mark)
-                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in out],
-                                                 pa.schema([(f.name, {"long": pa.int64(), "string": pa.string(),
-                                                                      "double": pa.float64()}[f.dataType.typeName()])
-                                                            for f in schema.fields]))
+                texts = piece["text"].to_pylist()
+                ends = walk.ends_of_all(texts, [0] * len(texts))
+                rows = last + list(zip(*(piece[c].to_pylist() for c in ("range", "guest", "id")), texts, ends,
+                                       map(fingerprint, texts, ends)))
+                last = rows[-1:]
+                pairs = [(row, after) for row, after in pairwise(rows) if row[0] == after[0] and not row[1]]
+                kept = [len(row[3]) - len(row[3]) // 2 for row, _ in pairs]
+                added = [after[3][:len(row[3]) // 2] for row, after in pairs]
+                edited = [row[3][:n] + new for (row, _), n, new in zip(pairs, kept, added)]
+                ends = walk.ends_of_all(added, [int(row[4][n - 1]) if n else 0 for (row, _), n in zip(pairs, kept)])
+                edited_marks = [fingerprint(new, np.append(row[4][:n], end))
+                                for new, (row, _), n, end in zip(edited, pairs, kept, ends)]
+                marks = [row[5] for row, _ in pairs]
+                columns = ([row[2] for row, _ in pairs], [len(row[3]) for row, _ in pairs],
+                           [hashlib.sha256(new.encode()).hexdigest() for new in edited], marks, edited_marks,
+                           likeness_of_all(marks, edited_marks), likeness_of_all(marks, [after[5] for _, after in pairs]))
+                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, (
+                    pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2))], schema.names)
 
     return in_order(docs, key, text).mapInArrow(run, schema)
 
 
 def alike_pairs(marks: list[bytes], left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
     """Which pairs of fingerprints, given as bytes, reach the threshold of ``likeness``."""
-    steps = np.array([int.from_bytes(m[:5], "big") for m in marks], np.int64)
-    width = max(map(len, marks)) - 5
-    bits = np.frombuffer(b"".join(m[5:].ljust(width, b"\0") for m in marks), np.uint64).reshape(len(marks), -1, 2)
-    first_bits = np.packbits(np.tri(BITS + 1, BITS, -1, np.uint8), 1).view(np.uint64)       # masks of the first 0 to BITS bits
+    steps, bits = unpacked(marks)
     good = np.zeros(len(left), bool)
     for start in range(0, len(left), PAIRS):
         a, b = left[start:start + PAIRS], right[start:start + PAIRS]
-        both, alike = np.minimum(steps[a], steps[b]), np.zeros(len(a))
-        for k in range(bits.shape[1]):
-            first, live = BITS << (k - 1) if k else 0, np.searchsorted(samples(k), both)
-            differ = np.bitwise_count((bits[a, k] ^ bits[b, k]) & first_bits[live]).sum(1, dtype=np.int64)
-            alike += np.where(live > 0, (np.minimum(both, BITS << k) - first) * (1 - 2 * differ / np.maximum(live, 1)), 0)
-        good[start:start + PAIRS] = alike >= threshold * np.maximum(steps[a], steps[b]) - 1e-6
+        good[start:start + PAIRS] = agreement(steps, bits, a, b) >= threshold * np.maximum(steps[a], steps[b]) - 1e-6
     return good
 
 

@@ -106,6 +106,22 @@ def test_fingerprints_follow_edits_and_the_order_of_keys(make, rng):
     assert edit_fingerprint.likeness(mark(text), mark(sentence(rng, 2500))) < 0.15
 
 
+def test_many_texts_are_walked_together_and_only_the_rest_of_the_longest_alone(rng, monkeypatch):
+    walk, alone = edit_fingerprint.shared_walk(), []
+    texts = [sentence(rng, rng.randrange(300)) for _ in range(100)] + ["", "x", "é😀" * 90, sentence(rng, 900)]
+    starts = [rng.randrange(1 << 20) for _ in texts]
+    expected = [walk.ends(text, start).tolist() for text, start in zip(texts, starts)]
+    ends = edit_fingerprint.Walk.ends
+    monkeypatch.setattr(edit_fingerprint.Walk, "ends", lambda self, text, start=0: alone.append(text) or ends(self, text, start))
+    assert [found.tolist() for found in walk.ends_of_all(texts, starts)] == expected
+    assert len(alone) < edit_fingerprint.NARROW and all(any(t.endswith(part) for t in texts) for part in alone)
+    few = edit_fingerprint.NARROW - 1
+    assert [found.tolist() for found in walk.ends_of_all(texts[-few:], starts[-few:])] == expected[-few:]
+    marks = [edit_fingerprint.fingerprint(t, walk.ends(t)) for t in texts]
+    assert edit_fingerprint.likeness_of_all(marks + marks, marks + marks[::-1]) == [
+        edit_fingerprint.likeness(a, b) for a, b in zip(marks + marks, marks + marks[::-1])]
+
+
 def test_near_copies_are_linked_by_their_fingerprints(make, rng):
     base = [sentence(rng, 500) for _ in range(12)]
     rows = [*enumerate(base), *((k + 100, t[:1200] + "!" + t[1200:]) for k, t in enumerate(base)), (200, base[3])]
