geocode_rooftop: shuffle each distinct address once

Symptom: geocode_rooftop moved several times more data between tasks than it read.
Evidence: over 1,000,000 requests it shuffled 144 MB. The list of distinct addresses was built twice, for addresses with and without ZIP, and each time carried the address both as fields and as one key text; 45 MB went into that.
Fix: distinct addresses are found by their fields alone and written once for both joins, the key text is made afterwards, requests are reduced to their id and key before they are de-duplicated, and only the columns of the result follow a match. The key text is now different for any two different addresses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 559 -> 456 s, shuffle 1.54 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.50 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 168 -> 191 MB; at 6 GB of input CPU 2108 -> 1506 s, shuffle 9.74 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 3.12 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 524 -> 428 s, shuffle 1.38 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.45 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 168 -> 188 MB.

@@ -39,8 +39,9 @@ KEY_FIELDS = ["house", "street_name", "zip5", "city_u", "state_u", "street_std"]
 
 
 def address_key(*cols: str) -> F.Column:
-    """One text key over the given columns, with nulls kept distinct from values."""
-    return F.concat_ws("\u001f", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols])
+    """One text key over the given columns, equal only if all of them are; each text follows its length, and nulls are a dash."""
+    texts = [F.col(c).cast("string") for c in cols]
+    return F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts])
 
 
 # Raw address fields of a request; requests with equal fields share one geocode.
@@ -49,17 +50,19 @@ RAW_FIELDS = ["street", "city", "state", "zip"]
 
 def keyed_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests with ``gkey``, the key of their raw address fields."""
-    return distinct_requests(requests).withColumn("gkey", address_key(*RAW_FIELDS))
+    return distinct_requests(requests.withColumn("gkey", address_key(*RAW_FIELDS)))
 
 
 def distinct_keys(requests: DataFrame) -> DataFrame:
-    """One row per distinct raw address with the geocode keys, computed once for it.
+    """One row per distinct raw address with the geocode keys, written once for all matchers that read it.
 
     The standard form is the costliest rule, so it runs once per distinct
     address, not once per request; repeated deliveries and a hot address
-    collapse in the map-side part of the de-duplication."""
-    raw = requests.select(address_key(*RAW_FIELDS).alias("gkey"), *RAW_FIELDS).dropDuplicates(["gkey"])
-    return with_geocode_keys(raw).select("gkey", *KEY_FIELDS)
+    collapse in the map-side part of the de-duplication. The rows are written
+    before anything filters them, since Spark would move a filter on the
+    standard form to before the de-duplication."""
+    raw = requests.select(*RAW_FIELDS).distinct().withColumn("gkey", address_key(*RAW_FIELDS))
+    return materialize(with_geocode_keys(raw).select("gkey", *KEY_FIELDS), "geocode_keys")
 
 
 def _status(count_col: F.Column) -> F.Column:
@@ -95,9 +98,7 @@ def rooftop_matches(keys: DataFrame, points: DataFrame) -> DataFrame:
 def rooftop_by_key(keys: DataFrame, points: DataFrame) -> DataFrame:
     m = rooftop_matches(keys, points)
     return (m.groupBy("gkey")
-             .agg(F.min(F.struct("ref_id", "lon", "lat", "r_house", "r_street", "r_city",
-                                 "r_state", "r_zip")).alias("best"),
-                  F.count("*").alias("candidates")))
+             .agg(F.min(F.struct("ref_id", "lon", "lat")).alias("best"), F.count("*").alias("candidates")))
 
 
 def geocode_rooftop(requests: DataFrame, points: DataFrame) -> DataFrame:
@@ -218,7 +219,7 @@ def geocode_fuzzy(requests: DataFrame, segments: DataFrame) -> DataFrame:
 
     ``requests`` holds each request once, with its ``source``. A row is a request with a
     house number and ZIP whose street no segment in that ZIP carries."""
-    keys = materialize(distinct_keys(requests), "geocode_keys")
+    keys = distinct_keys(requests)
     fixed = (keys.filter(F.col("street_std").rlike("^[0-9]+ ."))
                  .join(fuzzy_street_names(keys, segments), ["street_name", "zip5"]))
     return (requests.select("source", "request_id", address_key(*RAW_FIELDS).alias("gkey")).join(fixed, "gkey")
@@ -231,8 +232,8 @@ def reference_gaps(requests: DataFrame, segments: DataFrame, points: DataFrame)
     ``requests`` holds each request once, with its account. Only requests with a house number and ZIP count, under
     the street name they mean. The gap is 'street' if no segment in the ZIP has the name, 'range' if one has it but no
     side of it covers the house. ``points`` tells how many known addresses show that the street exists."""
-    keys = materialize(distinct_keys(requests).filter(
-        F.col("street_std").rlike("^[0-9]+ .") & F.col("zip5").isNotNull()).withColumn("name_score", F.lit(100.0)), "gap_keys")
+    keys = distinct_keys(requests).filter(
+        F.col("street_std").rlike("^[0-9]+ .") & F.col("zip5").isNotNull()).withColumn("name_score", F.lit(100.0))
     meant = materialize(with_meant_names(keys, segments), "meant_names")
     named = keys.join(meant, "gkey", "left_anti").unionByName(meant)
     uncovered = named.join(range_matches(named, segments).select("gkey"), "gkey", "left_anti")
@@ -508,7 +509,7 @@ def located_addresses(requests: DataFrame, points: DataFrame, segments: DataFram
         streets = crossing_candidates(keys, segments).unionByName(street_candidates(keys, segments))
         return streets.unionByName(place_candidates(keys, places)) if postal else streets
 
-    left = materialize(distinct_keys(requests).withColumn("name_score", F.lit(100.0)), "geocode_keys")
+    left = distinct_keys(requests).withColumn("name_score", F.lit(100.0))
     columns, found = left.columns, []
     for candidates in (lambda keys: rooftop_candidates(keys, points), addresses):
         tried = materialize(left.join(best_per_key(candidates(left)), "gkey", "left"), "located")
@@ -541,6 +542,5 @@ def all_candidates(requests: DataFrame, points: DataFrame, segments: DataFrame,
                    postal: bool = True) -> DataFrame:
     """Every candidate of every request, joined back from the distinct keys."""
     keyed = keyed_requests(requests).select("request_id", "gkey")
-    cands = geocode_candidates(materialize(distinct_keys(requests), "geocode_keys"), points, segments, places,
-                               postal=postal)
+    cands = geocode_candidates(distinct_keys(requests), points, segments, places, postal=postal)
     return keyed.select("request_id", "gkey").join(cands, "gkey").drop("gkey")

@@ -7,6 +7,7 @@ import re
 import pandas as pd
 import pytest
 
+from geoweave.operators import geocode
 from geoweave.plans import geocoding
 import reference_rules as R
 
@@ -67,6 +68,24 @@ def test_rooftop_brute_force_on_odd_rows(spark, data_root):
     assert got == want
 
 
+def test_rooftop_reads_requests_once_beside_its_address_list(spark, sf0001):
+    plan = geocoding.geocode_rooftop(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[request_id", plan)) == 1
+
+
+def test_distinct_keys_and_their_requests(spark):
+    """Each different address has one key, also where fields are null, empty or hold control characters (made up here)."""
+    addresses = [("1 MAIN ST", "A\x1fB", "C", "94601"), ("1 MAIN ST", "A", "B\x1fC", "94601"), ("1 MAIN ST", None, "CA", None),
+                 ("1 MAIN ST", "\0", "CA", None), ("1 MAIN ST", "", "CA", None), ("1 MAIN ST", "-", "CA", None),
+                 (None, None, None, None)]
+    rows = [(k, *address) for k, address in enumerate(addresses * 2)]
+    requests = spark.createDataFrame(rows + rows[:3], "request_id long, street string, city string, state string, zip string")
+    keys = [r.gkey for r in geocode.distinct_keys(requests).collect()]
+    keyed = {r.request_id: r.gkey for r in geocode.keyed_requests(requests).collect()}
+    assert len(keys) == len(set(keys)) == len(addresses) and set(keys) == set(keyed.values()) and len(keyed) == len(rows)
+    assert all(keyed[k] == keyed[k + len(addresses)] for k in range(len(addresses)))
+
+
 def _point_on_path(path, t):
     lens = [((b["x"] - a["x"]) ** 2 + (b["y"] - a["y"]) ** 2) ** 0.5 for a, b in zip(path, path[1:])]
     target = t * sum(lens)
