@@ -42,6 +42,11 @@ def test_reference_gaps(spark, data_root, folder):
     assert len(got) == len(want) and {tuple(r) for r in got} == want and {r.gap for r in got} == {"street", "range"}
 
 
+def test_reference_gaps_are_counted_from_written_requests(spark, sf0001):
+    plan = geocoding.reference_gaps(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation [account" in plan and "Relation [request_id" not in plan
+
+
 def test_liquor_stores_by_share_of_minors(spark, sf001):
     liquor = {r.request_id for r in Tables(spark, sf001).geocode_requests.filter("site_type = 'liquor'").collect()}
     stores = {r.matched_address: r.state_fips + r.county_fips + r.tract_fips
