@@ -286,7 +286,8 @@ def link_edited_copies(marks: DataFrame, key: str = "doc_id", mark: str = "finge
     Bands are stretches of sampled bits of a walk's two last full blocks. All different
     fingerprints that share a band are compared, those of a large band in tiles, and
     linked if their likeness reaches the threshold; links then form classes. Pairs never
-    become rows. Rows without key have the class of an equal fingerprint, if any."""
+    become rows. Rows without key have the class of an equal fingerprint, if any. Only
+    fingerprints that are repeated or linked are looked up at the end; others have their own key."""
 
     @F.udf("array<string>")
     def bands(value: str) -> list[str]:
@@ -323,9 +324,10 @@ def link_edited_copies(marks: DataFrame, key: str = "doc_id", mark: str = "finge
         if held:
             yield compare(held)
 
-    rows = marks.groupBy(F.col(mark).alias("mark")).agg(F.min(key).cast("long").alias("id")).filter("id is not null")
-    rows = materialize(rows.select("id", F.unhex("mark").alias("bits"),
-                                   F.transform(bands("mark"), lambda b: F.xxhash64(b)).alias("bands")), "marks")
+    rows = marks.groupBy(F.unhex(mark).alias("bits")).agg(
+        F.min(key).cast("long").alias("id"), (F.count("*") > 1).alias("repeated")).filter("id is not null")
+    text = F.lower(F.hex("bits"))
+    rows = materialize(rows.select("id", "repeated", "bits", F.transform(bands(text), lambda b: F.xxhash64(b)).alias("bands")), "marks")
     large = (rows.select(F.explode("bands").alias("band")).groupBy("band").count().filter(F.col("count") > TILE)
              .select("band", F.ceil(F.col("count") / TILE).cast("int").alias("parts")))
     tiles = rows.select("id", "bits", F.explode("bands").alias("band")).join(F.broadcast(large), "band", "left")
@@ -335,6 +337,7 @@ def link_edited_copies(marks: DataFrame, key: str = "doc_id", mark: str = "finge
     tiles = tiles.select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "id", "bits")
     tiles = tiles.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j", "id")
     linked = components(tiles.mapInArrow(run, "a long, b long"))
-    named = rows.join(linked, rows.id == linked.node, "left").select(
-        F.lower(F.hex("bits")).alias("_mark"), F.coalesce("component", "id").alias("class_id"))
-    return marks.join(named, F.col(mark) == F.col("_mark"), "left").drop("_mark")
+    named = rows.join(linked, rows.id == linked.node, "left").filter("repeated or component is not null").select(
+        text.alias("_mark"), F.coalesce("component", "id").alias("_class"))
+    return marks.join(named, F.col(mark) == F.col("_mark"), "left").withColumn(
+        "class_id", F.coalesce("_class", F.col(key).cast("long"))).drop("_mark", "_class")

@@ -130,6 +130,13 @@ def test_near_copies_are_linked_by_their_fingerprints(make, rng):
     assert found == {k: k if k < 100 else (3 if k == 200 else k - 100) for k, _ in rows}
 
 
+def test_only_repeated_or_linked_fingerprints_are_looked_up(make, rng):
+    marks = edit_fingerprint.fingerprint_with_edit(make([(k, sentence(rng, 50)) for k in range(3)]))
+    linked = edit_fingerprint.link_edited_copies(marks)
+    assert re.search(r"Filter .*repeated#\d+ OR isnotnull\(component", linked._jdf.queryExecution().optimizedPlan().toString())
+    assert {r.doc_id: r.class_id for r in linked.collect()} == {0: 0, 1: 1, 2: 2}
+
+
 @pytest.mark.parametrize("tile", [2000, 3])
 def test_near_copies_are_linked_when_each_band_has_an_unrelated_text_of_lesser_key(spark, rng, monkeypatch, tile):
     monkeypatch.setattr(edit_fingerprint, "TILE", tile)
